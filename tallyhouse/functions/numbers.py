@@ -52,20 +52,3 @@ def floor_divide(value: ColumnOrName, width: int) -> Column:
     """Integer division that goes down for negative values and is exact over all 64 bits."""
     value = column(value)
     return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("int")
-
-
-def place_among(value: Column, cuts: Column, cut_count: int) -> Column:
-    """Where ``value`` falls among a sorted constant array of cut points, by binary search.
-
-    The stretches between cuts are numbered 0, 2, 4 and so on, and a value equal to a cut gets the
-    odd number in between. An odd place therefore holds nothing but equal values.
-    """
-    strides = [1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))]
-
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, below + stride - 1) < value, below + stride).otherwise(below)
-
-    def place(below: Column) -> Column:
-        return below * 2 + F.get(cuts, below).eqNullSafe(value).cast("int")
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance, place)

@@ -5,6 +5,7 @@ are packed into bits, and each chosen option adds those bits to its row of an ad
 table is read once and no pairs are formed, so what is shuffled is a few rows per network.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,40 +19,46 @@ Score = Callable[[Column, Column], Column]
 _WORD_BITS = 64
 
 
-def chosen_cells(df: DataFrame, options: Sequence[str]) -> Column:
-    """A row's chosen cells, as structs of the option's ``position`` and its ``text`` or ``number``."""
+def _word(position: int) -> str:
+    return f"bits_{position // _WORD_BITS}"
+
+
+def _bit(position: int | str) -> str:
+    return f"shiftleft(1L, {position} % {_WORD_BITS})"
+
+
+def _cells(df: DataFrame, options: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """The rows of `chosen_cells`, each with all of its respondent's choices as bits.
+
+    Every respondent, even one who chose nothing, also has a row whose ``position`` is null.
+    """
     types = dict(df.dtypes)
-    cells = []
+    words, texts, numbers = defaultdict(list), [], []
     for position, name in enumerate(options):
-        cell = quoted(name)
-        if types[name] == "string":
-            chosen, text, number = f"trim({cell}) NOT IN ('', '0')", cell, "NULL"
-        else:
-            chosen, text, number = f"nanvl({cell}, 0) != 0", "NULL", cell
-        fields = f"{position} AS position, string({text}) AS text, double({number}) AS number"
-        cells.append(f"IF({chosen}, struct({fields}), NULL)")
-    return F.array_compact(F.expr(f"array({', '.join(cells)})"))
+        cell, is_text = quoted(name), types[name] == "string"
+        chosen = f"trim({cell}) NOT IN ('', '0')" if is_text else f"nanvl({cell}, 0) != 0"
+        words[_word(position)].append(f"IF({chosen}, {_bit(position)}, 0L)")
+        (texts if is_text else numbers).append(f"WHEN {position} THEN {cell}")
+    packed = df.selectExpr("*", *(f"{' | '.join(bits)} AS {word}" for word, bits in words.items()))
+    spread = packed.selectExpr("*", f"explode(array_append(sequence(0, {len(options) - 1}), NULL)) AS position")
+    own_word = " ".join(f"WHEN position < {(index + 1) * _WORD_BITS} THEN {word}" for index, word in enumerate(words))
+    return spread.where(f"position IS NULL OR CASE {own_word} END & {_bit('position')} != 0").selectExpr(
+        *map(quoted, kept),
+        *words,
+        "position",
+        f"string(CASE position {' '.join(texts)} WHEN NULL THEN NULL END) AS text",
+        f"double(CASE position {' '.join(numbers)} WHEN NULL THEN NULL END) AS number",
+    )
 
 
-def _choices(df: DataFrame, options: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    """A row per chosen ``cell``, with all of the respondent's choices as bits.
+def chosen_cells(df: DataFrame, options: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """A row per chosen cell: the ``kept`` columns, the option's ``position``, its ``text`` or ``number``."""
+    return _cells(df, options, kept).where("position IS NOT NULL").select(*kept, "position", "text", "number")
 
-    A respondent who chose nothing has one row without a cell. ``index`` is 0 or null on exactly one
-    row of each respondent.
-    """
-    bits = [
-        f"aggregate(cells, 0L, (bits, cell) -> "
-        f"bits | shiftleft(bigint(cell.position div {_WORD_BITS} = {word}), cell.position)) AS bits_{word}"
-        for word in range((len(options) - 1) // _WORD_BITS + 1)
-    ]
-    packed = df.select(*kept, chosen_cells(df, options).alias("cells")).selectExpr("*", *bits)
-    return packed.select("*", F.posexplode_outer("cells").alias("index", "cell"))
-
-
-def _for_each_option(aggregate: str, options: Sequence[str]) -> Column:
-    """An array of a SQL aggregate, in which ``{chosen}`` is 1 for the rows choosing that option."""
-    words_and_bits = (divmod(position, _WORD_BITS) for position in range(len(options)))
-    each = [aggregate.format(chosen=f"(shiftright(bits_{word}, {bit}) & 1)") for word, bit in words_and_bits]
+
+def _for_each_option(aggregate: str, value: str, options: Sequence[str]) -> Column:
+    """An array with, for each option, the SQL ``aggregate`` of ``value`` over the rows that chose it."""
+    each = [f"{aggregate}(IF({_word(at)} & {_bit(at)} != 0, {value}, NULL))" for at in range(len(options))]
     return F.expr(f"array({', '.join(each)})")
 
 
@@ -67,15 +74,15 @@ def build_networks(
     An entry holds the ``node`` name, how many rows have ``chosen`` it, its summed score as
     ``weight``, and as ``links`` how many rows chose it together with each other option.
     """
-    points = score(F.col("cell.text"), F.col("cell.number")) if score else F.lit(0)
+    points = score(F.col("text"), F.col("number")) if score else F.lit(0)
     tallies = (
-        _choices(df, options, keys)
+        _cells(df, options, keys)
         .withColumn("points", points)
-        .groupBy(*keys, "cell.position")
+        .groupBy(*keys, "position")
         .agg(
-            F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("respondents"),
+            F.count_if(F.col("position").isNull()).alias("respondents"),
             F.sum("points").alias("points"),
-            _for_each_option("sum({chosen})", options).alias("together"),
+            _for_each_option("count", "1", options).alias("together"),
         )
     )
     # A group has at most one tally for each option, however many respondents it has.
@@ -99,14 +106,14 @@ def build_networks(
 def dated_edges(df: DataFrame, options: Sequence[str], keys: Sequence[str], time: str) -> DataFrame:
     """Per group, the options ``n1``, ``n2`` chosen together, how often, and the ``latest`` time."""
     tallies = (
-        _choices(df, options, [*keys, time])
-        .groupBy(*keys, "cell.position")
+        _cells(df, options, [*keys, time])
+        .groupBy(*keys, "position")
         .agg(
-            _for_each_option("sum({chosen})", options).alias("together"),
-            _for_each_option(f"max(IF({{chosen}} = 1, {quoted(time)}, NULL))", options).alias("latest"),
+            _for_each_option("count", "1", options).alias("together"),
+            _for_each_option("max", quoted(time), options).alias("latest"),
         )
     )
-    links = tallies.select("*", F.posexplode("together").alias("other", "weight"))
+    links = tallies.select("*", F.posexplode_outer("together").alias("other", "weight"))
     return links.where("other > position AND weight > 0").select(
         *keys,
         text_array(options)[F.col("position")].alias("n1"),

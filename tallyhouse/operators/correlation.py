@@ -34,17 +34,18 @@ def as_numbers(names: Iterable[str]) -> list[Column]:
     return [finite_or_null(F.col(quoted(name)).cast("double")).alias(name) for name in names]
 
 
-def paired_values(df: DataFrame, values: Sequence[Column], with_self: bool = False) -> DataFrame:
-    """For each row, the ``x`` and ``y`` of every ``pair`` of ``values`` that are both present.
+def paired_values(df: DataFrame, names: Sequence[str], with_self: bool = False) -> DataFrame:
+    """For each row, the ``x`` and ``y`` of every ``pair`` of the named columns that are both present.
 
     Pairs are numbered by their two positions. Aggregating by pair keeps the generated code small,
     however many columns there are.
     """
-    first = df.select(F.array(*values).alias("values")).select("values", F.posexplode("values").alias("a", "x"))
-    both = first.where(F.col("x").isNotNull()).select("a", "x", F.posexplode("values").alias("b", "y"))
+    values = df.select(F.array(*as_numbers(names)).alias("values"))
+    first = values.select("values", F.posexplode_outer("values").alias("a", "x")).where(F.col("x").isNotNull())
+    both = first.select("a", "x", F.posexplode_outer("values").alias("b", "y"))
     a, b = F.col("a"), F.col("b")
     wanted = both.where((a <= b if with_self else a < b) & F.col("y").isNotNull())
-    return wanted.select((a * len(values) + b).alias("pair"), "x", "y")
+    return wanted.select((a * len(names) + b).alias("pair"), "x", "y")
 
 
 def name_pairs(results: DataFrame, names: Sequence[str], positions: Iterable[tuple[int, int]]) -> DataFrame:
@@ -58,7 +59,7 @@ def name_pairs(results: DataFrame, names: Sequence[str], positions: Iterable[tup
 def correlation_pairs(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``n`` and ``r`` for every ordered pair ``feature_a``, ``feature_b``, self pairs included."""
     names = names or numeric_columns(df)
-    pairs = paired_values(df, as_numbers(names), with_self=True).groupBy("pair")
+    pairs = paired_values(df, names, with_self=True).groupBy("pair")
     results = pairs.agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
     named = name_pairs(results, names, product(range(len(names)), repeat=2))
     return named.withColumn("r", F.when(F.col("feature_a") == F.col("feature_b"), F.rint("r")).otherwise(F.col("r")))

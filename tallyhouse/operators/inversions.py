@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import slice_number
+from tallyhouse.operators.ordered import with_slice
 from tallyhouse.operators.skew import find_heavy_groups, piece_rows
 from tallyhouse.session import materialize
 
@@ -67,12 +67,10 @@ def discordant_pairs(points: DataFrame) -> DataFrame:
     """
     families, rows = [], piece_rows(points.sparkSession)
     while heavy := find_heavy_groups(points, ["pair"], rows):
-        numbered = points.withColumns(
-            {
-                name: F.coalesce(F.shiftright(slice_number(points, ["pair"], order, heavy), 1), F.lit(0))
-                for name, order in (("vertical", ["x", "y"]), ("horizontal", ["y", "x"]))
-            }
-        )
+        numbered = points
+        for name, order in (("vertical", ["x", "y"]), ("horizontal", ["y", "x"])):
+            sliced = with_slice(numbered, name, ["pair"], order, heavy, points)
+            numbered = sliced.withColumn(name, F.zeroifnull(F.shiftright(name, 1)))
         families.append(_strips(numbered, len(families), "vertical", "x"))
         divided = numbered.where(heavy.holds(["pair"]))
         families.append(_strips(divided, len(families), "horizontal", "vertical"))

@@ -12,11 +12,11 @@ from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.functions.numbers import add_present, place_among
+from tallyhouse.functions.numbers import add_present
 from tallyhouse.functions.times import follows_pause
+from tallyhouse.operators.binning import place_among
 from tallyhouse.operators.skew import SAMPLES_PER_PIECE, HeavyGroups, find_heavy_groups, group_hash
 
 _MICROSECOND_JSON = {
@@ -25,8 +25,10 @@ _MICROSECOND_JSON = {
 }
 
 
-def slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> Column:
-    """An expression that rises with ``order`` within each heavy group and is null elsewhere.
+def with_slice(
+    df: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups, sample_from: DataFrame
+) -> DataFrame:
+    """Add a slice number that rises with ``order`` within each heavy group and is null elsewhere.
 
     The cut points, one for each piece of ``heavy``, are sampled once and become constants of the
     plan, so a task that runs again puts every row in the same slice. Rows that equal a cut point
@@ -34,16 +36,14 @@ def slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], heavy
     """
     position = F.struct(group_hash(keys).alias("_group"), *order)
     rate = min(1.0, SAMPLES_PER_PIECE / heavy.rows_per_piece)
-    sample = df.where(heavy.holds(keys)).select(position.alias("at")).sample(fraction=rate, seed=1)
-    rank = F.row_number().over(Window.partitionBy("at._group").orderBy("at"))
+    sample = sample_from.where(heavy.holds(keys)).select(position.alias("at")).sample(fraction=rate, seed=1)
     picked = (
-        sample.withColumn("rank", rank)
+        sample.withColumn("rank", F.row_number().over(Window.partitionBy("at._group").orderBy("at")))
         .where(F.col("rank") % min(SAMPLES_PER_PIECE, heavy.rows_per_piece) == 0)
-        .select(F.to_json("at", _MICROSECOND_JSON))
+        .select("at._group", "rank", F.to_json("at", _MICROSECOND_JSON))
     )
-    points = sorted({point for (point,) in picked.collect()})
-    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(sample.schema["at"].dataType))
-    return F.when(heavy.holds(keys), place_among(position, F.sort_array(cuts), len(points)))
+    cuts = list(dict.fromkeys(point for _, _, point in sorted(picked.collect())))
+    return place_among(df.withColumn(name, F.when(heavy.holds(keys), position)), {name: cuts})
 
 
 class Frame(Enum):
@@ -148,7 +148,7 @@ class OrderedGroups:
         sampled = df if sample_from is None else sample_from
         heavy = find_heavy_groups(sampled, keys)
         if heavy:
-            df = df.withColumn("_slice", slice_number(sampled, keys, order, heavy))
+            df = with_slice(df, "_slice", keys, order, heavy, sampled)
             # A slice of nothing but ties takes its results from the summary alone, so however
             # many rows it has, they need not meet in one task.
             df = df.withColumn("_lane", F.when(_all_tied(), F.spark_partition_id()))
@@ -180,7 +180,7 @@ class OrderedGroups:
         slice_id = F.struct(*self.keys, "_slice")
         summary = (
             self.df.where(self.heavy.holds(self.keys))
-            .groupBy(*self.keys, "_slice")
+            .groupBy("_slice", *self.keys)
             .agg(*(fold.of_slice(F.struct(*self.order)).alias(name) for name, fold in folds.items()))
         )
         carried = F.struct(*(self._carried(F.col(name), fold).alias(name) for name, fold in folds.items()))

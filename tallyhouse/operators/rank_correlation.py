@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.functions.numbers import place_among
+from tallyhouse.operators.binning import place_among
 from tallyhouse.operators.correlation import as_numbers, correlation_from, name_pairs, paired_values
 from tallyhouse.operators.inversions import discordant_pairs
 from tallyhouse.operators.ordered import OrderedGroups, running_sum, tied_sum
@@ -30,7 +30,7 @@ def _named(results: DataFrame, names: Sequence[str]) -> DataFrame:
 def spearman(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``n`` and ``rho`` for each pair of columns. Tied values share the mean of their ranks."""
     names = names or numeric_columns(df)
-    points = ranked = _points(paired_values(df, as_numbers(names)))
+    points = ranked = _points(paired_values(df, names))
     for side in ("x", "y"):
         groups = OrderedGroups.of(ranked, ["pair"], [side], sample_from=points)
         counted = groups.fold(through=running_sum("weight"), ties=tied_sum("weight")).rows()
@@ -79,21 +79,17 @@ def _pair_counts(points: DataFrame, is_range: Column | None = None) -> DataFrame
 def kendall(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``n``, the ``concordant`` and ``discordant`` pairs of rows (as decimals) and the exact tau-b."""
     names = names or numeric_columns(df)
-    counts = _pair_counts(_points(paired_values(df, as_numbers(names))))
+    counts = _pair_counts(_points(paired_values(df, names)))
     named = _named(counts.select("pair", "n", "concordant", "discordant", "tau"), names)
     return named.fillna(0, ["concordant", "discordant"])
 
 
-def _quantile_bins(numbers: DataFrame, bins: int) -> list[Column]:
-    """Each column's bin among its quantiles. Odd bins hold one value, so frequent ones stay exact."""
-    names = [quoted(name) for name in numbers.columns]
-    quantiles = numbers.approxQuantile(names, [step / bins for step in range(bins + 1)], 0.25 / bins)
-    binned = []
-    for name, found in zip(names, quantiles):
-        cuts = sorted(set(found))
-        array = F.from_json(F.lit(str(cuts)), "array<double>")
-        binned.append(F.when(F.col(name).isNotNull(), place_among(F.col(name), array, len(cuts))))
-    return binned
+def _quantile_bins(numbers: DataFrame, bins: int) -> DataFrame:
+    """Each value's bin among its column's quantiles. Odd bins hold one value, so frequent ones stay exact."""
+    shares = [step / bins for step in range(1, bins)]
+    quantiles = numbers.approxQuantile([quoted(name) for name in numbers.columns], shares, 0.25 / bins)
+    cuts = [[repr(cut) for cut in sorted(set(found))] for found in quantiles]
+    return place_among(numbers, dict(zip(numbers.columns, cuts)))
 
 
 def _worst_error(counts: Row) -> float:
@@ -115,12 +111,11 @@ def kendall_approx(
     The grid also bounds its own error, and a pair for which that is too loose is computed exactly.
     """
     names = names or numeric_columns(df)
-    numbers = df.select(*as_numbers(names))
-    grid = _points(paired_values(numbers, _quantile_bins(numbers, bins)))
+    grid = _points(paired_values(_quantile_bins(df.select(*as_numbers(names)), bins), names))
     estimates = _pair_counts(grid, is_range=F.col("value") % 2 == 0).collect()
     close = [(row.pair, row.n, row.tau) for row in estimates if _worst_error(row) <= tolerance]
     results = constant_table(df.sparkSession, close, {"pair": "int", "n": "bigint", "tau": "double"})
     if doubtful := [row.pair for row in estimates if _worst_error(row) > tolerance]:
-        points = _points(paired_values(df, as_numbers(names)).where(F.col("pair").isin(doubtful)))
+        points = _points(paired_values(df, names).where(F.col("pair").isin(doubtful)))
         results = results.unionByName(_pair_counts(points).select(*results.columns))
     return _named(results, names)

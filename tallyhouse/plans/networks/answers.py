@@ -57,7 +57,7 @@ def signed_score_answered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each option's signed score in the full export, from every rank given. Blanks cost nothing."""
     answers = read_input(spark, data_dir, "survey_answers").where(F.col("sheet") == FULL_SHEET)
     options = option_columns(answers)
-    cells = answers.select(F.inline(chosen_cells(answers, options)))
+    cells = chosen_cells(answers, options)
     ranks = cells.select("position", F.explode(listed_numbers(F.col("text"), F.col("number"))).alias("rank"))
     counts = (
         ranks.where(F.col("rank") != 0)
@@ -77,7 +77,7 @@ def survey_ranks_long(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store ``ranks``, one row per valid rank given, and the other pieces in ``invalid_pieces``."""
     answers, output_dir = read_input(spark, data_dir, "survey_answers"), output_folder(spark, output_dir)
     options, who = option_columns(answers), ["respondent_id", "cohort_id", "sheet"]
-    cells = answers.select(*who, F.inline(chosen_cells(answers, options)))
+    cells = chosen_cells(answers, options, who)
     pieces = cells.withColumn("piece", F.explode_outer(F.split("text", ","))).select(
         *who,
         text_array(options)[F.col("position")].alias("node"),

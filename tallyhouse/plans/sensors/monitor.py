@@ -25,6 +25,7 @@ from tallyhouse.plans.sensors.readings import (
 )
 from tallyhouse.session import materialize, output_folder, run_together
 from tallyhouse.sources.stored import Load, StoredTable, by_id_block, by_utc_day
+from tallyhouse.streaming.copies import drop_recent_copies
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, stream_input
 
 LOG_COLUMNS = [*READING_KEYS, "ts", "distance_cm", "reading_no", "late", "too_close", "jump"]
@@ -130,6 +131,8 @@ def range_monitor_expiring_stream(
 
     def store(batch: DataFrame, load: Load) -> None:
         arrived = materialize(batch).withColumn("awake_since", F.col("received_at"))
+        if log.exists() and arrived.isEmpty():
+            return
         arrivals = OrderedGroups.of(_after_memory(arrived, devices), ["device_id"], _ARRIVAL)
         spells = arrivals.sessions("awake_since", "awake_since", "received_at", previous("received_at"), idle_seconds)
         logged = log.append(_label(OrderedGroups.of(materialize(spells), spell, _ARRIVAL)), load)
@@ -140,10 +143,7 @@ def range_monitor_expiring_stream(
             lambda: devices.replace(still_awake(logged), load),
         )
 
-    timely = (
-        range_readings(stream_input(spark, data_dir, "sensor_readings", pace), "received_at")
-        .where(~follows_pause("received_at", "ts", max_delay_seconds))
-        .withWatermark("received_at", f"{max_delay_seconds} seconds")
-        .dropDuplicatesWithinWatermark(READING_KEYS)
-    )
-    return run_stream(timely, store, log, f"{output_dir}/progress", pace).select(*LOG_COLUMNS, "awake_since")
+    readings = range_readings(stream_input(spark, data_dir, "sensor_readings", pace), "received_at")
+    timely = readings.where(~follows_pause("received_at", "ts", max_delay_seconds))
+    distinct = drop_recent_copies(timely, READING_KEYS, "received_at", max_delay_seconds)
+    return run_stream(distinct, store, log, f"{output_dir}/progress", pace).select(*LOG_COLUMNS, "awake_since")

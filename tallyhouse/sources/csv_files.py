@@ -31,14 +31,18 @@ def csv_reader(spark: SparkSession, line_ending: str = "\n") -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine=True, lineSep=line_ending, enforceSchema=False)
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, line_ending: str = "\n"
-) -> DataFrame:
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """The line ending of a delivery, as its first header shows it."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV files, failing on a malformed record or a header that differs from ``columns``.
 
     Empty fields are null. Without ``columns`` the types are inferred, which takes an extra pass.
     """
-    reader = csv_reader(spark, line_ending).option("mode", "FAILFAST")
+    reader = csv_reader(spark, _line_ending(spark, path)).option("mode", "FAILFAST")
     return reader.csv(path, inferSchema=True) if columns is None else reader.csv(path, schema=ddl(columns))
 
 
@@ -49,15 +53,14 @@ def load_csv(
     table_path: str,
     malformed_path: str,
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
-    line_ending: str = "\n",
 ) -> DataFrame:
     """Load CSV files into a typed stored table, after ``prepare``, and return the table.
 
     Every file's header must match ``columns``. Malformed records are stored at ``malformed_path``
     with the name of their file. The files are read a second time only if there are any.
     """
-    schema = ddl({**columns, _MALFORMED: "string"})
-    records = csv_reader(spark, line_ending).csv(path, schema=schema, columnNameOfCorruptRecord=_MALFORMED)
+    reader = csv_reader(spark, _line_ending(spark, path))
+    records = reader.csv(path, schema=ddl({**columns, _MALFORMED: "string"}), columnNameOfCorruptRecord=_MALFORMED)
     seen = Observation()
     counted = records.observe(seen, F.count(_MALFORMED).alias("malformed"))
     table = write_table(prepare(counted.where(F.col(_MALFORMED).isNull()).drop(_MALFORMED)), table_path)

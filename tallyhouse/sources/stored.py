@@ -12,6 +12,7 @@ Nothing is changed in place or deleted. A table takes one writer at a time and a
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -116,8 +117,9 @@ class StoredTable:
         """
         if self.has(load):
             return
-        folders = {} if partitions is None else self._current().folders
-        self._publish(df, {name: at for name, at in folders.items() if at not in partitions}, load, check)
+        folders = self._current().folders
+        kept = {name: at for name, at in folders.items() if partitions is not None and at not in partitions}
+        self._publish(df, kept, load, check)
 
     def append(self, df: DataFrame, load: Load | None = None) -> DataFrame:
         """Add ``df`` unless ``load`` has been applied, and return the rows that the load added."""
@@ -151,8 +153,8 @@ class StoredTable:
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        homes = list(self._current().folders.values())
-        scattered = {partition for partition in set(homes) if homes.count(partition) > max_folders}
+        folder_counts = Counter(self._current().folders.values())
+        scattered = {partition for partition, count in folder_counts.items() if count > max_folders}
         if scattered:
             self.replace(self.read(scattered), partitions=scattered)
 

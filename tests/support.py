@@ -1,15 +1,21 @@
 """Writing small input tables, and comparing results with DuckDB or with each other."""
 
 import math
-from collections.abc import Iterable, Mapping
+import os
+import time
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources import schemas
+from tallyhouse.sources.files import Folder
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -29,7 +35,12 @@ def deliver(data_dir: Path | str, table: str, rows: Iterable[Mapping]) -> str:
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: ARROW_TYPES[sql_type] for name, sql_type in schemas.BY_TABLE[table].items()})
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{len(list(folder.iterdir())):04}.parquet")
+    number = len(list(folder.iterdir()))
+    draft = folder / "_draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    # A stream takes whole files in the order of their times, which must therefore differ.
+    os.utime(draft, (time.time() + number,) * 2)
+    draft.rename(folder / f"{number:04}.parquet")
     return str(data_dir)
 
 
@@ -85,3 +96,41 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(df: DataFrame, query: str, data_dir: Path | str) -> None:
     assert_same_rows(df.toArrow(), run_sql(query, data_dir))
+
+
+def each_job(sql_by_job: Mapping[Callable, str]):
+    """Run a test for every ``job`` with the ``query`` that states its result."""
+    return pytest.mark.parametrize(
+        ("job", "query"), [pytest.param(job, query, id=job.__name__) for job, query in sql_by_job.items()]
+    )
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def run_with_stops(run: Callable[[], DataFrame]) -> DataFrame:
+    """Call ``run`` until it finishes, stopping it once at each table, between writing and publishing."""
+    stopped_at, publish = set(), Folder.create_text
+
+    def stop_or_publish(folder: Folder, name: str, text: str) -> None:
+        if folder.path not in stopped_at:
+            stopped_at.add(folder.path)
+            raise Stopped(folder.path)
+        publish(folder, name, text)
+
+    with patch.object(Folder, "create_text", stop_or_publish):
+        while True:
+            stops = len(stopped_at)
+            try:
+                result = run()
+            except (Stopped, StreamingQueryException):
+                if len(stopped_at) == stops:
+                    raise
+            else:
+                assert stopped_at
+                return result
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
