@@ -48,10 +48,6 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def required_options(job: Job) -> list[str]:
-    return [option.name for option in _options(job) if option.default is option.empty]
-
-
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
 

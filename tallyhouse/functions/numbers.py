@@ -17,6 +17,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return column(value).isNotNull() & (F.abs(value) < math.inf)
 
 
+def all_finite(values: ColumnOrName) -> Column:
+    """Whether an array is present and holds only finite numbers. A null entry makes the overlap null."""
+    return F.arrays_overlap(values, F.lit([math.nan, math.inf, -math.inf])).eqNullSafe(False)
+
+
 def finite_or_null(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, column(value))
 

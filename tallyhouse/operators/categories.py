@@ -1,5 +1,7 @@
 """Replacing text by sorted category codes, also in columns that are nearly unique."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tallyhouse.operators.skew import MAX_BROADCAST_BYTES, find_heavy_groups, lo
 from tallyhouse.session import materialize
 
 MISSING_CODE = -1
-# What a dictionary entry occupies in a hash table besides its text.
-_ENTRY_BYTES = 64
+# What a dictionary entry occupies in a hash table besides its value.
+_ENTRY_BYTES = 96
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -24,24 +26,31 @@ def category_dictionary(df: DataFrame) -> DataFrame:
     return number_rows(values, ["column_name"], ["value"], "code").withColumn("code", F.col("code") - 1)
 
 
-def encode_categories(
-    df: DataFrame, dictionary: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+def look_up_codes(
+    df: DataFrame, names: Sequence[str], dictionary: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Replace the text columns by their codes in a stored dictionary. Null and unknown text get -1.
+    """Replace the named columns by the ``code`` of their ``column_name`` and ``value``, or by null.
 
-    Each column's dictionary is measured. Small ones are broadcast, and go first so that the rows
-    are already narrower when they are shuffled for a large one.
+    The dictionary is read once per column and should be materialized. Each column's part of it is
+    measured. Small parts are broadcast, and the others are joined with heavy values salted.
     """
-    measured = dictionary.groupBy("column_name").agg(F.sum(F.octet_length("value") + _ENTRY_BYTES))
-    sizes = dict.fromkeys(text_columns(df), 0) | dict(measured.collect())
+    entry_bytes = F.octet_length(F.col("value").cast("string")) + _ENTRY_BYTES
+    sizes = dict(dictionary.groupBy("column_name").agg(F.sum(entry_bytes)).collect())
     coded = df
-    for name in sorted(text_columns(df), key=sizes.get):
+    for name in names:
         codes = dictionary.where(F.col("column_name") == name).select(
             F.col("value").alias(name), F.col("code").alias("_code")
         )
-        if sizes[name] <= max_broadcast_bytes:
+        if sizes.get(name, 0) <= max_broadcast_bytes:
             coded = coded.join(F.broadcast(codes), name, "left")
         else:
-            coded = lookup_join(coded, codes, [name], heavy=find_heavy_groups(df, [name]))
-        coded = coded.withColumn(name, F.coalesce("_code", F.lit(MISSING_CODE))).drop("_code")
+            # Going by its compressed files, Spark might still take this part for a small one.
+            coded = lookup_join(coded, codes.hint("merge"), [name], heavy=find_heavy_groups(df, [name]))
+        coded = coded.withColumn(name, F.col("_code")).drop("_code")
     return coded.select(*map(quoted, df.columns))
+
+
+def encode_categories(df: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the text columns by their codes in a stored dictionary. Null and unknown text get -1."""
+    names = text_columns(df)
+    return look_up_codes(df, names, dictionary).fillna(MISSING_CODE, [quoted(name) for name in names])

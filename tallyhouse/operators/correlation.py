@@ -34,23 +34,27 @@ def as_numbers(names: Iterable[str]) -> list[Column]:
     return [finite_or_null(F.col(quoted(name)).cast("double")).alias(name) for name in names]
 
 
+def pair_number[Position: (int, Column)](first: Position, second: Position, columns: int) -> Position:
+    """One number for the pair of columns at two positions."""
+    return first * columns + second
+
+
 def paired_values(df: DataFrame, names: Sequence[str], with_self: bool = False) -> DataFrame:
     """For each row, the ``x`` and ``y`` of every ``pair`` of the named columns that are both present.
 
-    Pairs are numbered by their two positions. Aggregating by pair keeps the generated code small,
-    however many columns there are.
+    Aggregating by pair keeps the generated code small, however many columns there are.
     """
     values = df.select(F.array(*as_numbers(names)).alias("values"))
     first = values.select("values", F.posexplode_outer("values").alias("a", "x")).where(F.col("x").isNotNull())
     both = first.select("a", "x", F.posexplode_outer("values").alias("b", "y"))
     a, b = F.col("a"), F.col("b")
     wanted = both.where((a <= b if with_self else a < b) & F.col("y").isNotNull())
-    return wanted.select((a * len(names) + b).alias("pair"), "x", "y")
+    return wanted.select(pair_number(a, b, len(names)).alias("pair"), "x", "y")
 
 
 def name_pairs(results: DataFrame, names: Sequence[str], positions: Iterable[tuple[int, int]]) -> DataFrame:
     """Turn results by ``pair`` into a row per pair of ``positions``, with ``n`` 0 if it had no rows."""
-    rows = [(names[a], names[b], min(a, b) * len(names) + max(a, b)) for a, b in positions]
+    rows = [(names[a], names[b], pair_number(min(a, b), max(a, b), len(names))) for a, b in positions]
     # There is at most one result for each pair of columns.
     named = constant_table(results.sparkSession, rows, _PAIR_COLUMNS).join(F.broadcast(results), "pair", "left")
     return named.drop("pair").fillna({"n": 0})

@@ -51,13 +51,11 @@ class Frame(Enum):
 
     EARLIER = auto()
     THROUGH_TIES = auto()
-    TIES = auto()
 
     def of(self, window: WindowSpec) -> WindowSpec:
         if self is Frame.EARLIER:
             return window.rowsBetween(Window.unboundedPreceding, -1)
-        start = Window.currentRow if self is Frame.TIES else Window.unboundedPreceding
-        return window.rangeBetween(start, Window.currentRow)
+        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 @dataclass(frozen=True)
@@ -98,11 +96,6 @@ def running_min(value: ColumnOrName) -> Fold:
     return Fold(column(value), Frame.THROUGH_TIES, F.min, F.least)
 
 
-def tied_sum(value: ColumnOrName) -> Fold:
-    """The sum over the row and its ties."""
-    return Fold(column(value), Frame.TIES, F.sum, add_present)
-
-
 def earlier_max(value: ColumnOrName) -> Fold:
     """The greatest value before the row. The order must have no ties."""
     return Fold(column(value), Frame.EARLIER, F.max, F.greatest)
@@ -195,8 +188,6 @@ class OrderedGroups:
 
     def _carried(self, own: Column, fold: Fold) -> Column:
         """What the summary adds to a slice's rows, given the slice's ``own`` aggregate."""
-        if fold.frame is Frame.TIES:
-            return F.when(_all_tied(), own)
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         earlier = fold.aggregate(own).over(Frame.EARLIER.of(slices))
         if fold.frame is Frame.EARLIER:

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.binning import place_among
-from tallyhouse.operators.correlation import as_numbers, correlation_from, name_pairs, paired_values
+from tallyhouse.operators.categories import look_up_codes
+from tallyhouse.operators.correlation import (
+    as_numbers,
+    correlation_from,
+    name_pairs,
+    pair_number,
+    paired_values,
+    pearson,
+)
 from tallyhouse.operators.inversions import discordant_pairs
-from tallyhouse.operators.ordered import OrderedGroups, running_sum, tied_sum
+from tallyhouse.operators.ordered import OrderedGroups, running_sum
 from tallyhouse.operators.profiling import numeric_columns
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import constant_table
@@ -27,19 +35,36 @@ def _named(results: DataFrame, names: Sequence[str]) -> DataFrame:
     return name_pairs(results, names, combinations(range(len(names)), 2))
 
 
+def _rank_dictionary(numbers: DataFrame) -> DataFrame:
+    """For each column's distinct values, their mean rank among the rows that have each other column.
+
+    The ranks, which start from a half, form the array ``code`` in the order of the columns.
+    """
+    names = numbers.columns
+    partners = [f"with_{position}" for position in range(len(names))]
+    has_partner = [F.col(quoted(name)).isNotNull().alias(partner) for name, partner in zip(names, partners)]
+    cells = numbers.select("*", *has_partner).unpivot(partners, None, "column_name", "value").dropna()
+    counts = cells.groupBy("column_name", "value").agg(*(F.count_if(partner).alias(partner) for partner in partners))
+    values = OrderedGroups.of(materialize(counts), ["column_name"], ["value"])
+    counted = values.fold(**{f"through_{partner}": running_sum(partner) for partner in partners}).rows()
+    ranks = F.array(*(F.expr(f"through_{partner} - {partner} / 2") for partner in partners))
+    return materialize(counted.select("column_name", "value", ranks.alias("code")))
+
+
 def spearman(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """``n`` and ``rho`` for each pair of columns. Tied values share the mean of their ranks."""
+    """``n`` and ``rho`` for each pair of columns. Tied values share the mean of their ranks.
+
+    Only distinct values are ranked, and one sort of a column serves all of its pairs.
+    """
     names = names or numeric_columns(df)
-    points = ranked = _points(paired_values(df, names))
-    for side in ("x", "y"):
-        groups = OrderedGroups.of(ranked, ["pair"], [side], sample_from=points)
-        counted = groups.fold(through=running_sum("weight"), ties=tied_sum("weight")).rows()
-        ranked = counted.withColumn(f"rank_{side}", F.col("through") - F.col("ties") / 2).drop("through", "ties")
-    # There is one total for each pair of columns.
-    totals = F.broadcast(points.groupBy("pair").agg(F.sum("weight").alias("n")))
-    x, y, weight = F.col("rank_x") - F.col("n") / 2, F.col("rank_y") - F.col("n") / 2, F.col("weight")
-    rho = correlation_from(F.sum(weight * x * y), F.sum(weight * x * x), F.sum(weight * y * y))
-    return _named(ranked.join(totals, "pair").groupBy("pair", "n").agg(rho.alias("rho")), names)
+    numbers = df.select(*as_numbers(names))
+    ranks = look_up_codes(numbers, names, _rank_dictionary(numbers))
+    pairs = ", ".join(
+        f"({pair_number(a, b, len(names))} AS pair, {quoted(names[a])}[{b}] AS x, {quoted(names[b])}[{a}] AS y)"
+        for a, b in combinations(range(len(names)), 2)
+    )
+    paired = ranks.selectExpr(f"inline(array({pairs}))").dropna()
+    return _named(paired.groupBy("pair").agg(F.count("*").alias("n"), pearson("x", "y").alias("rho")), names)
 
 
 def _pairs_among(rows: Column) -> Column:

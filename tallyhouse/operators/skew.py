@@ -20,13 +20,15 @@ MAX_HEAVY_GROUPS = 4096
 # Pieces grow beyond the setting rather than become more numerous than this.
 MAX_PIECES = 32_768
 MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _HASH_ROW_BYTES = 16
+# Pieces land on tasks by their hash, so it takes many per task to even out the load.
+_PIECES_PER_TASK = 16
 
 
 def piece_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is worth splitting."""
+    """The fewest rows that are worth making into a piece of their own."""
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
@@ -63,27 +65,38 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def find_heavy_groups(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> HeavyGroups:
-    """Estimate from a thin sample of the key columns which groups hold more than ``rows`` rows.
+def _task_count(spark: SparkSession) -> int:
+    """How many tasks share a shuffle."""
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 1) for name in settings))
 
-    An input that is about the size of one piece in all is not even sampled, and a stream cannot be.
+
+def find_heavy_groups(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HeavyGroups:
+    """Estimate from a thin sample of the key columns which groups should be split.
+
+    Those are the groups of more than ``max_rows`` rows or, by default, the ones that are larger both
+    than a piece and than a quarter of one task's share of the table. An input that is about the size
+    of one piece in all is not even sampled, and a stream cannot be.
     """
-    rows = rows or piece_rows(df.sparkSession)
+    rows = max_rows or piece_rows(df.sparkSession)
     hashes = df.select(group_hash(keys).alias("group"))
     if df.isStreaming or _estimated_bytes(hashes) <= rows * _HASH_ROW_BYTES:
         return HeavyGroups({}, rows)
     rate = min(1.0, SAMPLES_PER_PIECE / rows)
-    largest = (
+    sizes = dict(
         hashes.sample(fraction=rate, seed=0)
-        .groupBy("group")
+        .rollup("group")
         .agg((F.count("*") / rate).alias("size"))
         .where(F.col("size") > rows)
         .orderBy(F.desc("size"), "group")
-        .limit(MAX_HEAVY_GROUPS)
+        .limit(1 + MAX_HEAVY_GROUPS)
         .collect()
     )
-    rows = max(rows, math.ceil(sum(size for _, size in largest) / MAX_PIECES))
-    return HeavyGroups({group: math.ceil(size / rows) for group, size in largest if size > rows}, rows)
+    total = sizes.pop(None, 0)
+    share = 0 if max_rows else total / _task_count(df.sparkSession)
+    sizes = {group: size for group, size in sizes.items() if size > share / 4}
+    rows = math.ceil(max(rows, share / _PIECES_PER_TASK, sum(sizes.values()) / MAX_PIECES))
+    return HeavyGroups({group: math.ceil(size / rows) for group, size in sizes.items() if size > rows}, rows)
 
 
 def _piece(heavy: HeavyGroups, keys: Sequence[str], spread_by: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.discounting import present_value
-from tallyhouse.functions.numbers import is_finite
+from tallyhouse.functions.numbers import all_finite, is_finite
 from tallyhouse.session import output_folder, run_together
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.schemas import COST_SCENARIOS
@@ -41,8 +41,7 @@ def unusable_reason() -> Column:
         if sql_type == "double":
             reasons.append(F.when(~is_finite(name), f"{name} is not a finite number"))
         elif sql_type == "array<double>":
-            complete = F.col(name).isNotNull() & F.forall(name, is_finite)
-            reasons.append(F.when(~complete, f"{name} is not a list of finite numbers"))
+            reasons.append(F.when(~all_finite(name), f"{name} is not a list of finite numbers"))
     return F.coalesce(*reasons, F.when(F.col("discount_rate") <= -1, "discount_rate is not above -1"))
 
 

@@ -8,6 +8,7 @@ from tallyhouse.plans.films.correlations import (
     find_revenue_drivers,
     kendall_budget_gross,
     kendall_correlations_approx,
+    mixed_correlation_matrix,
     mixed_correlation_pairs,
     numeric_correlation_matrix,
     spearman_correlations,
@@ -32,6 +33,7 @@ __all__ = [
     "kendall_budget_gross",
     "kendall_correlations_approx",
     "load_film_csv",
+    "mixed_correlation_matrix",
     "mixed_correlation_pairs",
     "movie_category_encoding",
     "movie_column_profile",

@@ -24,6 +24,12 @@ def mixed_correlation_pairs(spark: SparkSession, data_dir: str, output_dir: str
     return weakest_first(correlation_pairs(coded))
 
 
+def mixed_correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pearson's correlation between all film columns, text by its codes, as a square table for a heat map."""
+    coded = encode_films(read_films(spark, data_dir), output_folder(spark, output_dir))
+    return correlation_matrix(correlation_pairs(coded), coded.columns)
+
+
 def spearman_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations between the numeric film columns, which blockbusters do not dominate."""
     return spearman(read_films(spark, data_dir))

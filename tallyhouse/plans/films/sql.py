@@ -71,6 +71,8 @@ SELECT feature_a AS feature, {cells} FROM ({CORRELATION_PAIRS}) WHERE feature_a
 
 NUMERIC_CORRELATION_MATRIX = _matrix(_NUMERIC)
 
+MIXED_CORRELATION_MATRIX = _matrix(_PREPARED_COLUMNS)
+
 SPEARMAN_CORRELATIONS = f"WITH films AS MATERIALIZED {_FILMS}\n" + "\nUNION ALL\n".join(
     f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b, count(*) AS n, {_pearson("x", "y")} AS rho
     FROM (

@@ -4,6 +4,7 @@ from tallyhouse.plans.inspections.limits import (
     apply_spec_limits,
     covering_thickness_check,
     spec_conformance_summary,
+    spec_limit_violations,
     unmatched_spec_keys,
 )
 from tallyhouse.plans.inspections.orders import (
@@ -37,6 +38,7 @@ __all__ = [
     "predict_with_verdict_model",
     "project_pick_list",
     "spec_conformance_summary",
+    "spec_limit_violations",
     "task_pick_list",
     "unmatched_spec_keys",
 ]

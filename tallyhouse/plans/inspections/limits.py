@@ -17,6 +17,23 @@ from tallyhouse.sources.stored import write_table
 
 SPEC_KEYS = ["cable_description", "customer"]
 
+# The measurement that each limit applies to. Those named ``_min_limit`` are minimums, the rest maximums.
+MEASUREMENT_BY_LIMIT = {
+    "conductor_od_min_limit": "conductor_od_average",
+    "conductor_od_max_limit": "conductor_od_average",
+    "overall_od_min_limit": "overall_od_average",
+    "overall_od_max_limit": "overall_od_average",
+    "shield_min_limit": "shield_min",
+    "xlpe_min_limit": "xlpe_min",
+    "tracking_min_limit": "tracking_min",
+    "xlpe_tracking_min_limit": "xlpe_tracking_min",
+    "covering_min_limit": "layers_min",
+    "tracking_elongation_ums_limit": "tracking_elongation_average",
+    "tracking_elongation_dnms_limit": "tracking_elongation_average",
+    "xlpe_elongation_ums_limit": "xlpe_elongation_average",
+    "xlpe_elongation_dnms_limit": "xlpe_elongation_average",
+}
+
 _MATCH_KEYS = [f"{name}_key" for name in SPEC_KEYS]
 
 
@@ -33,8 +50,8 @@ def with_spec(records: DataFrame, specs: DataFrame) -> DataFrame:
 
 def with_spec_limits(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Set the limits that the record's specification names, keep the others, and add ``spec_no``."""
-    updated = [f"coalesce(spec.{name}, {name}) AS {name}" if name in LIMITS else name for name in records.columns]
-    return with_spec(records, specs).selectExpr(*updated, "spec").withColumn("spec_no", F.col("spec.spec_no")).drop("spec")
+    limits = {name: F.coalesce(f"spec.{name}", name) for name in LIMITS}
+    return with_spec(records, specs).withColumns({**limits, "spec_no": F.col("spec.spec_no")}).drop("spec")
 
 
 def _thickness_and_limit() -> tuple[Column, Column]:
@@ -67,6 +84,20 @@ def covering_thickness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spec_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measurement that misses one of the 13 limits in force, to back up or question a verdict.
+
+    As in the thickness check, a minimum must be exceeded. A maximum may be reached. What was not
+    measured, or has no limit, is not listed.
+    """
+    checks = ", ".join(
+        f"('{limit}' AS limit_name, nanvl({measured}, NULL) AS measured, nanvl({limit}, NULL) AS limit_value)"
+        for limit, measured in MEASUREMENT_BY_LIMIT.items()
+    )
+    checked = _limited_records(spark, data_dir).selectExpr("entry", f"inline(array({checks}))")
+    return checked.where("IF(endswith(limit_name, '_min_limit'), measured <= limit_value, measured > limit_value)")
+
+
 def unmatched_spec_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of cable and customer in use that no specification covers."""
     spellings = (

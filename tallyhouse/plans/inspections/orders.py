@@ -45,7 +45,8 @@ def routed_orders(records: DataFrame, routes: DataFrame, **counts: Column) -> Da
     """One row per order with its route, its number of ``records`` and any further aggregates."""
     counts = {"records": F.count("*"), **counts}
     orders = records.groupBy(*ORDER_KEYS).agg(*(count.alias(name) for name, count in counts.items()))
-    return with_route(orders, routes).select(*ORDER_KEYS, order_key().alias("order_key"), "status", "destination", *counts)
+    routed = with_route(orders, routes)
+    return routed.select(*ORDER_KEYS, order_key().alias("order_key"), "status", "destination", *counts)
 
 
 def report_rows(records: DataFrame, routes: DataFrame) -> DataFrame:
@@ -80,9 +81,15 @@ def order_report_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_orders(read_input(spark, data_dir, "inspections"), read_input(spark, data_dir, "report_routes"))
 
 
-def order_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the reports: the 71 visible fields of every record that would be filed."""
-    return report_rows(read_input(spark, data_dir, "inspections"), read_input(spark, data_dir, "report_routes"))
+def order_report_rows(spark: SparkSession, data_dir: str, orders: DataFrame | None = None) -> DataFrame:
+    """A preview of the reports: the 71 visible fields of every record that would be filed.
+
+    ``orders``, a table of ``project`` and ``overall_task``, limits it to those orders.
+    """
+    records = read_input(spark, data_dir, "inspections")
+    if orders is not None:
+        records = dimension_join(records, orders.select(*ORDER_KEYS).distinct(), ORDER_KEYS, "left_semi")
+    return report_rows(records, read_input(spark, data_dir, "report_routes"))
 
 
 def order_report_catch_up(

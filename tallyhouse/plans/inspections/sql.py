@@ -1,5 +1,6 @@
 """The inspection results in DuckDB SQL, as an independent statement of what they return."""
 
+from tallyhouse.plans.inspections.limits import MEASUREMENT_BY_LIMIT
 from tallyhouse.sources.schemas import INSPECTIONS, LIMITS
 
 _PATTERNS = {
@@ -81,6 +82,12 @@ LIMITS_IN_FORCE = f"SELECT entry, spec_no, {', '.join(LIMITS)} FROM {_limited('i
 THICKNESS_CHECKS = f"""
 SELECT entry, xlpe_tracking_min, xlpe_tracking_min_limit AS min_limit, passed FROM {_limited("inspections")}"""
 
+LIMIT_VIOLATIONS = f"WITH limited AS {_limited('inspections')}\n" + "\nUNION ALL\n".join(
+    f"""SELECT entry, '{limit}' AS limit_name, {measured} AS measured, {limit} AS limit_value FROM limited
+    WHERE {measured} {"<=" if "_min_" in limit else ">"} {limit} AND NOT isnan({measured}) AND NOT isnan({limit})"""
+    for limit, measured in MEASUREMENT_BY_LIMIT.items()
+)
+
 UNMATCHED_SPEC_KEYS = f"""
 SELECT cable_description, customer, count(*) AS records, min(entry) AS first_entry
 FROM {_limited("inspections")} WHERE spec_no IS NULL GROUP BY ALL"""

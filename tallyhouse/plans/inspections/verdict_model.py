@@ -1,6 +1,6 @@
 """Suggesting the lab's verdict on a record from its measurements.
 
-The lab judges by thresholds, so the model is a decision tree, which can also be read and checked.
+The lab decides by thresholds, so the model is a decision tree, which can also be read and checked.
 It sees only measurements and findings, never the notes that explain a verdict.
 """
 
@@ -96,7 +96,7 @@ def predict_verdicts(model: DecisionTreeClassificationModel | None, records: Dat
 def inspection_verdict_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training_end: date = DEFAULT_TRAINING_END
 ) -> DataFrame:
-    """Learn from records completed before ``training_end``, store the ``model``, and judge the rest."""
+    """Learn from records completed before ``training_end``, store the ``model``, and predict the rest."""
     records = read_input(spark, data_dir, "inspections")
     is_past = F.col("testing_completed") < F.lit(training_end.isoformat())
     model = fit_verdict_model(records.where(is_past))

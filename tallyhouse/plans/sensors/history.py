@@ -39,7 +39,7 @@ def jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_startup_check(
     spark: SparkSession, data_dir: str, pause_seconds: int = RESTART_PAUSE_SECONDS
 ) -> DataFrame:
-    """Judge each start-up by its first real battery reading: ``ok``, ``dead`` or ``unready``.
+    """Rate each start-up by its first real battery reading: ``ok``, ``dead`` or ``unready``.
 
     A device has started up whenever it reports after a silence of more than ``pause_seconds``.
     """

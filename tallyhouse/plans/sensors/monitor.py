@@ -119,9 +119,10 @@ def range_monitor_expiring_stream(
     under a new ``awake_since``. Time is told by arrival, because device clocks can be wrong.
     """
     output_dir = output_folder(spark, output_dir)
-    log, outbox, triggers, devices = (
-        StoredTable(spark, f"{output_dir}/{name}") for name in ("log", "outbox", "camera_triggers", "devices")
-    )
+    log = StoredTable(spark, f"{output_dir}/log", by_utc_day("received_at"))
+    outbox = StoredTable(spark, f"{output_dir}/outbox")
+    triggers = StoredTable(spark, f"{output_dir}/camera_triggers")
+    devices = StoredTable(spark, f"{output_dir}/devices")
     spell = ["device_id", "awake_since"]
 
     def still_awake(logged: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
+    def last_name(self, name: str) -> str | None:
+        """The last of `names`, found without fetching them all."""
+        in_order = self._files.globStatus(self._at(f"{name}/*"))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry, making the target's parents. An existing target is never replaced."""
         if self.exists(target):

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ddl, quoted
+from tallyhouse.operators.skew import is_broadcastable
 from tallyhouse.session import materialize
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import check_columns
@@ -73,8 +74,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
-        published = self._folder.names("versions")
-        self._known = self._open(f"versions/{published[-1]}") if published else _Version(0, {}, partition_by)
+        newest = self._folder.last_name("versions")
+        self._known = self._open(f"versions/{newest}") if newest else _Version(partition_by=partition_by)
 
     @property
     def partition_by(self) -> str | None:
@@ -134,6 +135,9 @@ class StoredTable:
         if not self.exists():
             return distinct
         stored = self.read(self.partitions_of(df)).select(*keys)
+        if is_broadcastable(df.select(*keys)):
+            # For a small delivery the stored keys are only scanned, not shuffled.
+            stored = stored.join(F.broadcast(df.select(*keys)), list(keys), "left_semi")
         return distinct.join(stored, list(keys), "left_anti").select(*df.columns)
 
     def append_unseen(self, df: DataFrame, keys: Sequence[str], load: Load | None = None) -> DataFrame:

@@ -82,7 +82,7 @@ def property_sales(rng: Random) -> list[dict]:
 
 def movies(rng: Random) -> list[dict]:
     texts = [None, "", " ", "NA", "null", 'say "hi", ok', "back\\", '\\"', '""', "a\nb", "a\r\nb", "a\rb", "#1"]
-    texts += [" pad ", "Ａ", "🎬", "title", "\ufeffmark", "tab\t", "\n"]
+    texts += [" pad ", "Ａ", "🎬", "title", "\ufeffmark", "tab\t", "\n", "nul\0", "\0"]
     rows = []
     for number in range(260):
         budget = rng.choice([1e7, 2e7, rng.uniform(1e6, 9e7), rng.uniform(1e6, 9e7)])
@@ -101,7 +101,7 @@ def movies(rng: Random) -> list[dict]:
                 "runtime": rng.choice([None, 100.1]),
             }
         )
-    return _with_copies(rng, rows)
+    return [*_with_copies(rng, rows), {}]
 
 
 def survey_answers(rng: Random) -> list[dict]:

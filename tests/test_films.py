@@ -24,6 +24,7 @@ def numbers(data_dir):
         films.top_grossing_movies: sql.TOP_GROSSING,
         films.movie_category_encoding: sql.CODED_FILMS,
         films.numeric_correlation_matrix: sql.NUMERIC_CORRELATION_MATRIX,
+        films.mixed_correlation_matrix: sql.MIXED_CORRELATION_MATRIX,
         films.mixed_correlation_pairs: sql.CORRELATION_PAIRS,
         films.spearman_correlations: sql.SPEARMAN_CORRELATIONS,
         films.kendall_budget_gross: sql.BUDGET_GROSS_TAU,

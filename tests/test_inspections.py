@@ -40,6 +40,7 @@ def report_files(root):
         inspections.assign_entry_ids: sql.ASSIGNED_ENTRIES,
         inspections.apply_spec_limits: sql.LIMITS_IN_FORCE,
         inspections.covering_thickness_check: sql.THICKNESS_CHECKS,
+        inspections.spec_limit_violations: sql.LIMIT_VIOLATIONS,
         inspections.unmatched_spec_keys: sql.UNMATCHED_SPEC_KEYS,
         inspections.spec_conformance_summary: sql.CONFORMANCE_SUMMARY,
         inspections.project_pick_list: sql.PROJECTS,
@@ -115,6 +116,12 @@ def test_reports_lie_under_their_destination_and_hold_the_visible_fields(spark,
     assert_same_rows(written.toArrow(), inspections.order_report_rows(spark, data_dir).drop("destination").toArrow())
 
 
+def test_preview_can_be_limited_to_chosen_orders(spark, awkward_dir):
+    chosen = spark.sql("SELECT 'Q41-100' AS project, explode(array('T1', 'T1', '')) AS overall_task")
+    expected = f"{sql.REPORT_ROWS} AND project = 'Q41-100' AND overall_task = 'T1'"
+    assert_matches_sql(inspections.order_report_rows(spark, awkward_dir, chosen), expected, awkward_dir)
+
+
 def test_verdict_model_makes_far_fewer_mistakes_than_always_passing(spark, large_sample_dir, tmp_path):
     suggested = inspections.inspection_verdict_model(spark, large_sample_dir, str(tmp_path))
     labelled = suggested.dropna().toPandas()

@@ -33,7 +33,6 @@ def test_folds_through_ties_equal_a_plain_window(spark):
         total=ordered.running_sum("value"),
         most=ordered.running_max("value"),
         least=ordered.running_min("value"),
-        ties=ordered.tied_sum("value"),
     )
     window = Window.partitionBy("a", "b").orderBy("at")
     expected = df.select(
@@ -41,7 +40,6 @@ def test_folds_through_ties_equal_a_plain_window(spark):
         F.sum("value").over(window).alias("total"),
         F.max("value").over(window).alias("most"),
         F.min("value").over(window).alias("least"),
-        F.sum("value").over(Window.partitionBy("a", "b", "at")).alias("ties"),
     )
     assert groups.heavy
     assert_same_rows(groups.rows().toArrow(), expected.toArrow())

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
-from tallyhouse.operators.categories import category_dictionary, encode_categories
+from tallyhouse.operators.categories import category_dictionary, look_up_codes
 from tallyhouse.operators.skew import dimension_join, find_heavy_groups, join_on_keys, lookup_join, sort_rows
 from tallyhouse.session import materialize
 from tests.support import physical_plan, tuples
@@ -68,5 +68,5 @@ def test_sort_shares_identical_rows_among_tasks(spark, plain_shuffles):
 def test_category_codes_follow_code_points_with_either_join(spark, max_broadcast_bytes):
     texts = ["b", "B", None, "a", "🎬", "Ａ"] + ["b"] * 100
     df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
-    coded = encode_categories(df, materialize(category_dictionary(df)), max_broadcast_bytes)
-    assert [code for _, code in tuples(coded)] == [2, 0, -1, 1, 4, 3] + [2] * 100
+    coded = look_up_codes(df, ["text"], materialize(category_dictionary(df)), max_broadcast_bytes)
+    assert [code for _, code in tuples(coded)] == [2, 0, None, 1, 4, 3] + [2] * 100
