@@ -17,7 +17,7 @@ from tallyhouse.functions.columns import ColumnOrName, column
 from tallyhouse.functions.numbers import add_present
 from tallyhouse.functions.times import follows_pause
 from tallyhouse.operators.binning import place_among
-from tallyhouse.operators.skew import SAMPLES_PER_PIECE, HeavyGroups, find_heavy_groups, group_hash
+from tallyhouse.operators.skew import SAMPLES_PER_PIECE, HeavyGroups, find_heavy_groups, group_hash, task_count
 
 _MICROSECOND_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -124,6 +124,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     heavy: HeavyGroups
+    shuffled: bool = False
 
     @classmethod
     def of(
@@ -151,10 +152,14 @@ class OrderedGroups:
         """Add a column for each fold. A later call may use the columns of an earlier one."""
         parts = [*self.keys, "_slice", "_lane"] if self.heavy else self.keys
         window = Window.partitionBy(*parts).orderBy(*self.order)
-        df = self.df.withColumns(
+        df = self.df
+        if self.heavy and not self.shuffled:
+            # A fixed number of tasks keeps Spark from merging slices again because they compress well.
+            df = df.repartition(task_count(df.sparkSession), *parts)
+        df = df.withColumns(
             {name: fold.aggregate(fold.value).over(fold.frame.of(window)) for name, fold in folds.items()}
         )
-        return replace(self, df=self._carry_into(df, folds) if self.heavy else df)
+        return replace(self, df=self._carry_into(df, folds) if self.heavy else df, shuffled=True)
 
     def sessions(self, name: str, label: ColumnOrName, instant: str, since: Fold, pause_seconds: int) -> DataFrame:
         """The rows with the ``label`` of their session's first row in the column ``name``.

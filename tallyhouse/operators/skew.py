@@ -65,7 +65,7 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
     """How many tasks share a shuffle."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 1) for name in settings))
@@ -93,7 +93,7 @@ def find_heavy_groups(df: DataFrame, keys: Sequence[str], max_rows: int | None =
         .collect()
     )
     total = sizes.pop(None, 0)
-    share = 0 if max_rows else total / _task_count(df.sparkSession)
+    share = 0 if max_rows else total / task_count(df.sparkSession)
     sizes = {group: size for group, size in sizes.items() if size > share / 4}
     rows = math.ceil(max(rows, share / _PIECES_PER_TASK, sum(sizes.values()) / MAX_PIECES))
     return HeavyGroups({group: math.ceil(size / rows) for group, size in sizes.items() if size > rows}, rows)
@@ -172,7 +172,8 @@ def join_on_keys(
         left = left.withColumn("_tile_column", _every_piece(right_heavy, keys))
         tile.append("_tile_column")
     if tile:
-        # Spark's size estimate overlooks the repeated rows, and a broadcast would undo the tiles.
+        # Going by bytes, Spark would broadcast or merge tiles that are small to read but large to write.
+        left, right = (side.repartition(task_count(side.sparkSession), *keys, *tile) for side in (left, right))
         right = right.hint("merge")
     return left.join(right, [*keys, *tile]).drop(*tile)
 

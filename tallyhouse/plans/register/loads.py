@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import periods
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.plans.register.cleaning import SALE_KEYS, distinct_sales
+from tallyhouse.plans.register.cleaning import SALE_KEYS, with_sale_keys
 from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.stored import Load, StoredTable, by_hash
@@ -20,8 +20,6 @@ from tallyhouse.sources.stored import Load, StoredTable, by_hash
 DEFAULT_LOAD_DATES = (date(2023, 1, 1), date(2024, 1, 1))
 DEFAULT_BUCKETS = 8
 
-_SALE_COLUMNS = ["unique_id", *SALE_KEYS]
-
 
 def _with_family(rows: DataFrame) -> DataFrame:
     """Add ``family``, a number shared by all rows that can affect each other.
@@ -34,6 +32,10 @@ def _with_family(rows: DataFrame) -> DataFrame:
     )
 
 
+def _kept_sales(rows: DataFrame) -> DataFrame:
+    return with_sale_keys(rows).groupBy("family", *SALE_KEYS).agg(F.min("unique_id").alias("unique_id"))
+
+
 def merge_load(rows: DataFrame, store_dir: str, load_name: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge one load into the ``sales`` table in ``store_dir``, once, and return the table.
 
@@ -49,11 +51,10 @@ def merge_load(rows: DataFrame, store_dir: str, load_name: str, buckets: int = D
             touched, families = history.partitions_of(added), added.select("family").distinct()
             affected = materialize(lookup_join(history.read(touched), families, ["family"], "left_semi"))
             unaffected = lookup_join(sales.read(touched), families, ["family"], "left_anti")
-            cleaned = distinct_sales(affected).select(*_SALE_COLUMNS, "family")
-            sales.replace(cleaned.unionByName(unaffected), load, touched)
+            sales.replace(_kept_sales(affected).unionByName(unaffected), load, touched)
         else:
-            sales.replace(distinct_sales(history.read()).select(*_SALE_COLUMNS, "family"), load)
-    return sales.read().select(*_SALE_COLUMNS)
+            sales.replace(_kept_sales(history.read()), load)
+    return sales.read().select("unique_id", *SALE_KEYS)
 
 
 def property_sales_merge(

@@ -15,7 +15,7 @@ def session_on(master, setting=None):
 def test_the_configured_folder_is_used():
     session, chosen = session_on("yarn", "hdfs://store/shared")
     assert output_folder(session, None).startswith("hdfs://store/shared/run-")
-    assert chosen == ["hdfs://store/shared"]
+    assert chosen == []
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
