@@ -52,6 +52,10 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
 
 
+def _as_typed(default: object) -> str:
+    return " ".join(map(str, default)) if isinstance(default, tuple) else str(default)
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for option in _options(job):
         if option.annotation is Pace:
@@ -63,7 +67,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             f"--{option.name.replace('_', '-')}",
             required=required,
             default=option.default,
-            help=None if required or option.default is None else "default: %(default)s",
+            help=None if required or option.default is None else f"default: {_as_typed(option.default)}",
             **_OPTION_BY_TYPE.get(option.annotation, {}),
         )
     parser.add_argument("--save", metavar="TABLE_DIR", help="store the result instead of showing its first rows")

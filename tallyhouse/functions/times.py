@@ -12,9 +12,9 @@ from tallyhouse.functions.columns import ColumnOrName, column
 MICROS_PER_SECOND = 1_000_000
 
 
-def midnight(day: date) -> Column:
-    """The start of ``day`` as a timestamp without a zone."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def local_time(moment: date) -> Column:
+    """A datetime, or the start of a date, as a timestamp without a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def floor_time(instant: ColumnOrName, seconds: int) -> Column:
@@ -33,12 +33,7 @@ def follows_pause(instant: ColumnOrName, previous: ColumnOrName, seconds: int) -
     return F.coalesce(gap > seconds * MICROS_PER_SECOND, F.lit(True))
 
 
-def periods(moment: ColumnOrName, cuts: Sequence[date]) -> dict[str, Column]:
-    """Conditions that divide all time at the ``cuts``, earliest first, named like ``..2024-06-15``."""
-    edges = [None, *sorted(set(cuts)), None]
-    conditions = {}
-    for start, end in pairwise(edges):
-        started = column(moment) >= midnight(start) if start else F.lit(True)
-        not_ended = column(moment) < midnight(end) if end else F.lit(True)
-        conditions[f"{start or ''}..{end or ''}"] = started & not_ended
-    return conditions
+def periods(moment: ColumnOrName, cuts: Sequence[date]) -> list[Column]:
+    """Conditions that divide all time at the ``cuts``, earliest first."""
+    reached = [F.lit(True), *(column(moment) >= local_time(cut) for cut in sorted(set(cuts))), F.lit(False)]
+    return [started & ~ended for started, ended in pairwise(reached)]

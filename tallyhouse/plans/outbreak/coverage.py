@@ -122,8 +122,8 @@ def vaccination_coverage_view(
     """Publish the running totals as a view that always reflects both panels, and read through it."""
     read_panels(spark, data_dir)
     query = _COVERAGE_VIEW.format(
-        cases=parquet_relation(input_path(data_dir, "daily_cases")),
-        doses=parquet_relation(input_path(data_dir, "daily_vaccinations")),
+        cases=parquet_relation(spark, input_path(data_dir, "daily_cases")),
+        doses=parquet_relation(spark, input_path(data_dir, "daily_vaccinations")),
         count=count_sql("new_vaccinations"),
     )
     create_view(spark, view, query, temporary)

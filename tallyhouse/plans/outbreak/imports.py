@@ -1,13 +1,13 @@
 """Checking imported panels and keeping stored tables current as imports arrive."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_count
-from tallyhouse.functions.times import periods
+from tallyhouse.functions.times import local_time, periods
 from tallyhouse.operators.cleaning import nans_to_null
 from tallyhouse.operators.relational import first_per_group
 from tallyhouse.plans.outbreak.coverage import (
@@ -29,6 +29,8 @@ DEFAULT_IMPORT_DATES = (date(2024, 6, 15),)
 
 # Of two reports for one key the greater wins, compared in this order and with null lowest.
 _PRECEDENCE = ["loaded_at", "total_cases", "new_cases", "population", "total_deaths", "new_deaths", "continent"]
+# An import is a load from this source, numbered by its time in ticks.
+_IMPORTS, _TICK = "imports", timedelta(microseconds=1)
 
 
 def _unreadable(name: str) -> Column:
@@ -85,39 +87,51 @@ def case_panel_upsert(
     """
     cases = read_input(spark, data_dir, "daily_cases")
     table_path = f"{output_folder(spark, output_dir)}/case_panel"
-    for in_period in periods("loaded_at", import_dates).values():
+    for in_period in periods("loaded_at", import_dates):
         panel = upsert_cases(cases.where(in_period), table_path)
     return panel
 
 
-def refresh_coverage(cases: DataFrame, doses: DataFrame, store_dir: str, import_name: str) -> DataFrame:
-    """Add one import to the panels kept in ``store_dir`` and revise the ``coverage`` table there.
+def _not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The rows that were loaded after the last import that ``table`` took."""
+    last = table.last_load(_IMPORTS)
+    return rows if last is None else rows.where(F.col("loaded_at") > local_time(datetime.min + last * _TICK))
 
-    Months before the import's earliest date are not rewritten; they only supply each location's
-    opening total. Repeated rows all count, so it is the name that marks an import as applied.
-    """
-    spark, load = cases.sparkSession, Load(import_name)
-    all_cases, all_doses, coverage = (
-        StoredTable(spark, f"{store_dir}/{name}", by_month("date")) for name in ("cases", "doses", "coverage")
-    )
-    if coverage.has(load):
-        return coverage.read()
-    new_cases, new_doses = run_together(
-        spark,
-        lambda: all_cases.append(cases.select(*PANEL_KEYS, "continent", "population"), load),
-        lambda: all_doses.append(doses.select(*PANEL_KEYS, "new_vaccinations"), load),
-    )
-    first_month = min(coverage.partitions_of(panel_keys(new_cases, new_doses)), default=None)
-    revised = {month for month in all_cases.partitions() if first_month is not None and month >= first_month}
-    cases, doses = all_cases.read(revised), all_doses.read(revised)
-    pairs = pair_reports(cases, doses)
+
+def _revise_from(
+    first_month: int | None, coverage: StoredTable, cases: StoredTable, doses: StoredTable, load: Load
+) -> None:
+    """Recompute the coverage from a month on. Earlier months only supply each location's opening total."""
+    revised = {month for month in cases.partitions() if first_month is not None and month >= first_month}
+    panels = cases.read(revised), doses.read(revised)
+    pairs = pair_reports(*panels)
     if coverage.exists():
         # Opening totals join the pairs as rows without a date, which sort first.
         settled = coverage.read(coverage.partitions() - revised)
         opening = settled.groupBy("location").agg(F.sum("new_vaccinations").alias("new_vaccinations"))
         pairs = pairs.unionByName(opening, allowMissingColumns=True)
-    totals = with_running_total(pairs, panel_keys(cases, doses)).where(F.col("date").isNotNull())
+    totals = with_running_total(pairs, panel_keys(*panels)).where(F.col("date").isNotNull())
     coverage.replace(with_percentage(totals), load, revised)
+
+
+def refresh_coverage(cases: DataFrame, doses: DataFrame, store_dir: str) -> DataFrame:
+    """Add the new imports to the panels kept in ``store_dir``, and revise the ``coverage`` table there.
+
+    Repeated rows all count, so only ``loaded_at`` tells what is new. Imports must therefore come in
+    order, each complete in both panels. Rows of imports that have been applied are ignored.
+    """
+    spark = cases.sparkSession
+    all_cases, all_doses, coverage = (
+        StoredTable(spark, f"{store_dir}/{name}", by_month("date")) for name in ("cases", "doses", "coverage")
+    )
+    arrivals = _not_yet_in(coverage, cases.unionByName(doses, allowMissingColumns=True))
+    newest, first_month = arrivals.agg(F.max("loaded_at"), F.min(F.expr(coverage.partition_by))).first()
+    if newest or not coverage.exists():
+        load = Load(_IMPORTS, ((newest or datetime.min) - datetime.min) // _TICK)
+        new_cases = _not_yet_in(all_cases, cases).select(*PANEL_KEYS, "continent", "population")
+        new_doses = _not_yet_in(all_doses, doses).select(*PANEL_KEYS, "new_vaccinations")
+        run_together(spark, lambda: all_cases.append(new_cases, load), lambda: all_doses.append(new_doses, load))
+        _revise_from(first_month, coverage, all_cases, all_doses, load)
     return coverage.read()
 
 
@@ -127,16 +141,15 @@ def vaccination_coverage_refresh(
     output_dir: str | None = None,
     import_dates: Sequence[date] = DEFAULT_IMPORT_DATES,
 ) -> DataFrame:
-    """Bring the stored ``coverage`` table up to date with the imports in ``data_dir``.
+    """Bring the stored ``coverage`` table up to date with the imports that it has not yet seen.
 
-    They are applied in stages, cut by ``loaded_at`` at the ``import_dates``. A stage is known by its
-    folder and dates and is applied once, so each delivery needs a folder of its own.
+    They are applied in stages, cut by ``loaded_at`` at the ``import_dates``. The result does not
+    depend on the cuts, and a stopped run leaves the table of its last complete stage.
     """
     cases, doses = read_panels(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
-    for period, in_period in periods("loaded_at", import_dates).items():
-        name = f"{data_dir.rstrip('/')} {period}"
-        coverage = refresh_coverage(cases.where(in_period), doses.where(in_period), output_dir, name)
+    for in_period in periods("loaded_at", import_dates):
+        coverage = refresh_coverage(cases.where(in_period), doses.where(in_period), output_dir)
     return coverage
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import percent_of
 from tallyhouse.functions.parsing import parse_count
 from tallyhouse.functions.text import contains_ignoring_case
-from tallyhouse.functions.times import midnight
+from tallyhouse.functions.times import local_time
 from tallyhouse.operators.cleaning import nans_to_null
 from tallyhouse.operators.skew import sort_rows
 from tallyhouse.sources.inputs import read_input
@@ -41,7 +41,7 @@ def _daily_series(panel: DataFrame, location: str, *columns: Column | str) -> Da
 
 
 def _league_table(panel: DataFrame, run_date: date, measure: str) -> DataFrame:
-    yesterday = panel.where(F.col("date") == midnight(run_date - timedelta(days=1)))
+    yesterday = panel.where(F.col("date") == local_time(run_date - timedelta(days=1)))
     share = percent_of(measure, "population").alias("percentage")
     return sort_rows(yesterday.select("location", "population", measure, share), F.desc("percentage"))
 

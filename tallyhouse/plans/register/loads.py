@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import periods
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import dimension_join
 from tallyhouse.plans.register.cleaning import SALE_KEYS, with_sale_keys
 from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.stored import Load, StoredTable, by_hash
+from tallyhouse.sources.stored import StoredTable, by_hash
 
 DEFAULT_LOAD_DATES = (date(2023, 1, 1), date(2024, 1, 1))
 DEFAULT_BUCKETS = 8
 
+_HISTORY_COLUMNS = ["unique_id", "parcel_id", "property_address", "sale_date", "sale_price", "legal_reference"]
+
 
 def _with_family(rows: DataFrame) -> DataFrame:
     """Add ``family``, a number shared by all rows that can affect each other.
@@ -36,24 +38,33 @@ def _kept_sales(rows: DataFrame) -> DataFrame:
     return with_sale_keys(rows).groupBy("family", *SALE_KEYS).agg(F.min("unique_id").alias("unique_id"))
 
 
-def merge_load(rows: DataFrame, store_dir: str, load_name: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge one load into the ``sales`` table in ``store_dir``, once, and return the table.
+def _revise(sales: StoredTable, history: StoredTable, new: DataFrame, buckets: set[int]) -> None:
+    """Clean again the families of the ``new`` rows, and keep the other sales in their buckets."""
+    families = new.select("family").distinct()
+    relatives = dimension_join(history.read(buckets), families, ["family"], "left_semi")
+    unaffected = dimension_join(sales.read(buckets), families, ["family"], "left_anti")
+    revised = _kept_sales(materialize(relatives).unionByName(new))
+    sales.replace(revised.unionByName(unaffected), partitions=buckets)
+
+
+def merge_load(rows: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge the rows that are new by ``unique_id`` into ``sales`` in ``store_dir``, and return it.
 
     Only the buckets of the load's parcels are read and rewritten. The first load fixes their number.
+    The history is written last, so a load that is stopped halfway is still new to the next run.
     """
-    spark, load = rows.sparkSession, Load(load_name)
-    history = StoredTable(spark, f"{store_dir}/history", by_hash("family", buckets))
-    sales = StoredTable(spark, f"{store_dir}/sales", history.partition_by)
-    if not sales.has(load):
-        needed = ["unique_id", "parcel_id", "property_address", "sale_date", "sale_price", "legal_reference"]
-        added = history.append(_with_family(rows.select(*needed)), load)
-        if sales.exists():
-            touched, families = history.partitions_of(added), added.select("family").distinct()
-            affected = materialize(lookup_join(history.read(touched), families, ["family"], "left_semi"))
-            unaffected = lookup_join(sales.read(touched), families, ["family"], "left_anti")
-            sales.replace(_kept_sales(affected).unionByName(unaffected), load, touched)
-        else:
-            sales.replace(_kept_sales(history.read()), load)
+    spark = rows.sparkSession
+    sales = StoredTable(spark, f"{store_dir}/sales", by_hash("family", buckets))
+    history = StoredTable(spark, f"{store_dir}/history", sales.partition_by)
+    rows = _with_family(rows.select(*_HISTORY_COLUMNS))
+    if not history.exists():
+        sales.replace(_kept_sales(rows))
+        history.append(rows)
+    else:
+        new = materialize(history.unseen(rows, ["unique_id"]))
+        if touched := history.partitions_of(new):
+            _revise(sales, history, new, touched)
+            history.append(new)
     return sales.read().select("unique_id", *SALE_KEYS)
 
 
@@ -64,13 +75,13 @@ def property_sales_merge(
     load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge the register rows in ``data_dir`` into the stored, de-duplicated ``sales`` table.
+    """Merge the register rows that it has not yet seen into the stored, de-duplicated ``sales`` table.
 
-    They are applied in stages, cut by ``loaded_on`` at the ``load_dates``. A stage is known by its
-    folder and dates and is applied once, so a stopped run continues after its last complete stage.
+    They are applied in stages, cut by ``loaded_on`` at the ``load_dates``. The result does not depend
+    on the cuts, and a stopped run continues after its last complete stage.
     """
     rows = read_input(spark, data_dir, "property_sales")
     output_dir = output_folder(spark, output_dir)
-    for period, in_period in periods("loaded_on", load_dates).items():
-        sales = merge_load(rows.where(in_period), output_dir, f"{data_dir.rstrip('/')} {period}", buckets)
+    for in_period in periods("loaded_on", load_dates):
+        sales = merge_load(rows.where(in_period), output_dir, buckets)
     return sales

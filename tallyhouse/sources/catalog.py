@@ -12,11 +12,13 @@ from tallyhouse.sources.files import Folder
 
 def create_typed_table(spark: SparkSession, name: str, columns: Mapping[str, str], path: str) -> None:
     """Create an empty Parquet table. Neither its name nor its folder may be in use."""
-    if spark.catalog.tableExists(name) or Folder(spark, path).names():
+    folder = Folder(spark, path)
+    if spark.catalog.tableExists(name) or folder.names():
         raise FileExistsError(f"table {name} or its folder {path} exists already")
+    folder.create()
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({ddl(columns)}) USING parquet LOCATION :path",
-        args={"name": name, "path": path},
+        args={"name": name, "path": folder.path},
     )
 
 
@@ -50,9 +52,9 @@ def insert_by_position(df: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("unfit_column").isNotNull())
 
 
-def parquet_relation(path: str) -> str:
-    """How SQL text names the Parquet table at ``path``."""
-    return f"parquet.{quoted(path)}"
+def parquet_relation(spark: SparkSession, path: str) -> str:
+    """How SQL text names the Parquet table at ``path``, from whatever folder it is run."""
+    return f"parquet.{quoted(Folder(spark, path).path)}"
 
 
 def create_view(spark: SparkSession, name: str, query: str, temporary: bool = True) -> None:

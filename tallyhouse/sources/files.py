@@ -6,13 +6,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder in a Hadoop file system. Names given to its methods are relative to it."""
+    """A folder in a Hadoop file system, with its full ``path``. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(given).toString()
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -23,6 +23,9 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._at(name))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._at(""))
+
     def names(self, name: str = "") -> list[str]:
         """The names of the entries in a folder, sorted; none if the folder does not exist."""
         if not self.exists(name):

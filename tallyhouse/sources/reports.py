@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ddl
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import dimension_join
 from tallyhouse.sources.csv_files import WRITE_OPTIONS, csv_reader
 from tallyhouse.sources.files import Folder
 
@@ -51,7 +51,7 @@ def export_reports(rows: DataFrame, root: str) -> None:
     """Write the rows of each ``report`` under its ``destination``, unless that report exists."""
     spark, folder = rows.sparkSession, Folder(rows.sparkSession, root)
     if folder.exists():
-        rows = lookup_join(rows, delivered_reports(spark, root), ["report"], "left_anti")
+        rows = dimension_join(rows, delivered_reports(spark, root), ["report"], "left_anti")
     export = f"export-{uuid.uuid4().hex[:12]}"
     draft = f"_drafts/{export}"
     # Rebalancing gives a report one file, or several if it is too large for one task. The slash keeps

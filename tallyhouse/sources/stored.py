@@ -84,10 +84,13 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def last_load(self, source: str) -> int | None:
+        """The number of the last load from ``source`` that has been applied."""
+        return self._current().loads.get(source, {}).get("number")
+
     def has(self, load: Load | None) -> bool:
-        """Whether ``load`` has been applied."""
-        last = self._current().loads.get(load.source) if load else None
-        return last is not None and last["number"] >= load.number
+        last = self.last_load(load.source) if load else None
+        return last is not None and last >= load.number
 
     def partitions(self) -> set[int]:
         return set(self._current().folders.values())

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -91,11 +92,12 @@ def test_typed_table_sets_unfit_rows_aside_and_is_never_recreated(spark, tmp_pat
     long_name = "x" * 256
     cases = [case(MAY, population=2.5), case(JUNE), case(MAY, location=long_name)]
     given = [doses(MAY, "1"), *[doses(JUNE, "9" * 15)] * 10_000, doses(MAY, "1", location=long_name)]
-    data_dir, output_dir = panels(tmp_path / "in", cases, given), str(tmp_path / "out")
+    data_dir, output_dir = panels(tmp_path / "in", cases, given), os.path.relpath(tmp_path / "out")
 
     table = outbreak.vaccination_coverage_table(spark, data_dir, output_dir, "typed_coverage")
 
     assert tuples(table) == [("North", "A", MAY, Decimal(3), Decimal(1), Decimal(1))]
+    assert list((tmp_path / "out" / "coverage").glob("*.parquet"))
     unfit = read_table(spark, f"{output_dir}/unfit_rows").groupBy("unfit_column").count()
     assert tuples(unfit) == [("location", 1), ("running_vaccinations", 10_000)]
     with pytest.raises(FileExistsError):
@@ -114,16 +116,23 @@ def test_view_sees_rows_that_arrive_after_it_was_defined(spark, tmp_path, tempor
 
 
 def test_refresh_revises_later_totals_and_leaves_earlier_months_alone(spark, tmp_path):
-    output_dir = str(tmp_path / "out")
-    first = panels(tmp_path / "first", map(case, [MARCH, MAY, JUNE]), [doses(MARCH, "1"), doses(JUNE, "100")])
-    before = set(outbreak.vaccination_coverage_refresh(spark, first, output_dir, ()).inputFiles())
-    late = panels(tmp_path / "late", [], [doses(MAY, "10")])
+    def refresh(*import_dates):
+        return outbreak.vaccination_coverage_refresh(spark, f"{tmp_path}/in", f"{tmp_path}/out", import_dates)
 
-    run_with_stops(lambda: outbreak.vaccination_coverage_refresh(spark, late, output_dir, ()))
-    coverage = outbreak.vaccination_coverage_refresh(spark, late, output_dir, ())
+    panels(tmp_path / "in", map(case, [MARCH, MAY, JUNE]), [doses(MARCH, "1"), doses(JUNE, "100")])
+    before = set(refresh().inputFiles())
+    panels(tmp_path / "in", [], [doses(MAY, "10", loaded_at=JUNE.replace(microsecond=1))])
+
+    coverage = run_with_stops(refresh)
 
     assert tuples(coverage, "date", "running_vaccinations") == [(MARCH, 1), (MAY, 11), (JUNE, 111)]
     assert ["202403" in path for path in before & set(coverage.inputFiles())] == [True]
+    assert refresh(date(2024, 4, 1)).inputFiles() == coverage.inputFiles()
+
+
+def test_refresh_from_nothing_survives_stops(spark, awkward_dir, tmp_path):
+    coverage = run_with_stops(lambda: outbreak.vaccination_coverage_refresh(spark, awkward_dir, str(tmp_path)))
+    assert_matches_sql(coverage, sql.VACCINATION_COVERAGE, awkward_dir)
 
 
 def test_upsert_ignores_repeats_and_how_imports_are_cut(spark, awkward_dir, tmp_path):

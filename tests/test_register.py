@@ -61,12 +61,15 @@ def test_fill_changes_nothing_else_and_nothing_the_second_time(spark, awkward_di
 
 
 def test_later_loads_bring_back_change_and_displace_rows(spark, tmp_path):
-    def merge(name, *rows):
-        data_dir = deliver(tmp_path / name, "property_sales", rows)
-        sales = run_with_stops(lambda: register.property_sales_merge(spark, data_dir, str(tmp_path / "out"), ()))
+    def merge():
+        return register.property_sales_merge(spark, f"{tmp_path}/in", f"{tmp_path}/out", ())
+
+    def after(*rows):
+        deliver(tmp_path / "in", "property_sales", rows)
+        sales = run_with_stops(merge)
+        assert merge().inputFiles() == sales.inputFiles()
         return tuples(sales, "unique_id", "property_address")
 
-    assert merge("a", sale(5, "Old"), sale(6, None), sale(9, "Far", parcel_id="q")) == [(5, "Old"), (9, "Far")]
-    assert merge("b", sale(2, "New", sale_price=1.0)) == [(2, "New"), (5, "Old"), (6, "New"), (9, "Far")]
-    assert merge("c", sale(1, "Old")) == [(1, "Old"), (2, "New"), (9, "Far")]
-    assert merge("c again", sale(1, "Old")) == [(1, "Old"), (2, "New"), (9, "Far")]
+    assert after(sale(5, "Old"), sale(6, None), sale(9, "Far", parcel_id="q")) == [(5, "Old"), (9, "Far")]
+    assert after(sale(2, "New", sale_price=1.0)) == [(2, "New"), (5, "Old"), (6, "New"), (9, "Far")]
+    assert after(sale(1, "Old")) == [(1, "Old"), (2, "New"), (9, "Far")]
