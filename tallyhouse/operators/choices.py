@@ -6,7 +6,7 @@ table is read once and no pairs are formed, so what is shuffled is a few rows pe
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +27,26 @@ def _bit(position: int | str) -> str:
     return f"shiftleft(1L, {position} % {_WORD_BITS})"
 
 
+def _is_chosen(name: str, sql_type: str) -> str:
+    return f"trim({quoted(name)}) NOT IN ('', '0')" if sql_type == "string" else f"nanvl({quoted(name)}, 0) != 0"
+
+
+def _at_position(columns: Mapping[int, str]) -> str:
+    """SQL for the one of ``columns`` that the row's ``position`` names, or null."""
+    branches = " ".join(f"WHEN {position} THEN {quoted(name)}" for position, name in columns.items())
+    return f"CASE position {branches} END" if columns else "NULL"
+
+
 def _cells(df: DataFrame, options: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """The rows of `chosen_cells`, each with all of its respondent's choices as bits.
 
     Every respondent, even one who chose nothing, also has a row whose ``position`` is null.
     """
     types = dict(df.dtypes)
-    words, texts, numbers = defaultdict(list), [], []
+    words, texts, numbers = defaultdict(list), {}, {}
     for position, name in enumerate(options):
-        cell, is_text = quoted(name), types[name] == "string"
-        chosen = f"trim({cell}) NOT IN ('', '0')" if is_text else f"nanvl({cell}, 0) != 0"
-        words[_word(position)].append(f"IF({chosen}, {_bit(position)}, 0L)")
-        (texts if is_text else numbers).append(f"WHEN {position} THEN {cell}")
+        words[_word(position)].append(f"IF({_is_chosen(name, types[name])}, {_bit(position)}, 0L)")
+        (texts if types[name] == "string" else numbers)[position] = name
     packed = df.selectExpr("*", *(f"{' | '.join(bits)} AS {word}" for word, bits in words.items()))
     spread = packed.selectExpr("*", f"explode(array_append(sequence(0, {len(options) - 1}), NULL)) AS position")
     own_word = " ".join(f"WHEN position < {(index + 1) * _WORD_BITS} THEN {word}" for index, word in enumerate(words))
@@ -46,8 +54,8 @@ def _cells(df: DataFrame, options: Sequence[str], kept: Sequence[str]) -> DataFr
         *map(quoted, kept),
         *words,
         "position",
-        f"string(CASE position {' '.join(texts)} WHEN NULL THEN NULL END) AS text",
-        f"double(CASE position {' '.join(numbers)} WHEN NULL THEN NULL END) AS number",
+        f"string({_at_position(texts)}) AS text",
+        f"double({_at_position(numbers)}) AS number",
     )
 
 

@@ -8,9 +8,10 @@ from pyspark.sql.types import NumericType, StructField
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.cleaning import missing_to_null
+from tallyhouse.operators.skew import task_count
 
-# 2^15 registers give distinct counts a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# 2^14 registers give distinct counts a standard error of about 0.8%.
+_SKETCH_BITS = 14
 # A median's rank is off by at most one in this many values.
 _MEDIAN_ACCURACY = 1000
 
@@ -54,4 +55,5 @@ def sketch_columns(df: DataFrame) -> DataFrame:
             median.cast("double").alias("approx_median"),
         ]
 
-    return _per_column(df, statistics)
+    # One task merges a set of sketches per partition, so their number must not grow with the table.
+    return _per_column(df.coalesce(task_count(df.sparkSession)), statistics)

@@ -22,6 +22,7 @@ from tallyhouse.operators.correlation import (
 from tallyhouse.operators.inversions import discordant_pairs
 from tallyhouse.operators.ordered import OrderedGroups, running_sum
 from tallyhouse.operators.profiling import numeric_columns
+from tallyhouse.operators.skew import task_count
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import constant_table
 
@@ -132,11 +133,12 @@ def kendall_approx(
 ) -> DataFrame:
     """``n`` and a ``tau`` within ``tolerance`` of Kendall's tau-b, for each pair of columns.
 
-    Rows are counted on a grid of quantile bins, so what is shuffled does not grow with the table.
+    Each task counts its rows on a grid of quantile bins, so what is shuffled does not grow with the table.
     The grid also bounds its own error, and a pair for which that is too loose is computed exactly.
     """
     names = names or numeric_columns(df)
-    grid = _points(paired_values(_quantile_bins(df.select(*as_numbers(names)), bins), names))
+    numbers = df.select(*as_numbers(names)).coalesce(task_count(df.sparkSession))
+    grid = _points(paired_values(_quantile_bins(numbers, bins), names))
     estimates = _pair_counts(grid, is_range=F.col("value") % 2 == 0).collect()
     close = [(row.pair, row.n, row.tau) for row in estimates if _worst_error(row) <= tolerance]
     results = constant_table(df.sparkSession, close, {"pair": "int", "n": "bigint", "tau": "double"})

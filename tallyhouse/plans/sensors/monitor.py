@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import follows_pause
-from tallyhouse.operators.ordered import OrderedGroups, earlier_max, previous, running_sum
+from tallyhouse.operators.ordered import OrderedGroups, earlier_max, running_sum
 from tallyhouse.operators.relational import latest_values
 from tallyhouse.plans.sensors.readings import (
     READING_KEYS,
@@ -131,11 +131,13 @@ def range_monitor_expiring_stream(
         return _remember(known, spell).where(~follows_pause(now, "received_at", idle_seconds))
 
     def store(batch: DataFrame, load: Load) -> None:
-        arrived = materialize(batch).withColumn("awake_since", F.col("received_at"))
+        # The batches of a stateful stream come in a session without adaptive execution.
+        arrived = materialize(batch, spark).withColumn("awake_since", F.col("received_at"))
         if log.exists() and arrived.isEmpty():
             return
         arrivals = OrderedGroups.of(_after_memory(arrived, devices), ["device_id"], _ARRIVAL)
-        spells = arrivals.sessions("awake_since", "awake_since", "received_at", previous("received_at"), idle_seconds)
+        last_heard = earlier_max("received_at")
+        spells = arrivals.sessions("awake_since", "awake_since", "received_at", last_heard, idle_seconds)
         logged = log.append(_label(OrderedGroups.of(materialize(spells), spell, _ARRIVAL)), load)
         run_together(
             spark,

@@ -14,7 +14,9 @@ from tallyhouse.sources.inputs import check_columns, constant_table
 # Rows that agree in these are copies of one reading.
 READING_KEYS = ["device_id", "seq"]
 
-SPEED_OF_SOUND_CM = 34300
+SOUND_CM_PER_SECOND = 34300
+
+# When devices raise an alarm: distances in centimetres, sonar in range units, battery in tenths of a volt.
 TOO_CLOSE_CM = 12.0
 JUMP_CM = 2.0
 MIN_SONAR = 96.0
@@ -27,7 +29,7 @@ STANDARD_RULES = [("distance", TOO_CLOSE_CM), ("sonar", MIN_SONAR), ("battery",
 
 def echo_distance() -> Column:
     """Centimetres to the obstacle: the sound travels there and back."""
-    return (F.col("echo_stop") - F.col("echo_start")) * SPEED_OF_SOUND_CM / 2
+    return (F.col("echo_stop") - F.col("echo_start")) * SOUND_CM_PER_SECOND / 2
 
 
 def is_metric(name: str) -> Column:

@@ -43,14 +43,15 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors.
 
     Unlike a checkpoint, Parquet lets each later pass read only its columns, and tells Spark its size.
+    The result belongs to the session of ``df`` unless another ``reader`` is given.
     """
     path = output_folder(df.sparkSession, None)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
