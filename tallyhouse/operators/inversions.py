@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import with_slice
+from tallyhouse.operators.ordered import sample_cuts, with_slice
 from tallyhouse.operators.skew import find_heavy_groups, piece_rows
 from tallyhouse.session import materialize
 
@@ -69,7 +69,7 @@ def discordant_pairs(points: DataFrame) -> DataFrame:
     while heavy := find_heavy_groups(points, ["pair"], rows):
         numbered = points
         for name, order in (("vertical", ["x", "y"]), ("horizontal", ["y", "x"])):
-            sliced = with_slice(numbered, name, ["pair"], order, heavy, points)
+            sliced = with_slice(numbered, name, ["pair"], order, heavy, sample_cuts(points, ["pair"], order, heavy))
             numbered = sliced.withColumn(name, F.zeroifnull(F.shiftright(name, 1)))
         families.append(_strips(numbered, len(families), "vertical", "x"))
         divided = numbered.where(heavy.holds(["pair"]))

@@ -25,25 +25,34 @@ _MICROSECOND_JSON = {
 }
 
 
-def with_slice(
-    df: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups, sample_from: DataFrame
-) -> DataFrame:
-    """Add a slice number that rises with ``order`` within each heavy group and is null elsewhere.
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(group_hash(keys).alias("_group"), *order)
+
 
-    The cut points, one for each piece of ``heavy``, are sampled once and become constants of the
-    plan, so a task that runs again puts every row in the same slice. Rows that equal a cut point
-    have an odd-numbered slice to themselves.
+def sample_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> list[str]:
+    """Ascending points of the heavy groups' order, one for each piece. A long run of ties repeats one.
+
+    They become constants of the plan, so a task that runs again puts every row in the same slice.
     """
-    position = F.struct(group_hash(keys).alias("_group"), *order)
     rate = min(1.0, SAMPLES_PER_PIECE / heavy.rows_per_piece)
-    sample = sample_from.where(heavy.holds(keys)).select(position.alias("at")).sample(fraction=rate, seed=1)
+    sample = df.where(heavy.holds(keys)).select(_position(keys, order).alias("at")).sample(fraction=rate, seed=1)
     picked = (
         sample.withColumn("rank", F.row_number().over(Window.partitionBy("at._group").orderBy("at")))
         .where(F.col("rank") % min(SAMPLES_PER_PIECE, heavy.rows_per_piece) == 0)
         .select("at._group", "rank", F.to_json("at", _MICROSECOND_JSON))
     )
-    cuts = list(dict.fromkeys(point for _, _, point in sorted(picked.collect())))
-    return place_among(df.withColumn(name, F.when(heavy.holds(keys), position)), {name: cuts})
+    return [point for _, _, point in sorted(picked.collect())]
+
+
+def with_slice(
+    df: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups, cuts: Sequence[str]
+) -> DataFrame:
+    """Add a slice number that rises with ``order`` within each heavy group and is null elsewhere.
+
+    Rows that equal a cut have an odd-numbered slice to themselves.
+    """
+    positioned = df.withColumn(name, F.when(heavy.holds(keys), _position(keys, order)))
+    return place_among(positioned, {name: list(dict.fromkeys(cuts))})
 
 
 class Frame(Enum):
@@ -124,6 +133,8 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     heavy: HeavyGroups
+    # The columns that divide the rows among windows, and whether the rows are already shuffled by them.
+    parts: Sequence[str]
     shuffled: bool = False
 
     @classmethod
@@ -133,30 +144,38 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         sample_from: DataFrame | None = None,
+        drop_copies: bool = False,
     ) -> "OrderedGroups":
         """Plan the slices. Null keys form a group, and no keys make the whole table one group.
 
         ``sample_from`` is a cheaper frame with much the same keys and order values, such as the
-        input of the join or de-duplication that produces ``df``.
+        inputs of the join that produces ``df``. With ``drop_copies``, rows that agree in keys and
+        order count once. That takes no shuffle of its own unless there is a flood of them.
         """
         sampled = df if sample_from is None else sample_from
         heavy = find_heavy_groups(sampled, keys)
+        cuts = sample_cuts(sampled, keys, order, heavy) if heavy else []
+        flood_of_ties = len(set(cuts)) < len(cuts)
+        parts = list(keys)
+        if drop_copies and flood_of_ties:
+            df = df.dropDuplicates([*keys, *order])
         if heavy:
-            df = with_slice(df, "_slice", keys, order, heavy, sampled)
+            df = with_slice(df, "_slice", keys, order, heavy, cuts)
+            parts.append("_slice")
+        if heavy and not drop_copies:
             # A slice of nothing but ties takes its results from the summary alone, so however
             # many rows it has, they need not meet in one task.
             df = df.withColumn("_lane", F.when(_all_tied(), F.spark_partition_id()))
-        return cls(df, keys, order, heavy)
+            parts.append("_lane")
+        groups = cls(df, keys, order, heavy, parts)
+        if drop_copies and not flood_of_ties:
+            return replace(groups, df=groups._in_parts().dropDuplicates([*parts, *order]), shuffled=True)
+        return groups
 
     def fold(self, **folds: Fold) -> "OrderedGroups":
         """Add a column for each fold. A later call may use the columns of an earlier one."""
-        parts = [*self.keys, "_slice", "_lane"] if self.heavy else self.keys
-        window = Window.partitionBy(*parts).orderBy(*self.order)
-        df = self.df
-        if self.heavy and not self.shuffled:
-            # A fixed number of tasks keeps Spark from merging slices again because they compress well.
-            df = df.repartition(task_count(df.sparkSession), *parts)
-        df = df.withColumns(
+        window = Window.partitionBy(*self.parts).orderBy(*self.order)
+        df = self._in_parts().withColumns(
             {name: fold.aggregate(fold.value).over(fold.frame.of(window)) for name, fold in folds.items()}
         )
         return replace(self, df=self._carry_into(df, folds) if self.heavy else df, shuffled=True)
@@ -173,6 +192,14 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.df.drop("_slice", "_lane")
 
+    def _in_parts(self) -> DataFrame:
+        if self.shuffled or not self.parts:
+            return self.df
+        if not self.heavy:
+            return self.df.repartition(*self.parts)
+        # A fixed number of tasks keeps Spark from merging slices again because they compress well.
+        return self.df.repartition(task_count(self.df.sparkSession), *self.parts)
+
     def _carry_into(self, within_slices: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         # Structs compare their null fields as equal, which keeps groups with null keys together.
         slice_id = F.struct(*self.keys, "_slice")
@@ -204,12 +231,6 @@ def _all_tied() -> Column:
     return F.col("_slice") % 2 == 1
 
 
-def number_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str = "row_num",
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_num") -> DataFrame:
     """Number the rows of each group from 1, by an ``order`` that has no ties."""
-    return OrderedGroups.of(df, keys, order, sample_from).fold(**{name: running_count()}).rows()
+    return OrderedGroups.of(df, keys, order).fold(**{name: running_count()}).rows()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import cell_sql, checked_cell_sql
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.ordered import OrderedGroups, running_count
 from tallyhouse.operators.skew import find_heavy_groups, lookup_join
 from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.inputs import read_input
@@ -105,8 +105,9 @@ def next_entry_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive numbers, in sheet order, for staged rows without one, above all that are in use."""
     staging, inspections = _read_both(spark, data_dir)
-    rows = data_rows(staging)
+    is_blank = f"{cell_sql('get(cells, 0)', 'string')} IS NULL AS is_blank"
+    rows = materialize(data_rows(staging).selectExpr(*ROW_KEYS, "entry", is_blank))
     highest = rows.select("entry").unionByName(inspections.select("entry")).agg(F.max("entry")).scalar()
-    lacking = rows.where(f"{cell_sql('get(cells, 0)', 'string')} IS NULL").select(*ROW_KEYS)
-    numbered = number_rows(lacking.distinct(), [], ROW_KEYS, "entry", sample_from=lacking)
+    lacking = rows.where("is_blank").select(*ROW_KEYS)
+    numbered = OrderedGroups.of(lacking, [], ROW_KEYS, drop_copies=True).fold(entry=running_count()).rows()
     return numbered.withColumn("entry", F.coalesce(highest, F.lit(0)) + F.col("entry"))

@@ -17,7 +17,7 @@ QUANTILE_ACCURACY = 1000
 
 
 def _by_device(readings: DataFrame) -> OrderedGroups:
-    return OrderedGroups.of(readings.dropDuplicates(READING_KEYS), ["device_id"], ["seq"], sample_from=readings)
+    return OrderedGroups.of(readings, ["device_id"], ["seq"], drop_copies=True)
 
 
 def _stored_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

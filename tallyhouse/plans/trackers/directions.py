@@ -115,7 +115,7 @@ def tracker_servo_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_cell(read_input(spark, data_dir, "light_readings").where(in_phase("sweep") | in_phase("track")))
     rows = rows.select(*CELL_KEYS, "seq", "alt", "az", *channels, in_phase("track").alias("tracking"))
     sample = F.when(~F.col("tracking") & F.col("alt_bin").isNotNull(), F.struct(*channels))
-    cells = OrderedGroups.of(rows.dropDuplicates(READING_KEYS), CELL_KEYS, ["seq"], sample_from=rows)
+    cells = OrderedGroups.of(rows, CELL_KEYS, ["seq"], drop_copies=True)
     moved = with_fired(cells.fold(baseline=previous(sample)).rows().where("tracking"))
     for direction in DIRECTIONS:
         moved = moved.withColumns(

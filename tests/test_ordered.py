@@ -1,4 +1,5 @@
 import math
+import re
 from bisect import bisect_left, bisect_right
 from random import Random
 
@@ -62,8 +63,16 @@ def test_no_window_holds_much_of_a_heavy_group_or_of_a_run_of_ties(spark):
 
 
 def test_a_misleading_sample_costs_balance_but_not_correctness(spark):
-    numbered = number_rows(spark.range(500), [], ["id"], sample_from=spark.range(400, 9000))
-    assert tuples(numbered) == [(n, n + 1) for n in range(500)]
+    groups = OrderedGroups.of(spark.range(500), [], ["id"], sample_from=spark.range(400, 9000))
+    assert tuples(groups.fold(number=ordered.running_count()).rows()) == [(n, n + 1) for n in range(500)]
+
+
+@pytest.mark.parametrize("flood", [0, 3000])
+def test_copies_count_once_whether_few_or_a_flood(spark, flood):
+    df = spark.range(2000 + flood).selectExpr("id >= 0 AS key", "IF(id < 2000, id % 1000, 77) AS at")
+    numbered = OrderedGroups.of(df, ["key"], ["at"], drop_copies=True).fold(number=ordered.running_count()).rows()
+    assert tuples(numbered, "at", "number") == [(n, n + 1) for n in range(1000)]
+    assert bool(re.search(r"hashpartitioning\([^)]*at#", physical_plan(numbered))) == bool(flood)
 
 
 def test_light_groups_get_a_plain_window(spark):

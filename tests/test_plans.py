@@ -25,8 +25,8 @@ def name_of(value):
         (films.movie_column_profile, 1),
         (films.company_budget_gross_fit, 1),
         (networks.cooccurrence_edges, 2),
-        (sensors.battery_startup_check, 2),
-        (trackers.tracker_servo_commands, 2),
+        (sensors.battery_startup_check, 1),
+        (trackers.tracker_servo_commands, 1),
     ],
     ids=name_of,
 )
