@@ -74,8 +74,8 @@ def _pairs_among(rows: Column) -> Column:
     return (rows * (rows - 1) / 2).cast("decimal(37,0)")
 
 
-def _pair_counts(points: DataFrame, is_range: Column | None = None) -> DataFrame:
-    """Per pair of columns, how its pairs of rows divide, and ``tau``.
+def count_row_pairs(points: DataFrame, is_range: Column | None = None) -> DataFrame:
+    """From the weighted points of each pair of columns, how its pairs of rows divide, and ``tau``.
 
     If the points are bins, ``is_range`` tells for a ``value`` whether it may stand for different
     numbers; ``unsure_x`` and ``unsure_y`` then count the ties that may not be real.
@@ -105,7 +105,7 @@ def _pair_counts(points: DataFrame, is_range: Column | None = None) -> DataFrame
 def kendall(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``n``, the ``concordant`` and ``discordant`` pairs of rows (as decimals) and the exact tau-b."""
     names = names or numeric_columns(df)
-    counts = _pair_counts(_points(paired_values(df, names)))
+    counts = count_row_pairs(_points(paired_values(df, names)))
     named = _named(counts.select("pair", "n", "concordant", "discordant", "tau"), names)
     return named.fillna(0, ["concordant", "discordant"])
 
@@ -139,10 +139,10 @@ def kendall_approx(
     names = names or numeric_columns(df)
     numbers = df.select(*as_numbers(names)).coalesce(task_count(df.sparkSession))
     grid = _points(paired_values(_quantile_bins(numbers, bins), names))
-    estimates = _pair_counts(grid, is_range=F.col("value") % 2 == 0).collect()
+    estimates = count_row_pairs(grid, is_range=F.col("value") % 2 == 0).collect()
     close = [(row.pair, row.n, row.tau) for row in estimates if _worst_error(row) <= tolerance]
     results = constant_table(df.sparkSession, close, {"pair": "int", "n": "bigint", "tau": "double"})
     if doubtful := [row.pair for row in estimates if _worst_error(row) > tolerance]:
         points = _points(paired_values(df, names).where(F.col("pair").isin(doubtful)))
-        results = results.unionByName(_pair_counts(points).select(*results.columns))
+        results = results.unionByName(count_row_pairs(points).select(*results.columns))
     return _named(results, names)

@@ -4,12 +4,13 @@ The logarithm of revenue is regressed on those of budget and votes, on the score
 Features are computed row by row without fitted state, so the stored regression is the whole model.
 """
 
+import math
+
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import is_finite
 from tallyhouse.session import output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.models import latest_model, store_model
@@ -24,7 +25,7 @@ _MAX_LOG = 700.0
 
 
 def _is_positive(name: str) -> Column:
-    return is_finite(name) & (F.col(name) > 0)
+    return (F.col(name) > 0) & (F.col(name) < math.inf)
 
 
 def _with_features(movies: DataFrame) -> DataFrame:

@@ -64,6 +64,10 @@ def _remember(logged: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFr
     )
 
 
+def _daily_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/{name}", by_utc_day("ts"))
+
+
 def _camera_triggers(logged: DataFrame) -> DataFrame:
     return logged.where("jump").select(*READING_KEYS, "ts", "distance_cm")
 
@@ -81,10 +85,9 @@ def range_monitor_stream(
     distance rows, and ``devices``, from which a restart takes each count and last distance.
     """
     output_dir = output_folder(spark, output_dir)
-    log = StoredTable(spark, f"{output_dir}/log", by_utc_day("ts"))
-    unusable = StoredTable(spark, f"{output_dir}/unusable", by_utc_day("ts"))
-    outbox = StoredTable(spark, f"{output_dir}/outbox")
-    triggers = StoredTable(spark, f"{output_dir}/camera_triggers")
+    log, outbox, triggers, unusable = (
+        _daily_table(spark, output_dir, name) for name in ("log", "outbox", "camera_triggers", "unusable")
+    )
     devices = StoredTable(spark, f"{output_dir}/devices", by_id_block("device_id"))
 
     def store(batch: DataFrame, load: Load) -> None:
@@ -119,9 +122,7 @@ def range_monitor_expiring_stream(
     under a new ``awake_since``. Time is told by arrival, because device clocks can be wrong.
     """
     output_dir = output_folder(spark, output_dir)
-    log = StoredTable(spark, f"{output_dir}/log", by_utc_day("received_at"))
-    outbox = StoredTable(spark, f"{output_dir}/outbox")
-    triggers = StoredTable(spark, f"{output_dir}/camera_triggers")
+    log, outbox, triggers = (_daily_table(spark, output_dir, name) for name in ("log", "outbox", "camera_triggers"))
     devices = StoredTable(spark, f"{output_dir}/devices")
     spell = ["device_id", "awake_since"]
 

@@ -25,6 +25,8 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import check_columns
 
+MAX_FOLDERS_PER_PARTITION = 100
+
 
 def by_month(name: str) -> str:
     """Partitioning by the month of a date or of a timestamp without a zone."""
@@ -126,11 +128,17 @@ class StoredTable:
         self._publish(df, kept, load, check)
 
     def append(self, df: DataFrame, load: Load | None = None) -> DataFrame:
-        """Add ``df`` unless ``load`` has been applied, and return the rows that the load added."""
+        """Add ``df`` unless ``load`` has been applied, and return the rows that the load added.
+
+        A partitioned table compacts itself now and then, so that a stream can append without end.
+        """
         if self.has(load):
             last = self._known.loads[load.source]
             return self._scan(last["folders"] if last["number"] == load.number else [])
-        return self._scan(self._publish(df, self._current().folders, load))
+        added = self._scan(self._publish(df, self._current().folders, load))
+        if self.partition_by:
+            self.compact(MAX_FOLDERS_PER_PARTITION)
+        return added
 
     def unseen(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row for each key of ``df`` that is not stored. A key must stay in one partition."""

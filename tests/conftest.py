@@ -1,13 +1,16 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.operators.skew import PIECE_ROWS_SETTING
-from tallyhouse.session import SHARED_FOLDER_SETTING, build_session
+from tallyhouse.session import SHARED_FOLDER_SETTING, build_session, run_together
 from tallyhouse.sources import schemas
 from tests.awkward import write_awkward_tables
-from tests.support import deliver
+from tests.support import assert_matches_sql, deliver
+
+SMALL_PIECE_ROWS = "25"
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +35,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def small_pieces(spark):
     """Treat groups of a few dozen rows as heavy, so that small tables take the paths of huge ones."""
-    spark.conf.set(PIECE_ROWS_SETTING, "25")
+    spark.conf.set(PIECE_ROWS_SETTING, SMALL_PIECE_ROWS)
     yield
     spark.conf.unset(PIECE_ROWS_SETTING)
 
@@ -66,3 +69,20 @@ def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("small_pieces")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def compare_on_every_input(spark, sample_dir, awkward_dir, empty_dir):
+    """Compare a job with its SQL on the inputs of `data_dir`, all three at once to save time."""
+    splitting = spark.newSession()
+    splitting.conf.set(PIECE_ROWS_SETTING, SMALL_PIECE_ROWS)
+    inputs = [(spark, sample_dir), (splitting, awkward_dir), (spark.newSession(), empty_dir)]
+
+    def compare_on(session, data_dir, job, query):
+        try:
+            assert_matches_sql(job(session, data_dir), query, data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    return lambda job, query: run_together(spark, *(partial(compare_on, *each, job, query) for each in inputs))

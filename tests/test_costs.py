@@ -6,7 +6,7 @@ from tallyhouse.plans import costs
 from tallyhouse.plans.costs import sql
 from tallyhouse.plans.costs.model import STANDARD_ASSUMPTIONS
 from tallyhouse.sources.stored import read_table
-from tests.support import assert_matches_sql, deliver, each_job, tuples
+from tests.support import deliver, each_job, tuples
 
 
 def scenario(scenario_id, **fields):
@@ -24,8 +24,8 @@ def scenario(scenario_id, **fields):
         costs.break_even_discount_rate: sql.BREAK_EVEN_RATES,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 def test_standard_scenario_gives_the_known_figures(spark, tmp_path):

@@ -33,8 +33,8 @@ def numbers(data_dir):
         films.budget_gross_bins: sql.BUDGET_GROSS_BINS,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 def test_csv_flow_stores_each_of_its_results(spark, data_dir, tmp_path):

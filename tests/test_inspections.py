@@ -51,8 +51,8 @@ def report_files(root):
         inspections.inspection_report: sql.FILED_ORDERS,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 def test_declared_fields_are_in_the_order_of_the_stored_table(spark, sample_dir):

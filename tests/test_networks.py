@@ -54,8 +54,8 @@ def links_by_cohort(data_dir):
         networks.cohort_option_components: sql.COHORT_COMPONENTS,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 @pytest.mark.parametrize(

@@ -48,8 +48,8 @@ MARCH, APRIL, MAY, JUNE = (datetime(2024, month, 1) for month in (3, 4, 5, 6))
         outbreak.outbreak_report_run: sql.REPORT_ROW_COUNTS,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.operators.correlation import correlation_pairs
 from tallyhouse.operators.inversions import weighted_inversions
-from tallyhouse.operators.rank_correlation import kendall, kendall_approx, spearman
+from tallyhouse.operators.rank_correlation import count_row_pairs, kendall, kendall_approx, spearman
 from tallyhouse.operators.regression import linear_fit
 from tests.support import tuples
 
@@ -42,6 +42,13 @@ def test_tau_is_exact_through_several_levels_of_strips(spark, small_pieces):
     assert result.tau == pytest.approx(tau_by_all_pairs(x, y), abs=1e-12)
 
 
+def test_pair_counts_stay_exact_beyond_64_bits(spark):
+    rows = 10**13 + 1
+    points = spark.sql(f"SELECT 0 AS pair, *, {rows} AS weight FROM VALUES (1D, 1D), (2D, 3D), (3D, 2D) AS t(x, y)")
+    counts = count_row_pairs(points).first()
+    assert (counts.concordant, counts.discordant, counts.tau) == (2 * rows**2, rows**2, pytest.approx(1 / 3))
+
+
 def test_approximate_tau_turns_exact_when_the_shared_rows_fall_in_one_bin(spark):
     df = spark.range(20_000).selectExpr("id AS x", "IF(id BETWEEN 5 AND 9, -id, NULL) AS y")
     assert tuples(kendall_approx(df)) == [("x", "y", 5, pytest.approx(-1))]

@@ -7,7 +7,7 @@ from tallyhouse.plans.register import sql
 from tallyhouse.plans.register.cleaning import clean_sales, confirm_no_duplicates, fill_addresses
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.stored import read_table
-from tests.support import assert_matches_sql, assert_same_rows, deliver, each_job, run_with_stops, tuples
+from tests.support import assert_same_rows, deliver, each_job, run_with_stops, tuples
 
 
 def sale(unique_id, address, **fields):
@@ -34,8 +34,8 @@ def sale(unique_id, address, **fields):
         register.property_cleaning_summary: sql.CLEANING_SUMMARY,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 def test_sale_entered_again_without_its_address_is_one_sale(spark, tmp_path):

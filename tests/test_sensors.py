@@ -8,7 +8,7 @@ from tallyhouse.plans import sensors
 from tallyhouse.plans.sensors import sql
 from tallyhouse.plans.sensors.history import QUANTILES
 from tallyhouse.sources.stored import read_table
-from tests.support import assert_matches_sql, deliver, each_job, run_sql, tuples
+from tests.support import deliver, each_job, run_sql, tuples
 
 START = datetime(2024, 6, 3, 23, 59, 50, tzinfo=UTC)
 
@@ -39,8 +39,8 @@ def distance(seq, centimetres, second, device_id=1, delay=0):
         sensors.range_monitor_expiring_stream: sql.EXPIRING_MONITOR_LOG,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 def test_quantiles_are_distances_of_nearly_the_right_rank(spark, data_dir):

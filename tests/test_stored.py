@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import stored
 from tallyhouse.sources.inputs import SchemaMismatch
 from tallyhouse.sources.stored import Load, StoredTable, read_table, write_table
 from tests.support import run_with_stops, tuples
@@ -96,3 +97,11 @@ def test_compaction_keeps_the_rows_and_frees_folders(spark, table):
     assert ids(table.read()) == [0, 1, 2, 10]
     assert len(table.read().inputFiles()) == 2
     assert [Path(folder).name[:8] for folder in table.unused_folders()] == ["00000001", "00000002", "00000003"]
+
+
+def test_endless_appends_compact_themselves_and_still_know_their_last_load(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PARTITION", 2)
+    for number in range(3):
+        table.append(spark.range(number, number + 1), Load("feed", number))
+    assert (ids(table.read()), len(table.read().inputFiles())) == ([0, 1, 2], 1)
+    assert ids(table.append(spark.range(2, 3), Load("feed", 2))) == [2]

@@ -3,7 +3,7 @@ from datetime import UTC, datetime
 from tallyhouse.plans import trackers
 from tallyhouse.plans.trackers import sql
 from tallyhouse.plans.trackers.calibration import CHANNELS
-from tests.support import assert_matches_sql, deliver, each_job, tuples
+from tests.support import deliver, each_job, tuples
 
 
 def reading(seq, phase, alt=0, az=0, **channels):
@@ -22,8 +22,8 @@ def reading(seq, phase, alt=0, az=0, **channels):
         trackers.tracker_servo_commands: sql.SERVO_COMMANDS,
     }
 )
-def test_job_matches_its_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+def test_job_matches_its_sql(compare_on_every_input, job, query):
+    compare_on_every_input(job, query)
 
 
 def test_only_directions_near_the_brightest_fire(spark, tmp_path):
