@@ -1,4 +1,4 @@
-"""Finding groups that are too large for one task, and joins and sorts that split them.
+"""Finding groups that are too large for one task, and joins, sorts and writes that split them.
 
 Sampling only decides how work is divided. No result depends on what the sample finds.
 """
@@ -21,6 +21,7 @@ MAX_HEAVY_GROUPS = 4096
 MAX_PIECES = 32_768
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 _HASH_ROW_BYTES = 16
 # Pieces land on tasks by their hash, so it takes many per task to even out the load.
@@ -65,6 +66,12 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads. Its own estimate is the product of the sides of every join."""
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share a shuffle."""
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
@@ -181,3 +188,13 @@ def join_on_keys(
 def sort_rows(df: DataFrame, *order: ColumnOrName) -> DataFrame:
     """A total sort in which a long run of ties can still be shared among tasks."""
     return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
+def gather_for_writing(df: DataFrame, name: str) -> DataFrame:
+    """Shuffle so that each value of a column makes few files, yet a heavy value is shared among tasks.
+
+    Rebalancing would hand a small result to one task, which would then open its files one by one.
+    """
+    if _input_bytes(df) <= SMALL_INPUT_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, name)
+    return df.hint("rebalance", name)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ddl
-from tallyhouse.operators.skew import dimension_join
+from tallyhouse.operators.skew import dimension_join, gather_for_writing
 from tallyhouse.sources.csv_files import WRITE_OPTIONS, csv_reader
 from tallyhouse.sources.files import Folder
 
@@ -54,9 +54,8 @@ def export_reports(rows: DataFrame, root: str) -> None:
         rows = dimension_join(rows, delivered_reports(spark, root), ["report"], "left_anti")
     export = f"export-{uuid.uuid4().hex[:12]}"
     draft = f"_drafts/{export}"
-    # Rebalancing gives a report one file, or several if it is too large for one task. The slash keeps
-    # an empty destination from being taken for a missing one.
-    placed = rows.withColumn("destination", F.concat(F.lit("/"), "destination")).hint("rebalance", "report")
+    # The slash keeps an empty destination from being taken for a missing one.
+    placed = gather_for_writing(rows.withColumn("destination", F.concat(F.lit("/"), "destination")), "report")
     placed.write.partitionBy("destination", "report").options(**WRITE_OPTIONS).csv(f"{folder.path}/{draft}")
     for entry in folder.names(draft):
         if entry.startswith("destination="):

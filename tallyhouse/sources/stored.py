@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ddl, quoted
-from tallyhouse.operators.skew import is_broadcastable
+from tallyhouse.operators.skew import gather_for_writing, is_broadcastable
 from tallyhouse.session import materialize
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import check_columns
@@ -205,8 +205,7 @@ class StoredTable:
         if self._known.partition_by is None:
             df.write.parquet(path)
             return {name: 0}
-        # Rebalancing gathers a partition into few files, yet shares a large one among tasks.
-        placed = df.withColumn("partition", F.expr(self._known.partition_by)).hint("rebalance", "partition")
+        placed = gather_for_writing(df.withColumn("partition", F.expr(self._known.partition_by)), "partition")
         placed.write.partitionBy("partition").parquet(path)
         written = [entry for entry in self._folder.names(name) if entry.startswith("partition=")]
         return {f"{name}/{entry}": int(entry.partition("=")[2]) for entry in written}

@@ -1,3 +1,5 @@
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,15 +12,22 @@ from tests.support import physical_plan, tuples
 pytestmark = pytest.mark.usefixtures("small_pieces")
 
 
+@contextmanager
+def settings(spark, values):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 @pytest.fixture
 def plain_shuffles(spark):
     """Keep Spark from broadcasting small tables and from merging small partitions, as if they were large."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield
 
 
 @pytest.fixture
@@ -64,6 +73,14 @@ def test_sort_shares_identical_rows_among_tasks(spark, plain_shuffles):
     assert largest_share(sort_rows(spark.range(0, 4000, 1, 16).selectExpr("least(id, 5) AS key"), "key")) < 0.3
 
 
+def test_a_heavy_value_is_written_by_many_tasks_unless_the_input_is_small(spark, monkeypatch):
+    df = spark.range(0, 16_000, 1, 16).selectExpr("id >= 0 AS day", "id")
+    assert largest_share(skew.gather_for_writing(df, "day")) == 1
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1000)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100"}):
+        assert largest_share(skew.gather_for_writing(df, "day")) < 0.3
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
 def test_category_codes_follow_code_points_with_either_join(spark, max_broadcast_bytes):
     texts = ["b", "B", None, "a", "🎬", "Ａ"] + ["b"] * 100
