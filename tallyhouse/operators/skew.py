@@ -116,6 +116,14 @@ def _every_piece(heavy: HeavyGroups, keys: Sequence[str]) -> Column:
     return F.explode(F.sequence(F.lit(0), heavy.piece_count(keys) - 1))
 
 
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so the sides would disagree on what is heavy."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"join key {key} is {left_types[key]} on one side and {right_types[key]} on the other")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -133,6 +141,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    _check_key_types(facts, lookup, keys)
     if heavy is None:
         heavy = find_heavy_groups(facts, keys)
     if not heavy:
@@ -166,6 +175,7 @@ def join_on_keys(
 
     The matches of a heavy key are cut into tiles of about ``tile_rows`` rows from each side.
     """
+    _check_key_types(left, right, keys)
     left_heavy = find_heavy_groups(left, keys, tile_rows)
     right_heavy = find_heavy_groups(right, keys, tile_rows)
     left_columns, right_columns = left.columns, right.columns

@@ -62,6 +62,12 @@ def test_join_of_a_key_that_is_heavy_on_both_sides_is_spread(spark, plain_shuffl
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("join", [lookup_join, join_on_keys])
+def test_keys_of_different_types_are_refused(spark, facts, join):
+    with pytest.raises(TypeError, match="bigint on one side and int on the other"):
+        join(facts, spark.sql("SELECT 7 AS key"), ["key"])
+
+
 def test_only_a_small_dimension_is_broadcast(spark, plain_shuffles, facts):
     dimension = spark.range(100).selectExpr("id AS key", "-id AS found")
     small, large = (dimension_join(facts, dimension, ["key"], max_broadcast_rows=rows) for rows in (100, 99))
