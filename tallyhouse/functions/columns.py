@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -18,6 +18,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the ``frames`` uses, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to SQL types."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, quoted
+from tallyhouse.functions.columns import ColumnOrName, quoted, spare_name
 
 PIECE_ROWS_SETTING = "spark.tallyhouse.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
@@ -146,13 +146,17 @@ def lookup_join(
         heavy = find_heavy_groups(facts, keys)
     if not heavy:
         return facts.join(lookup, list(keys), how)
-    facts = facts.withColumn("_salt", _piece(heavy, keys, spread_by))
-    lookup = lookup.withColumn("_salt", _every_piece(heavy, keys))
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name("salt", facts, lookup)
+    facts = facts.withColumn(salt, _piece(heavy, keys, spread_by))
+    lookup = lookup.withColumn(salt, _every_piece(heavy, keys))
+    return facts.join(lookup, [*keys, salt], how).drop(salt)
 
 
 def is_broadcastable(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` is small both in rows and in bytes, which are measured on its rows as JSON."""
+    widths = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("width")).limit(max_rows + 1)
+    rows, size = widths.agg(F.count("*"), F.sum("width")).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def dimension_join(
@@ -162,7 +166,7 @@ def dimension_join(
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """A lookup in a table of rules: broadcast if a count shows it to be small, else salted."""
+    """A lookup in a table of rules: broadcast if it is measured to be small, else salted."""
     if is_broadcastable(dimension, max_broadcast_rows):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(facts, dimension, keys, how)
