@@ -39,8 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The caller's output folder, or else a new one inside the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one under ``results`` in the shared folder."""
+    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/results/{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``scratch`` in the shared folder, for what only the running job needs."""
+    return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -49,7 +54,7 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     Unlike a checkpoint, Parquet lets each later pass read only its columns, and tells Spark its size.
     The result belongs to the session of ``df`` unless another ``reader`` is given.
     """
-    path = output_folder(df.sparkSession, None)
+    path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
