@@ -7,15 +7,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, licenses, pii, simhash
+from tallyhouse.llm import bpe, decontamination, licenses, pii, quality, repeats, simhash, urls
+from tallyhouse.llm.crf import ChainCRF
+from tallyhouse.llm.pivot_index import PivotIndex, quantize
+from tallyhouse.llm.sharding import ShardedTable
+from tallyhouse.llm.texts import text_bytes
 from tallyhouse.sources.inputs import input_path
 
-__all__ = ["license_scan", "near_duplicates", "personal_data", "token_round_trip"]
+__all__ = [
+    "balanced_shards",
+    "benchmark_overlap",
+    "license_scan",
+    "near_duplicates",
+    "nearest_embeddings",
+    "personal_data",
+    "quality_scores",
+    "repeated_passages",
+    "token_round_trip",
+    "url_verdicts",
+]
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The notices and the kinds of personal data that the audits also count on their own.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 BASE_KINDS = ("email", "ip", "card", "phone")
+# The standing URL rules: host, start of the path, and verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+# What a stored document takes besides its text.
+ROW_OVERHEAD_BYTES = 8
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -85,3 +110,92 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = repeats.MIN_REPEAT_BYTES) -> DataFrame:
+    """How many of each document's bytes lie in long repeated passages, and a digest of the others."""
+    size = F.octet_length(text_bytes("text")).cast("long")
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24, output_dir: str | None = None) -> DataFrame:
+    """Reshard the documents' files into shards of near equal bytes, and list where each document now lies.
+
+    Shards follow bytes, not a key, so there is no ``grown_shard`` to predict for one more shard.
+    """
+    size = F.octet_length(text_bytes("text")).cast("long") + ROW_OVERHEAD_BYTES
+    table = ShardedTable.from_parquet(spark, input_path(data_dir, "documents"))
+    placed = table.reshard([1] * shards, size, output_dir).read()
+    return placed.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(text_bytes("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words are quoted from the benchmark, and from which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.mark_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: DataFrame | None = None, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block each page, by the longest rule that fits its URL or else by a model.
+
+    ``rules`` (host, path, verdict) replaces the standing rules. The model learns from ``labelled``
+    (url, blocked), or else from a sample of the pages that the rules decide.
+    """
+    if rules is None:
+        listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+        rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    judged = urls.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, labelled)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20, scale: int = 64
+) -> DataFrame:
+    """The exact top ``k`` by integer inner product, for each embedding whose id ``query_every`` divides."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), quantize("embedding", scale).alias("vector"))
+    found = PivotIndex.build(vectors).search(vectors.where(F.col("id") % query_every == 0), k)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def _is_held_out() -> Column:
+    """A fixed quarter of the documents, whose labels no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def train_quality_model(spark: SparkSession, data_dir: str) -> ChainCRF:
+    """The line model for the labelled documents of a data folder that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return quality.fit_quality_model(docs, labels.where(~_is_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out from training."""
+    score = quality.quality_of("text", train_quality_model(spark, data_dir))["score"]
+    scored = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", _is_held_out().alias("held_out"), score.alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD_SCORE).cast("int"))
