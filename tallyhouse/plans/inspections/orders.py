@@ -66,7 +66,7 @@ def _with_rows_read_back(orders: DataFrame, report_dir: str) -> DataFrame:
 
 
 def project_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The projects that have inspection records, each spelling once."""
+    """Each project that has inspection records, once for each spelling."""
     return read_input(spark, data_dir, "inspections").select("project").distinct()
 
 

@@ -125,6 +125,6 @@ REPORT_ROWS = f"""
 SELECT destination, {", ".join(name for n, name in enumerate(INSPECTIONS, 1) if n not in _HIDDEN_POSITIONS)}
 FROM inspections JOIN report_routes USING (project) WHERE overall_task != ''"""
 
-PROJECTS = "SELECT DISTINCT project FROM inspections"
+PROJECT_NAMES = "SELECT DISTINCT project FROM inspections"
 
 PROJECT_TASKS = "SELECT DISTINCT overall_task FROM inspections WHERE lower(rtrim(project, ' ')) = 'q41-100'"

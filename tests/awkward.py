@@ -14,7 +14,7 @@ from tests.support import deliver
 NAN, INF = math.nan, math.inf
 COUNTS = [None, "", "  ", "0", "7", " 12 ", "+3", "-4", "9", "10", "n/a", "12.0", "1,204", "5\n", "\t5", "٣", "1" * 16]
 LOCATIONS = ["United States"] * 5 + ["united states ", "UNITED STATES Isles", "United  States", "Åland", "", "L" * 256]
-PROJECTS = ["Q41-100"] * 4 + ["q41-100 ", " Q41-100", "Q41", "Q41-1%", "P/2", "", None]
+PROJECT_NAMES = ["Q41-100"] * 4 + ["q41-100 ", " Q41-100", "Q41", "Q41-1%", "P/2", "", None]
 TASKS = ["T1"] * 4 + ["t1", "100-T1", "a/b", "a_b", "..", " ", "é=%2F", "x" * 300, "", None]
 CABLES = ["Câble 17kV"] * 3 + ["CÂBLE 17KV", "Câble 17 kV", "Câble 17kV ", "other", None]
 START = datetime(2024, 6, 3, 23, 58, tzinfo=UTC)
@@ -135,7 +135,7 @@ def inspections(rng: Random) -> list[dict]:
     return [
         {
             "entry": entry,
-            "project": rng.choice(PROJECTS),
+            "project": rng.choice(PROJECT_NAMES),
             "overall_task": rng.choice(TASKS),
             "verdict": rng.choice([None, "Pass", " pass ", "UMS", "dnms", "pending"]),
             "testing_completed": rng.choice(days),
@@ -169,7 +169,7 @@ def inspection_staging(rng: Random) -> list[dict]:
         for row_no in range(1, size + 1):
             cells = [rng.choice([None, "", "  ", *sound[sql_type]]) for sql_type in types]
             cells[0] = rng.choice([None, "", " ", "1001", " 1001", "+1001", "4", *[str(rng.randrange(900))] * 4])
-            cells[1], cells[3] = rng.choice(PROJECTS), rng.choice(TASKS)
+            cells[1], cells[3] = rng.choice(PROJECT_NAMES), rng.choice(TASKS)
             for position in rng.sample([0, 9, 14, 16, 17, 19, 99], rng.choice([0, 0, 0, 1, 2])):
                 cells[position] = rng.choice(unsound[types[position]])
             cells = rng.choice([[], [None, " "], [""] * 105 + ["extra"], cells[:12], [*cells, "x"], *[cells] * 15])

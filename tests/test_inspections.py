@@ -43,7 +43,7 @@ def report_files(root):
         inspections.spec_limit_violations: sql.LIMIT_VIOLATIONS,
         inspections.unmatched_spec_keys: sql.UNMATCHED_SPEC_KEYS,
         inspections.spec_conformance_summary: sql.CONFORMANCE_SUMMARY,
-        inspections.project_pick_list: sql.PROJECTS,
+        inspections.project_pick_list: sql.PROJECT_NAMES,
         inspections.task_pick_list: sql.PROJECT_TASKS,
         inspections.order_report_routing: sql.ORDER_ROUTES,
         inspections.order_report_rows: sql.REPORT_ROWS,

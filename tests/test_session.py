@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.session import output_folder, run_together, shared_folder
+from tallyhouse.session import output_folder, run_together, scratch_folder, shared_folder
 
 
 def session_on(master, setting=None):
@@ -14,7 +14,8 @@ def session_on(master, setting=None):
 
 def test_the_configured_folder_is_used():
     session, chosen = session_on("yarn", "hdfs://store/shared")
-    assert output_folder(session, None).startswith("hdfs://store/shared/run-")
+    assert output_folder(session, None).startswith("hdfs://store/shared/results/")
+    assert scratch_folder(session).startswith("hdfs://store/shared/scratch/")
     assert chosen == []
 
 
