@@ -8,7 +8,7 @@ the task that meets them, so no text is ever shuffled and the ids never depend o
 
 import base64
 from array import array
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
@@ -18,21 +18,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import each_value, in_blocks, map_texts, text_bytes
+from tallyhouse.llm.word_splitting import SPLIT_PATTERN, word_splitter
 from tallyhouse.session import materialize
 
-# The pattern that cuts text into words for the public 50k rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 MAX_LEXICON_WORDS = 500_000
 MAX_LEXICON_WORD_BYTES = 32
 _REPLAY_BYTES = 1 << 18
-_COUNTED_WORDS_PER_TASK = 500_000
+_BLOCK_BYTES = 2 << 20
+_DECODED_ROWS = 512
 # Places in a replay that hold no token: between two words, and where a merge took the token away.
 _BOUNDARY, _MERGED_AWAY = -1, -2
 
@@ -68,8 +66,8 @@ class Vocabulary:
         }
 
 
-def replay_merges(words: Sequence[bytes], ranks: Ranks, merges: Merges) -> list[bytes]:
-    """The ids of each word, packed as 32-bit integers. A word that is itself a token stays whole.
+def replay_merges(words: Sequence[bytes], ranks: Ranks, merges: Merges) -> list[list[int]]:
+    """The ids of each word. A word that is itself a token stays whole.
 
     All words lie in one linked list of tokens, and an inverted index lists, under the rank of each
     mergeable pair, where that pair stands. Merges run in rank order, leftmost first, and each one
@@ -105,35 +103,23 @@ def replay_merges(words: Sequence[bytes], ranks: Ranks, merges: Merges) -> list[
                 if not positions[formed]:
                     heappush(due, formed)
                 heappush(positions[formed], left)
-    return [
-        array("i", [token for token in tokens[start:end] if token >= 0]).tobytes()
-        for start, end in pairwise(boundaries)
-    ]
+    return [[token for token in tokens[start:end] if token >= 0] for start, end in pairwise(boundaries)]
 
 
-def _split(texts: list[bytes], pattern: str) -> list[list[str]]:
-    find_words = regex.compile(pattern).findall
-    return [find_words(text.decode(errors="replace")) for text in texts]
+def _replayed(words: pa.Array, ranks: Ranks, merges: Merges) -> pa.Array:
+    blocks = in_blocks(words.to_pylist(), _REPLAY_BYTES)
+    return pa.array([ids for block in blocks for ids in replay_merges(block, ranks, merges)], pa.list_(pa.int32()))
 
 
 def count_words(docs: DataFrame, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
-    """Every distinct ``word`` of the corpus with its ``occurrences``, counted within tasks first."""
-
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-        return pa.record_batch(columns, ["word", "occurrences"])
+    """The bytes of every distinct ``word`` of the corpus with its ``occurrences``, counted within tasks first."""
+    split = word_splitter(pattern)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for block in in_blocks(each_value(batch[0] for batch in batches)):
-            for words in _split(block, pattern):
-                counts.update(words)
-            if len(counts) >= _COUNTED_WORDS_PER_TASK:
-                yield as_batch(counts)
-                counts.clear()
-        yield as_batch(counts)
-
-    partial = docs.select(text_bytes(text).alias("text")).mapInArrow(count, "word string, occurrences long")
+        for block in in_blocks(each_value(batch[0] for batch in batches), _BLOCK_BYTES):
+            yield pa.record_batch(split(block).flatten().value_counts().flatten(), ["word", "occurrences"])
+
+    partial = docs.select(text_bytes(text).alias("text")).mapInArrow(count, "word binary, occurrences long")
     return partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
@@ -149,16 +135,16 @@ def _commonest(counts: DataFrame, max_words: int) -> DataFrame:
     return banded.select("word")
 
 
-def _lexicon(words: DataFrame, tables: Broadcast) -> dict[str, bytes]:
-    """The packed ids of a bounded number of words, replayed on the executors."""
+def _lexicon(words: DataFrame, tables: Broadcast) -> list[pa.Array]:
+    """A bounded number of words and their ids, replayed on the executors."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(each_value(batch[0].cast(pa.binary()) for batch in batches), _REPLAY_BYTES):
-            yield pa.record_batch({"word": pa.array(block, pa.string()), "ids": replay_merges(block, *tables.value)})
+        for batch in batches:
+            yield batch.append_column("ids", _replayed(batch["word"], *tables.value))
 
     spread = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
-    replayed = spread.mapInArrow(replay, "word string, ids binary").toArrow()
-    return dict(zip(replayed["word"].to_pylist(), replayed["ids"].to_pylist()))
+    replayed = spread.mapInArrow(replay, "word binary, ids array<int>").toArrow()
+    return [column.combine_chunks() for column in replayed.columns]
 
 
 def encode(
@@ -169,18 +155,20 @@ def encode(
     A null or empty text has no ids, and repeated rows are each encoded. The lexicon that is
     broadcast holds at most ``max_lexicon_words`` words of at most 32 bytes.
     """
-    context, pattern = docs.sparkSession.sparkContext, vocabulary.pattern
+    context, split = docs.sparkSession.sparkContext, word_splitter(vocabulary.pattern)
     tables = context.broadcast((vocabulary.ranks, vocabulary.merges()))
-    lexicon = context.broadcast(_lexicon(_commonest(count_words(docs, pattern, text), max_lexicon_words), tables))
+    common = _commonest(count_words(docs, vocabulary.pattern, text), max_lexicon_words)
+    lexicon = context.broadcast(_lexicon(common, tables))
 
     def spell_out(texts: list[bytes]) -> pa.Array:
-        common, split_texts = lexicon.value, _split(texts, pattern)
-        missing = list(set().union(*split_texts).difference(common))
-        rare = dict(zip(missing, replay_merges([word.encode() for word in missing], *tables.value)))
-        packed = (b"".join([common.get(word) or rare[word] for word in words]) for words in split_texts)
-        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
+        (common_words, common_ids), by_text = lexicon.value, split(texts)
+        # Numbered after the lexicon's words, the rare ones make up the rest of the dictionary.
+        words = pa.concat_arrays([common_words, by_text.flatten()]).dictionary_encode()
+        rare_ids = _replayed(words.dictionary[len(common_words) :], *tables.value)
+        spelled = pa.concat_arrays([common_ids.cast(rare_ids.type), rare_ids]).take(words.indices[len(common_words) :])
+        return pa.ListArray.from_arrays(spelled.offsets.take(by_text.offsets), spelled.values)
 
-    return docs.withColumn("token_ids", map_texts(text, spell_out, "array<int>"))
+    return docs.withColumn("token_ids", map_texts(text, spell_out, "array<int>", _BLOCK_BYTES))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -189,11 +177,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
         (pa.array(vocabulary.ranks.values(), pa.int32()), pa.array(vocabulary.ranks.keys(), pa.binary()))
     )
 
-    @F.arrow_udf("binary")
     def join_tokens(ids: pa.Array) -> pa.Array:
         known_ids, tokens = table.value
-        pieces = tokens.take(pc.index_in(ids.values, known_ids))
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), b"")
-        return pc.if_else(ids.is_valid(), joined, None)
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
+        pieces = tokens.take(pc.index_in(ids.flatten(), known_ids))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, pieces, mask=ids.is_null()), b"")
+
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([join_tokens(ids.slice(at, _DECODED_ROWS)) for at in range(0, len(ids), _DECODED_ROWS)])
 
-    return encoded.withColumn("decoded", join_tokens(F.col(token_ids).cast("array<int>")))
+    return encoded.withColumn("decoded", decoded(F.col(token_ids).cast("array<int>")))

@@ -57,12 +57,14 @@ def each_value(arrays: Iterable[pa.Array]) -> Iterator:
     return (value.as_py() for array in arrays for value in array)
 
 
-def map_texts(text: ColumnOrName, compute: Callable[[list[bytes]], pa.Array], sql_type: str) -> Column:
+def map_texts(
+    text: ColumnOrName, compute: Callable[[list[bytes]], pa.Array], sql_type: str, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """A column that ``compute`` makes from blocks of UTF-8 texts, with one value for each text."""
 
     @F.arrow_udf(sql_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(compute, in_blocks(each_value(batches)))
+        yield from map(compute, in_blocks(each_value(batches), block_bytes))
 
     # Otherwise Spark may repeat the call in every filter and expression that uses its result.
     return over_blocks.asNondeterministic()(text_bytes(text))

@@ -2,11 +2,13 @@ import hashlib
 import struct
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import bpe, jobs
+from tallyhouse.llm.word_splitting import SPLIT_PATTERN, word_splitter
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows
 from tests.support import input_rows, tuples
 
@@ -28,7 +30,15 @@ def test_replay_equals_tiktoken_even_where_ranks_are_in_no_sensible_order(tokens
     vocabulary = bpe.Vocabulary(BYTE_RANKS | {token.encode(): 256 + n for n, token in enumerate(tokens)})
     replayed = bpe.replay_merges([word.encode() for word in words], vocabulary.ranks, vocabulary.merges())
     encode = tiktoken_of(vocabulary).encode_ordinary
-    assert [memoryview(ids).cast("i").tolist() for ids in replayed] == [encode(word) for word in words]
+    assert replayed == [encode(word) for word in words]
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+|\s"])
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text("'''  \n\u00a0strevlmdé1½.😀", max_size=12), min_size=1, max_size=4))
+def test_splitting_equals_the_pattern(pattern, texts):
+    expected = [[word.encode() for word in regex.findall(pattern, text)] for text in texts]
+    assert word_splitter(pattern)([text.encode() for text in texts]).to_pylist() == expected
 
 
 @pytest.mark.parametrize("max_lexicon_words", [0, 50, bpe.MAX_LEXICON_WORDS])
