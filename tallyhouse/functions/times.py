@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, column
 
 MICROS_PER_SECOND = 1_000_000
+# Options with which Spark writes times to JSON and CSV in full, not cut to milliseconds.
+MICROSECOND_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def local_time(moment: date) -> Column:

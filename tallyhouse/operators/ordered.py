@@ -15,31 +15,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column
 from tallyhouse.functions.numbers import add_present
-from tallyhouse.functions.times import follows_pause
+from tallyhouse.functions.times import MICROSECOND_FORMATS, follows_pause
 from tallyhouse.operators.binning import place_among
-from tallyhouse.operators.skew import SAMPLES_PER_PIECE, HeavyGroups, find_heavy_groups, group_hash, task_count
-
-_MICROSECOND_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from tallyhouse.operators.skew import SAMPLES_PER_PIECE, HeavyGroups, Sample, find_heavy_groups, group_hash, task_count
+from tallyhouse.session import materialize
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(group_hash(keys).alias("_group"), *order)
 
 
-def sample_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> list[str]:
+def sample_cuts(source: Sample, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> list[str]:
     """Ascending points of the heavy groups' order, one for each piece. A long run of ties repeats one.
 
     They become constants of the plan, so a task that runs again puts every row in the same slice.
     """
     rate = min(1.0, SAMPLES_PER_PIECE / heavy.rows_per_piece)
-    sample = df.where(heavy.holds(keys)).select(_position(keys, order).alias("at")).sample(fraction=rate, seed=1)
+    sample = source.thinned(rate, seed=1).where(heavy.holds(keys)).select(_position(keys, order).alias("at"))
     picked = (
         sample.withColumn("rank", F.row_number().over(Window.partitionBy("at._group").orderBy("at")))
         .where(F.col("rank") % min(SAMPLES_PER_PIECE, heavy.rows_per_piece) == 0)
-        .select("at._group", "rank", F.to_json("at", _MICROSECOND_JSON))
+        .select("at._group", "rank", F.to_json("at", MICROSECOND_FORMATS))
     )
     return [point for _, _, point in sorted(picked.collect())]
 
@@ -143,22 +139,25 @@ class OrderedGroups:
         df: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        sample_from: DataFrame | None = None,
+        sample_from: DataFrame | Sample | None = None,
         drop_copies: bool = False,
     ) -> "OrderedGroups":
         """Plan the slices. Null keys form a group, and no keys make the whole table one group.
 
         ``sample_from`` is a cheaper frame with much the same keys and order values, such as the
-        inputs of the join that produces ``df``. With ``drop_copies``, rows that agree in keys and
-        order count once. That takes no shuffle of its own unless there is a flood of them.
+        inputs of the join that produces ``df``. It marks ``df`` as costly: slices and their summary
+        both read the rows, which are then stored first. With ``drop_copies``, rows that agree in keys
+        and order count once. That takes no shuffle of its own unless there is a flood of them.
         """
-        sampled = df if sample_from is None else sample_from
+        sampled = Sample.of(df if sample_from is None else sample_from)
         heavy = find_heavy_groups(sampled, keys)
         cuts = sample_cuts(sampled, keys, order, heavy) if heavy else []
         flood_of_ties = len(set(cuts)) < len(cuts)
         parts = list(keys)
         if drop_copies and flood_of_ties:
             df = df.dropDuplicates([*keys, *order])
+        if heavy and sample_from is not None:
+            df = materialize(df)
         if heavy:
             df = with_slice(df, "_slice", keys, order, heavy, cuts)
             parts.append("_slice")

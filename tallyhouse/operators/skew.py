@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, quoted, spare_name
+from tallyhouse.session import materialize
 
 PIECE_ROWS_SETTING = "spark.tallyhouse.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
@@ -23,7 +24,8 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
-_HASH_ROW_BYTES = 16
+# What Spark reckons for a row of one long.
+_LONG_ROW_BYTES = 16
 # Pieces land on tasks by their hash, so it takes many per task to even out the load.
 _PIECES_PER_TASK = 16
 
@@ -78,20 +80,55 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 1) for name in settings))
 
 
-def find_heavy_groups(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HeavyGroups:
+@dataclass(frozen=True)
+class Sample:
+    """A share ``rate`` of a table's ``rows``, which can answer several questions about the table's keys."""
+
+    rows: DataFrame
+    rate: float = 1.0
+
+    @classmethod
+    def of(cls, source: "DataFrame | Sample") -> "Sample":
+        return source if isinstance(source, Sample) else cls(source)
+
+    @classmethod
+    def take(cls, df: DataFrame, columns: Sequence[str]) -> "Sample":
+        """Read the ``columns`` once, and store as much of them as any plan of pieces needs."""
+        whole, rows = cls(df.select(*columns)), piece_rows(df.sparkSession)
+        if whole.stands_for_at_most(rows):
+            return whole
+        rate = min(1.0, SAMPLES_PER_PIECE / rows)
+        return cls(materialize(whole.thinned(rate, seed=2)), rate)
+
+    def stands_for_at_most(self, rows: int) -> bool:
+        """Going by Spark's estimate of the size, which takes no job."""
+        return _estimated_bytes(self.rows.select(F.lit(0).cast("long"))) <= self.rate * rows * _LONG_ROW_BYTES
+
+    def thinned(self, rate: float, seed: int) -> DataFrame:
+        """A share ``rate`` of the table."""
+        return self.rows.sample(fraction=min(1.0, rate / self.rate), seed=seed)
+
+    def union(self, other: "Sample") -> "Sample":
+        rate = min(self.rate, other.rate)
+        return Sample(self.thinned(rate, seed=3).unionByName(other.thinned(rate, seed=3)), rate)
+
+
+def find_heavy_groups(source: DataFrame | Sample, keys: Sequence[str], max_rows: int | None = None) -> HeavyGroups:
     """Estimate from a thin sample of the key columns which groups should be split.
 
     Those are the groups of more than ``max_rows`` rows or, by default, the ones that are larger both
     than a piece and than a quarter of one task's share of the table. An input that is about the size
     of one piece in all is not even sampled, and a stream cannot be.
     """
-    rows = max_rows or piece_rows(df.sparkSession)
-    hashes = df.select(group_hash(keys).alias("group"))
-    if df.isStreaming or _estimated_bytes(hashes) <= rows * _HASH_ROW_BYTES:
+    sample = Sample.of(source)
+    spark = sample.rows.sparkSession
+    rows = max_rows or piece_rows(spark)
+    if sample.rows.isStreaming or sample.stands_for_at_most(rows):
         return HeavyGroups({}, rows)
-    rate = min(1.0, SAMPLES_PER_PIECE / rows)
+    rate = min(sample.rate, SAMPLES_PER_PIECE / rows)
     sizes = dict(
-        hashes.sample(fraction=rate, seed=0)
+        sample.thinned(rate, seed=0)
+        .select(group_hash(keys).alias("group"))
         .rollup("group")
         .agg((F.count("*") / rate).alias("size"))
         .where(F.col("size") > rows)
@@ -100,7 +137,7 @@ def find_heavy_groups(df: DataFrame, keys: Sequence[str], max_rows: int | None =
         .collect()
     )
     total = sizes.pop(None, 0)
-    share = 0 if max_rows else total / task_count(df.sparkSession)
+    share = 0 if max_rows else total / task_count(spark)
     sizes = {group: size for group, size in sizes.items() if size > share / 4}
     rows = math.ceil(max(rows, share / _PIECES_PER_TASK, sum(sizes.values()) / MAX_PIECES))
     return HeavyGroups({group: math.ceil(size / rows) for group, size in sizes.items() if size > rows}, rows)
@@ -173,15 +210,19 @@ def dimension_join(
 
 
 def join_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int | None = None,
+    samples: Sequence[Sample] | None = None,
 ) -> DataFrame:
     """Inner equi-join in which a key may repeat, and be heavy, on either side or on both.
 
-    The matches of a heavy key are cut into tiles of about ``tile_rows`` rows from each side.
+    The matches of a heavy key are cut into tiles of about ``tile_rows`` rows from each side. Pass
+    ``samples`` of the two sides if they are at hand.
     """
     _check_key_types(left, right, keys)
-    left_heavy = find_heavy_groups(left, keys, tile_rows)
-    right_heavy = find_heavy_groups(right, keys, tile_rows)
+    left_heavy, right_heavy = (find_heavy_groups(side, keys, tile_rows) for side in samples or (left, right))
     left_columns, right_columns = left.columns, right.columns
     tile = []
     if left_heavy:
@@ -204,6 +245,13 @@ def sort_rows(df: DataFrame, *order: ColumnOrName) -> DataFrame:
     return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores, ahead of work that is large for each row."""
+    if _input_bytes(df) > SMALL_INPUT_BYTES:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def gather_for_writing(df: DataFrame, name: str) -> DataFrame:
     """Shuffle so that each value of a column makes few files, yet a heavy value is shared among tasks.
 

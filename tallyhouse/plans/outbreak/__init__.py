@@ -10,6 +10,7 @@ from tallyhouse.plans.outbreak.imports import (
     case_panel_upsert,
     continent_daily_totals_stream,
     panel_import_check,
+    stored_coverage,
     vaccination_coverage_refresh,
 )
 from tallyhouse.plans.outbreak.reports import (
@@ -38,6 +39,7 @@ __all__ = [
     "outbreak_report_run",
     "panel_import_check",
     "peak_infection_rate",
+    "stored_coverage",
     "vaccination_coverage",
     "vaccination_coverage_refresh",
     "vaccination_coverage_table",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import nan_to_null, percent_of
 from tallyhouse.functions.parsing import count_sql, parse_count
 from tallyhouse.operators.ordered import OrderedGroups, running_sum
-from tallyhouse.operators.skew import join_on_keys
+from tallyhouse.operators.skew import Sample, join_on_keys
 from tallyhouse.plans.outbreak.reports import has_continent
 from tallyhouse.session import output_folder
 from tallyhouse.sources.catalog import create_typed_table, create_view, insert_by_position, parquet_relation
@@ -62,23 +62,22 @@ FROM cases c JOIN running r ON c.location <=> r.location AND c.date = r.date
 """
 
 
-def pair_reports(cases: DataFrame, doses: DataFrame) -> DataFrame:
-    """One row per case report and dose report of the same location and date."""
+def pair_reports(cases: DataFrame, doses: DataFrame) -> tuple[DataFrame, Sample]:
+    """One row per case report and dose report of the same location and date, and a sample of their keys.
+
+    Each panel is sampled once, which serves both the join and the running totals.
+    """
     cases = cases.where(has_continent()).select(
         *PANEL_KEYS, "continent", nan_to_null("population").alias("population")
     )
     doses = doses.select(*PANEL_KEYS, parse_count("new_vaccinations").alias("new_vaccinations"))
-    pairs = join_on_keys(cases, doses, PANEL_KEYS)
-    return pairs.select("continent", *PANEL_KEYS, "population", "new_vaccinations")
-
+    samples = [Sample.take(panel, PANEL_KEYS) for panel in (cases, doses)]
+    pairs = join_on_keys(cases, doses, PANEL_KEYS, samples=samples)
+    return pairs.select("continent", *PANEL_KEYS, "population", "new_vaccinations"), Sample.union(*samples)
 
-def panel_keys(cases: DataFrame, doses: DataFrame) -> DataFrame:
-    """The keys of both panels, which show where the pairs are dense without joining them."""
-    return cases.select(*PANEL_KEYS).unionByName(doses.select(*PANEL_KEYS))
 
-
-def with_running_total(pairs: DataFrame, sample_from: DataFrame) -> DataFrame:
-    locations = OrderedGroups.of(pairs, ["location"], ["date"], sample_from)
+def with_running_total(pairs: DataFrame, keys: Sample) -> DataFrame:
+    locations = OrderedGroups.of(pairs, ["location"], ["date"], keys)
     return locations.fold(running_vaccinations=running_sum("new_vaccinations")).rows()
 
 
@@ -93,7 +92,7 @@ def read_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doses given so far per location and date, and per hundred people, which can pass 100."""
     cases, doses = read_panels(spark, data_dir)
-    return with_percentage(with_running_total(pair_reports(cases, doses), panel_keys(cases, doses)))
+    return with_percentage(with_running_total(*pair_reports(cases, doses)))
 
 
 def vaccination_coverage_table(
@@ -107,11 +106,10 @@ def vaccination_coverage_table(
     output_dir = output_folder(spark, output_dir)
     table = table or f"vaccination_coverage_{uuid.uuid4().hex}"
     create_typed_table(spark, table, COVERAGE_TABLE_COLUMNS, f"{output_dir}/coverage")
+    pairs, keys = pair_reports(cases, doses)
     # Summed as decimals, a total too large for the table is set aside instead of overflowing.
-    pairs = pair_reports(cases, doses).withColumn(
-        "new_vaccinations", F.col("new_vaccinations").cast("decimal(18,0)")
-    )
-    unfit = insert_by_position(with_running_total(pairs, panel_keys(cases, doses)), table)
+    pairs = pairs.withColumn("new_vaccinations", F.col("new_vaccinations").cast("decimal(18,0)"))
+    unfit = insert_by_position(with_running_total(pairs, keys), table)
     write_table(unfit, f"{output_dir}/unfit_rows")
     return spark.table(table)
 

@@ -1,27 +1,29 @@
 """Checking imported panels and keeping stored tables current as imports arrive."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_count
-from tallyhouse.functions.times import local_time, periods
+from tallyhouse.functions.times import MICROSECOND_FORMATS, periods
 from tallyhouse.operators.cleaning import nans_to_null
 from tallyhouse.operators.relational import first_per_group
+from tallyhouse.operators.skew import dimension_join
 from tallyhouse.plans.outbreak.coverage import (
     PANEL_KEYS,
     pair_reports,
-    panel_keys,
     read_panels,
     with_percentage,
     with_running_total,
 )
 from tallyhouse.plans.outbreak.reports import has_continent, with_numeric_counts
-from tallyhouse.session import output_folder, run_together
+from tallyhouse.session import materialize, output_folder, run_together
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.stored import Load, StoredTable, by_month
+from tallyhouse.sources.revised import RevisedTable
+from tallyhouse.sources.stored import StoredTable, by_month
 from tallyhouse.streaming.runner import CATCH_UP, Pace, stream_input
 from tallyhouse.streaming.sinks import keep_reduced
 
@@ -29,8 +31,6 @@ DEFAULT_IMPORT_DATES = (date(2024, 6, 15),)
 
 # Of two reports for one key the greater wins, compared in this order and with null lowest.
 _PRECEDENCE = ["loaded_at", "total_cases", "new_cases", "population", "total_deaths", "new_deaths", "continent"]
-# An import is a load from this source, numbered by its time in ticks.
-_IMPORTS, _TICK = "imports", timedelta(microseconds=1)
 
 
 def _unreadable(name: str) -> Column:
@@ -92,47 +92,81 @@ def case_panel_upsert(
     return panel
 
 
-def _not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The rows that were loaded after the last import that ``table`` took."""
-    last = table.last_load(_IMPORTS)
-    return rows if last is None else rows.where(F.col("loaded_at") > local_time(datetime.min + last * _TICK))
+def _import_digests(name: str, panel: DataFrame) -> DataFrame:
+    """One row for each import of a panel, which changes if any of the import's rows do."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*panel.columns), MICROSECOND_FORMATS)).cast("decimal(20,0)")
+    return panel.groupBy(F.lit(name).alias("panel"), "loaded_at").agg(F.sum(row_hash).alias("digest"))
 
 
-def _revise_from(
-    first_month: int | None, coverage: StoredTable, cases: StoredTable, doses: StoredTable, load: Load
-) -> None:
-    """Recompute the coverage from a month on. Earlier months only supply each location's opening total."""
-    revised = {month for month in cases.partitions() if first_month is not None and month >= first_month}
-    panels = cases.read(revised), doses.read(revised)
-    pairs = pair_reports(*panels)
-    if coverage.exists():
-        # Opening totals join the pairs as rows without a date, which sort first.
-        settled = coverage.read(coverage.partitions() - revised)
-        opening = settled.groupBy("location").agg(F.sum("new_vaccinations").alias("new_vaccinations"))
-        pairs = pairs.unionByName(opening, allowMissingColumns=True)
-    totals = with_running_total(pairs, panel_keys(*panels)).where(F.col("date").isNotNull())
-    coverage.replace(with_percentage(totals), load, revised)
+def _add_missing(table: StoredTable, delivered: DataFrame, imports: DataFrame) -> None:
+    """Append what ``table`` lacks of the ``delivered`` rows of some imports. Repeated rows each count."""
+    if table.exists():
+        held = dimension_join(table.read(), imports, ["loaded_at"], "left_semi")
+        delivered = delivered.exceptAll(held.select(delivered.columns))
+    table.append(delivered)
 
 
-def refresh_coverage(cases: DataFrame, doses: DataFrame, store_dir: str) -> DataFrame:
-    """Add the new imports to the panels kept in ``store_dir``, and revise the ``coverage`` table there.
+class CoverageStore:
+    """The coverage table in ``store_dir``, with all that is needed to revise it.
 
-    Repeated rows all count, so only ``loaded_at`` tells what is new. Imports must therefore come in
-    order, each complete in both panels. Rows of imports that have been applied are ignored.
+    That is both panels, each location's doses by month, and a digest of every import that has been
+    applied. The digests are written last, so an import that is stopped halfway is done again.
     """
-    spark = cases.sparkSession
-    all_cases, all_doses, coverage = (
-        StoredTable(spark, f"{store_dir}/{name}", by_month("date")) for name in ("cases", "doses", "coverage")
-    )
-    arrivals = _not_yet_in(coverage, cases.unionByName(doses, allowMissingColumns=True))
-    newest, first_month = arrivals.agg(F.max("loaded_at"), F.min(F.expr(coverage.partition_by))).first()
-    if newest or not coverage.exists():
-        load = Load(_IMPORTS, ((newest or datetime.min) - datetime.min) // _TICK)
-        new_cases = _not_yet_in(all_cases, cases).select(*PANEL_KEYS, "continent", "population")
-        new_doses = _not_yet_in(all_doses, doses).select(*PANEL_KEYS, "new_vaccinations")
-        run_together(spark, lambda: all_cases.append(new_cases, load), lambda: all_doses.append(new_doses, load))
-        _revise_from(first_month, coverage, all_cases, all_doses, load)
-    return coverage.read()
+
+    def __init__(self, spark: SparkSession, store_dir: str):
+        self.spark = spark
+        self.panels = {name: StoredTable(spark, f"{store_dir}/{name}") for name in ("cases", "doses")}
+        self.applied = StoredTable(spark, f"{store_dir}/imports")
+        self.coverage = RevisedTable(spark, f"{store_dir}/coverage_revisions", ["location", "month"])
+        self.monthly = RevisedTable(spark, f"{store_dir}/monthly_revisions", ["location", "month"])
+
+    def read(self) -> DataFrame:
+        return self.coverage.read().drop("month")
+
+    def refresh(self, cases: DataFrame, doses: DataFrame) -> None:
+        """Take in the imports that are new or have gained rows, in any order and in either panel.
+
+        The panels may hold their whole history or only some imports. Only the locations of the
+        imports that changed are revised, each from the first month that they report on.
+        """
+        panels = {
+            "cases": cases.select("loaded_at", *PANEL_KEYS, "continent", "population"),
+            "doses": doses.select("loaded_at", *PANEL_KEYS, "new_vaccinations"),
+        }
+        digests = reduce(DataFrame.union, (_import_digests(name, panel) for name, panel in panels.items()))
+        changed = materialize(digests.subtract(self.applied.read()) if self.applied.exists() else digests)
+        imports = changed.select("loaded_at").distinct()
+        if self.applied.exists():
+            if changed.isEmpty():
+                return
+            panels = {name: dimension_join(rows, imports, ["loaded_at"], "left_semi") for name, rows in panels.items()}
+        run_together(self.spark, *(partial(_add_missing, self.panels[name], panels[name], imports) for name in panels))
+        reported = reduce(DataFrame.union, (panel.select(*PANEL_KEYS) for panel in panels.values()))
+        self._revise(reported.groupBy("location").agg(F.min(_month()).alias("first_month")))
+        self.applied.append(changed)
+
+    def _revise(self, touched: DataFrame) -> None:
+        """Recompute each ``location`` from its ``first_month`` on, or everything if nothing is stored yet."""
+        panels = [table.read() for table in self.panels.values()]
+        if self.monthly.exists():
+            of_touched = partial(dimension_join, dimension=materialize(touched), keys=["location"], how="inner")
+            pairs, keys = pair_reports(*(of_touched(panel).where(_month() >= F.col("first_month")) for panel in panels))
+            # Opening totals join the pairs as rows without a date, which sort first.
+            settled = of_touched(self.monthly.read()).where("month < first_month")
+            pairs = pairs.unionByName(_doses_by(settled, "location"), allowMissingColumns=True)
+        else:
+            pairs, keys = pair_reports(*panels)
+        totals = with_percentage(with_running_total(pairs, keys).where(F.col("date").isNotNull()))
+        revised = self.coverage.revise(totals.withColumn("month", _month()))
+        self.monthly.revise(_doses_by(revised, "location", "month"))
+
+
+def _month() -> Column:
+    return F.expr(by_month("date"))
+
+
+def _doses_by(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("new_vaccinations").alias("new_vaccinations"))
 
 
 def vaccination_coverage_refresh(
@@ -141,16 +175,21 @@ def vaccination_coverage_refresh(
     output_dir: str | None = None,
     import_dates: Sequence[date] = DEFAULT_IMPORT_DATES,
 ) -> DataFrame:
-    """Bring the stored ``coverage`` table up to date with the imports that it has not yet seen.
+    """Bring the stored coverage up to date with all rows that it has not yet seen, however late.
 
     They are applied in stages, cut by ``loaded_at`` at the ``import_dates``. The result does not
     depend on the cuts, and a stopped run leaves the table of its last complete stage.
     """
     cases, doses = read_panels(spark, data_dir)
-    output_dir = output_folder(spark, output_dir)
+    store = CoverageStore(spark, output_folder(spark, output_dir))
     for in_period in periods("loaded_at", import_dates):
-        coverage = refresh_coverage(cases.where(in_period), doses.where(in_period), output_dir)
-    return coverage
+        store.refresh(cases.where(in_period), doses.where(in_period))
+    return store.read()
+
+
+def stored_coverage(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The coverage table as `vaccination_coverage_refresh` last completed it in ``output_dir``."""
+    return CoverageStore(spark, output_dir).read()
 
 
 def _add_up_days(reports: DataFrame) -> DataFrame:

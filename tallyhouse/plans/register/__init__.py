@@ -7,7 +7,7 @@ from tallyhouse.plans.register.audits import (
     vacant_flag_counts,
 )
 from tallyhouse.plans.register.cleaning import address_fill_update, address_split, clean_property_sales
-from tallyhouse.plans.register.loads import property_sales_merge
+from tallyhouse.plans.register.loads import property_sales_merge, stored_sales
 
 __all__ = [
     "address_donor_candidates",
@@ -17,5 +17,6 @@ __all__ = [
     "duplicate_sales_audit",
     "property_cleaning_summary",
     "property_sales_merge",
+    "stored_sales",
     "vacant_flag_counts",
 ]

@@ -41,11 +41,16 @@ def property_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "flags_recoded": recode("sold_as_vacant", VACANT_SPELLINGS) != F.col("sold_as_vacant"),
         "owners_unsplit": F.size(pieces("owner_address")) > MAX_OWNER_PIECES,
     }
-    loads = sales.groupBy("loaded_on").agg(
-        F.count("*").alias("rows_in"), *(F.count_if(found).alias(name) for name, found in findings.items())
+    counts = {"rows_in": F.count("*")} | {name: F.count_if(name) for name in findings}
+    flagged = sales.withColumns({**findings, "load": F.col("loaded_on")})
+    # One pass gives a row for each load, and a row for each sale under the load of its kept row.
+    groups = flagged.groupingSets([["load"], SALE_KEYS], "load", *SALE_KEYS).agg(
+        F.grouping("load").alias("is_sale"),
+        F.min_by("loaded_on", "unique_id").alias("loaded_on"),
+        *(count.alias(name) for name, count in counts.items()),
     )
-    survivors = sales.groupBy(*SALE_KEYS).agg(F.min_by("loaded_on", "unique_id").alias("loaded_on"))
-    kept = F.coalesce("count", F.lit(0))
-    return loads.join(survivors.groupBy("loaded_on").count(), "loaded_on", "left").select(
-        *loads.columns, (F.col("rows_in") - kept).alias("duplicates_removed"), kept.alias("rows_kept")
+    loads = groups.groupBy("loaded_on").agg(
+        *(F.sum(F.when(F.col("is_sale") == 0, F.col(name))).alias(name) for name in counts),
+        F.sum("is_sale").alias("rows_kept"),
     )
+    return loads.selectExpr("loaded_on", *counts, "rows_in - rows_kept AS duplicates_removed", "rows_kept")

@@ -2,6 +2,7 @@
 
 A late row can give its parcel an address, displace a kept row or bring a deleted one back. So every
 row that was ever loaded is kept in ``history``, and a load cleans again just the parcels it touches.
+Their sales are appended as a new revision, so what a load writes follows its own size.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,10 @@ from tallyhouse.operators.skew import dimension_join
 from tallyhouse.plans.register.cleaning import SALE_KEYS, with_sale_keys
 from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.stored import StoredTable, by_hash
+from tallyhouse.sources.revised import RevisedTable
+from tallyhouse.sources.stored import StoredTable
 
 DEFAULT_LOAD_DATES = (date(2023, 1, 1), date(2024, 1, 1))
-DEFAULT_BUCKETS = 8
 
 _HISTORY_COLUMNS = ["unique_id", "parcel_id", "property_address", "sale_date", "sale_price", "legal_reference"]
 
@@ -38,34 +39,30 @@ def _kept_sales(rows: DataFrame) -> DataFrame:
     return with_sale_keys(rows).groupBy("family", *SALE_KEYS).agg(F.min("unique_id").alias("unique_id"))
 
 
-def _revise(sales: StoredTable, history: StoredTable, new: DataFrame, buckets: set[int]) -> None:
-    """Clean again the families of the ``new`` rows, and keep the other sales in their buckets."""
-    families = new.select("family").distinct()
-    relatives = dimension_join(history.read(buckets), families, ["family"], "left_semi")
-    unaffected = dimension_join(sales.read(buckets), families, ["family"], "left_anti")
-    revised = _kept_sales(materialize(relatives).unionByName(new))
-    sales.replace(revised.unionByName(unaffected), partitions=buckets)
+def _sales(spark: SparkSession, store_dir: str) -> RevisedTable:
+    return RevisedTable(spark, f"{store_dir}/sale_revisions", ["family"])
 
 
-def merge_load(rows: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge the rows that are new by ``unique_id`` into ``sales`` in ``store_dir``, and return it.
+def merge_load(rows: DataFrame, store_dir: str) -> None:
+    """Merge the rows that are new by ``unique_id`` into the sales in ``store_dir``.
 
-    Only the buckets of the load's parcels are read and rewritten. The first load fixes their number.
     The history is written last, so a load that is stopped halfway is still new to the next run.
     """
-    spark = rows.sparkSession
-    sales = StoredTable(spark, f"{store_dir}/sales", by_hash("family", buckets))
-    history = StoredTable(spark, f"{store_dir}/history", sales.partition_by)
-    rows = _with_family(rows.select(*_HISTORY_COLUMNS))
-    if not history.exists():
-        sales.replace(_kept_sales(rows))
-        history.append(rows)
-    else:
-        new = materialize(history.unseen(rows, ["unique_id"]))
-        if touched := history.partitions_of(new):
-            _revise(sales, history, new, touched)
-            history.append(new)
-    return sales.read().select("unique_id", *SALE_KEYS)
+    history = StoredTable(rows.sparkSession, f"{store_dir}/history")
+    new = families = _with_family(rows.select(*_HISTORY_COLUMNS))
+    if history.exists():
+        new = materialize(new.join(history.read().select("unique_id"), "unique_id", "left_anti"))
+        if new.isEmpty():
+            return
+        relatives = dimension_join(history.read(), new.select("family").distinct(), ["family"], "left_semi")
+        families = materialize(relatives).unionByName(new)
+    _sales(rows.sparkSession, store_dir).revise(_kept_sales(families))
+    history.append(new)
+
+
+def stored_sales(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The de-duplicated sales as `property_sales_merge` last completed them in ``output_dir``."""
+    return _sales(spark, output_dir).read().select("unique_id", *SALE_KEYS)
 
 
 def property_sales_merge(
@@ -73,9 +70,8 @@ def property_sales_merge(
     data_dir: str,
     output_dir: str | None = None,
     load_dates: Sequence[date] = DEFAULT_LOAD_DATES,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge the register rows that it has not yet seen into the stored, de-duplicated ``sales`` table.
+    """Merge the register rows that it has not yet seen into the stored, de-duplicated sales.
 
     They are applied in stages, cut by ``loaded_on`` at the ``load_dates``. The result does not depend
     on the cuts, and a stopped run continues after its last complete stage.
@@ -83,5 +79,5 @@ def property_sales_merge(
     rows = read_input(spark, data_dir, "property_sales")
     output_dir = output_folder(spark, output_dir)
     for in_period in periods("loaded_on", load_dates):
-        sales = merge_load(rows.where(in_period), output_dir, buckets)
-    return sales
+        merge_load(rows.where(in_period), output_dir)
+    return stored_sales(spark, output_dir)

@@ -23,10 +23,11 @@ from tallyhouse.plans.sensors.readings import (
     proximity_messages,
     range_readings,
 )
-from tallyhouse.session import materialize, output_folder, run_together
+from tallyhouse.session import cached, output_folder, run_together
 from tallyhouse.sources.stored import Load, StoredTable, by_id_block, by_utc_day
-from tallyhouse.streaming.copies import drop_recent_copies
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, stream_input
+from tallyhouse.streaming.copies import once_each
+from tallyhouse.streaming.runner import ALL_AT_ONCE, Pace, run_stream, stream_input
+from tallyhouse.streaming.sinks import run_on_new_readings
 
 LOG_COLUMNS = [*READING_KEYS, "ts", "distance_cm", "reading_no", "late", "too_close", "jump"]
 DEFAULT_IDLE_SECONDS = 3600
@@ -76,7 +77,7 @@ def range_monitor_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    pace: Pace = ALL_AT_ONCE,
     progress_dir: str | None = None,
 ) -> DataFrame:
     """Monitor the range finders, forgetting nothing, and return the ``log``.
@@ -91,38 +92,44 @@ def range_monitor_stream(
     devices = StoredTable(spark, f"{output_dir}/devices", by_id_block("device_id"))
 
     def store(batch: DataFrame, load: Load) -> None:
-        arrived = range_readings(batch, "received_at")
-        rows = _after_memory(log.unseen(arrived, READING_KEYS), devices)
-        in_order = OrderedGroups.of(rows, ["device_id"], _ARRIVAL, arrived.withColumn("is_new", F.lit(True)))
-        logged = log.append(_label(in_order), load)
+        rows = _after_memory(range_readings(batch, "received_at"), devices)
+        logged = log.append(_label(OrderedGroups.of(rows, ["device_id"], _ARRIVAL)), load)
         run_together(
             spark,
-            lambda: unusable.append_unseen(batch.where(~has_echo()), READING_KEYS, load),
+            lambda: unusable.append(batch.where(~has_echo()), load),
             lambda: outbox.append(proximity_messages(logged), load),
             lambda: triggers.append(_camera_triggers(logged), load),
             lambda: devices.merge(logged, _remember, load),
         )
 
     distances = stream_input(spark, data_dir, "sensor_readings", pace).where(is_metric("distance")).drop("value")
-    return run_stream(distances, store, log, progress_dir or f"{output_dir}/progress", pace).select(*LOG_COLUMNS)
+    store_new = once_each(store, f"{output_dir}/seen")
+    return run_stream(distances, store_new, log, progress_dir or f"{output_dir}/progress", pace).select(*LOG_COLUMNS)
 
 
 def range_monitor_expiring_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    pace: Pace = ALL_AT_ONCE,
     idle_seconds: int = DEFAULT_IDLE_SECONDS,
     max_delay_seconds: int = DEFAULT_MAX_DELAY_SECONDS,
 ) -> DataFrame:
-    """The range monitor for a fleet that keeps changing, with memory that does not grow over time.
+    """The range monitor for a fleet that keeps changing, whose batches do not slow down over time.
 
-    A reading received more than ``max_delay_seconds`` after it was taken is dropped. A device that
-    is silent for more than ``idle_seconds`` is forgotten; when it returns, its count starts again
-    under a new ``awake_since``. Time is told by arrival, because device clocks can be wrong.
+    A device from which nothing arrives for more than ``idle_seconds`` is forgotten; when it returns,
+    its count starts again under a new ``awake_since``.
+
+    A reading that comes too late is neither logged nor warned of, but stored in ``refused`` with its
+    ``reason`` and whether it was ``too_close``. It is ``stale`` if it was received more than
+    ``max_delay_seconds`` after the time on its device's clock, so a clock that is slower than that
+    gets all its readings refused. It is ``overtaken`` if it was received that long before a reading
+    which an earlier batch logged.
     """
     output_dir = output_folder(spark, output_dir)
-    log, outbox, triggers = (_daily_table(spark, output_dir, name) for name in ("log", "outbox", "camera_triggers"))
+    log, outbox, triggers, refused = (
+        _daily_table(spark, output_dir, name) for name in ("log", "outbox", "camera_triggers", "refused")
+    )
     devices = StoredTable(spark, f"{output_dir}/devices")
     spell = ["device_id", "awake_since"]
 
@@ -132,14 +139,17 @@ def range_monitor_expiring_stream(
         return _remember(known, spell).where(~follows_pause(now, "received_at", idle_seconds))
 
     def store(batch: DataFrame, load: Load) -> None:
-        # The batches of a stateful stream come in a session without adaptive execution.
-        arrived = materialize(batch, spark).withColumn("awake_since", F.col("received_at"))
-        if log.exists() and arrived.isEmpty():
-            return
+        reason = F.when(follows_pause("received_at", "ts", max_delay_seconds), "stale")
+        if devices.exists():
+            now = F.coalesce(devices.read().agg(F.max("received_at")).scalar(), "received_at")
+            reason = reason.when(follows_pause(now, "received_at", max_delay_seconds), "overtaken")
+        judged = batch.withColumns({"reason": reason, "too_close": is_too_close()})
+        refused.append(judged.where("reason IS NOT NULL"), load)
+        arrived = judged.where("reason IS NULL").select(*batch.columns, F.col("received_at").alias("awake_since"))
         arrivals = OrderedGroups.of(_after_memory(arrived, devices), ["device_id"], _ARRIVAL)
         last_heard = earlier_max("received_at")
-        spells = arrivals.sessions("awake_since", "awake_since", "received_at", last_heard, idle_seconds)
-        logged = log.append(_label(OrderedGroups.of(materialize(spells), spell, _ARRIVAL)), load)
+        with cached(arrivals.sessions("awake_since", "awake_since", "received_at", last_heard, idle_seconds)) as spells:
+            logged = log.append(_label(OrderedGroups.of(spells, spell, _ARRIVAL)), load)
         run_together(
             spark,
             lambda: outbox.append(proximity_messages(logged), load),
@@ -148,6 +158,4 @@ def range_monitor_expiring_stream(
         )
 
     readings = range_readings(stream_input(spark, data_dir, "sensor_readings", pace), "received_at")
-    timely = readings.where(~follows_pause("received_at", "ts", max_delay_seconds))
-    distinct = drop_recent_copies(timely, READING_KEYS, "received_at", max_delay_seconds)
-    return run_stream(distinct, store, log, f"{output_dir}/progress", pace).select(*LOG_COLUMNS, "awake_since")
+    return run_on_new_readings(readings, store, log, output_dir, pace).select(*LOG_COLUMNS, "awake_since")

@@ -20,8 +20,8 @@ from tallyhouse.plans.sensors.readings import (
 )
 from tallyhouse.session import output_folder
 from tallyhouse.sources.stored import Load, StoredTable, by_id_block, by_utc_day
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, stream_input
-from tallyhouse.streaming.sinks import append_once, keep_reduced
+from tallyhouse.streaming.runner import CATCH_UP, Pace, stream_input
+from tallyhouse.streaming.sinks import keep_reduced, run_on_new_readings
 
 EPISODE_PAUSE_SECONDS = 10
 
@@ -33,7 +33,7 @@ def proximity_alert_outbox(
     output_dir = output_folder(spark, output_dir)
     messages = proximity_messages(range_readings(stream_input(spark, data_dir, "sensor_readings", pace)))
     outbox = StoredTable(spark, f"{output_dir}/outbox", by_utc_day("ts"))
-    return append_once(messages, READING_KEYS, outbox, f"{output_dir}/progress", pace)
+    return run_on_new_readings(messages, outbox.append, outbox, output_dir, pace)
 
 
 def threshold_alerts_stream(
@@ -50,7 +50,7 @@ def threshold_alerts_stream(
     output_dir = output_folder(spark, output_dir)
     checked = apply_rules(stream_input(spark, data_dir, "sensor_readings", pace), rules)
     alerts = StoredTable(spark, f"{output_dir}/alerts", by_utc_day("ts"))
-    return append_once(checked.where("alert").drop("alert"), READING_KEYS, alerts, f"{output_dir}/progress", pace)
+    return run_on_new_readings(checked.where("alert").drop("alert"), alerts.append, alerts, output_dir, pace)
 
 
 def _add_up_hours(counts: DataFrame) -> DataFrame:
@@ -70,10 +70,10 @@ def hourly_alert_counts_stream(
 ) -> DataFrame:
     """Keep the fleet's ``counts`` of readings and alerts per metric and UTC hour current."""
     output_dir = output_folder(spark, output_dir)
-    counted = StoredTable(spark, f"{output_dir}/counted", by_utc_day("hour_start"))
     counts = StoredTable(spark, f"{output_dir}/counts")
     readings = apply_rules(stream_input(spark, data_dir, "sensor_readings", pace), rules).select(
         *READING_KEYS,
+        "ts",
         utc_hour("ts").alias("hour_start"),
         "metric",
         F.lit(1).alias("readings"),
@@ -82,9 +82,9 @@ def hourly_alert_counts_stream(
     )
 
     def store(batch: DataFrame, load: Load) -> None:
-        counts.merge(counted.append_unseen(batch, READING_KEYS, load), _add_up_hours, load)
+        counts.merge(batch, _add_up_hours, load)
 
-    return run_stream(readings, store, counts, f"{output_dir}/progress", pace)
+    return run_on_new_readings(readings, store, counts, output_dir, pace)
 
 
 def _latest_readings(readings: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def join_episodes(parts: DataFrame) -> DataFrame:
     """Join those episodes of a device that overlap or follow each other without a long pause."""
     # Parts that start within one tick of the pause's length always belong together.
     tick = floor_time("started_at", EPISODE_PAUSE_SECONDS).alias("episode")
-    ticks = OrderedGroups.of(_span(parts.groupBy("device_id", tick)), ["device_id"], ["started_at"], parts)
+    ticks = OrderedGroups.of(_span(parts.groupBy("device_id", tick)), ["device_id"], ["started_at"])
     labelled = ticks.sessions("episode", "started_at", "started_at", earlier_max("ended_at"), EPISODE_PAUSE_SECONDS)
     return _span(labelled.groupBy("device_id", "episode"))
 
@@ -127,11 +127,10 @@ def proximity_episodes_stream(
     A late reading can extend an episode or join two into one.
     """
     output_dir = output_folder(spark, output_dir)
-    counted = StoredTable(spark, f"{output_dir}/counted", by_utc_day("ts"))
     episodes = StoredTable(spark, f"{output_dir}/episodes", by_utc_day("ended_at"))
 
     def store(batch: DataFrame, load: Load) -> None:
-        parts = counted.append_unseen(batch, READING_KEYS, load).selectExpr(
+        parts = batch.selectExpr(
             "device_id", "ts AS started_at", "ts AS ended_at", "1 AS readings", "distance_cm AS closest_cm"
         )
         open_days = set()
@@ -142,4 +141,4 @@ def proximity_episodes_stream(
         episodes.replace(join_episodes(parts), load, open_days)
 
     close = range_readings(stream_input(spark, data_dir, "sensor_readings", pace)).where(is_too_close())
-    return run_stream(close, store, episodes, f"{output_dir}/progress", pace)
+    return run_on_new_readings(close, store, episodes, output_dir, pace)

@@ -24,7 +24,8 @@ from tallyhouse.plans.trackers.calibration import (
 from tallyhouse.session import output_folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.stored import Load, StoredTable, by_utc_day, write_table
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, stream_input
+from tallyhouse.streaming.runner import CATCH_UP, Pace, stream_input
+from tallyhouse.streaming.sinks import run_on_new_readings
 
 
 class Direction(NamedTuple):
@@ -141,12 +142,11 @@ def light_direction_stream(
     """
     output_dir = output_folder(spark, output_dir)
     calibration = _store_calibration(read_input(spark, data_dir, "light_readings"), output_dir)
-    counted = StoredTable(spark, f"{output_dir}/counted", by_utc_day("ts"))
     counts = StoredTable(spark, f"{output_dir}/counts", by_utc_day("hour_start"))
 
     def store(batch: DataFrame, load: Load) -> None:
-        fired = with_fired(with_baseline(counted.append_unseen(batch, READING_KEYS, load), calibration))
+        fired = with_fired(with_baseline(batch, calibration))
         counts.merge(fired.withColumns({"hour_start": utc_hour("ts"), "readings": F.lit(1)}), _add_up_hours, load)
 
     readings = tracking_readings(stream_input(spark, data_dir, "light_readings", pace)).drop("alt", "az")
-    return run_stream(readings, store, counts, f"{output_dir}/progress", pace)
+    return run_on_new_readings(readings, store, counts, output_dir, pace)

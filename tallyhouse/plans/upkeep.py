@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.inputs import constant_table
 from tallyhouse.sources.stored import StoredTable, read_table
 
-__all__ = ["compact_table", "export_table", "read_table", "unused_folders"]
+__all__ = ["compact_table", "export_table", "parquet_folders", "read_table", "unused_folders"]
+
+
+def parquet_folders(spark: SparkSession, path: str) -> DataFrame:
+    """List the plain Parquet folders that hold a stored table's current rows, for other tools to read in place."""
+    folders = [(folder,) for folder in StoredTable(spark, path).parquet_folders()]
+    return constant_table(spark, folders, {"folder": "string"})
 
 
 def export_table(spark: SparkSession, path: str, parquet_dir: str) -> DataFrame:

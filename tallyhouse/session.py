@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,15 +49,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors.
 
     Unlike a checkpoint, Parquet lets each later pass read only its columns, and tells Spark its size.
-    The result belongs to the session of ``df`` unless another ``reader`` is given.
     """
     path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
-    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Reuse ``df`` within a block and leave nothing behind, as a micro-batch must. Lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

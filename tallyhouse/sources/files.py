@@ -1,10 +1,17 @@
 """The few folder operations that sinks need, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` as Spark's readers need it, who would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder in a Hadoop file system, with its full ``path``. Names are relative to it."""
 
@@ -32,10 +39,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
-    def last_name(self, name: str) -> str | None:
-        """The last of `names`, found without fetching them all."""
-        in_order = self._files.globStatus(self._at(f"{name}/*"))
-        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+    def find(self, pattern: str, name: str = "") -> Iterator[tuple[str, int]]:
+        """The folders at any depth whose names match, with their times. Those and hidden ones are not entered."""
+        for entry in self._files.listStatus(self._at(name)):
+            child = entry.getPath().getName()
+            if entry.isDirectory() and not child.startswith(("_", ".")):
+                if re.fullmatch(pattern, child):
+                    yield f"{name}{child}", entry.getModificationTime()
+                else:
+                    yield from self.find(pattern, f"{name}{child}/")
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry, making the target's parents. An existing target is never replaced."""

@@ -12,21 +12,24 @@ Nothing is changed in place or deleted. A table takes one writer at a time and a
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ddl, quoted
-from tallyhouse.operators.skew import gather_for_writing, is_broadcastable
-from tallyhouse.session import materialize
+from tallyhouse.operators.skew import gather_for_writing
+from tallyhouse.session import cached
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import check_columns
 
 MAX_FOLDERS_PER_PARTITION = 100
 
+_GATHERED = "-gathered"
+
 
 def by_month(name: str) -> str:
     """Partitioning by the month of a date or of a timestamp without a zone."""
@@ -38,10 +41,6 @@ def by_utc_day(name: str) -> str:
     return f"floor(unix_seconds({quoted(name)}) / 86400)"
 
 
-def by_hash(name: str, buckets: int) -> str:
-    return f"pmod(xxhash64({quoted(name)}), {buckets})"
-
-
 def by_id_block(name: str, block: int = 1024, buckets: int = 1024) -> str:
     """Partitioning that keeps neighbouring ids together, so that a small table has few files."""
     return f"pmod({quoted(name)} div {block}, {buckets})"
@@ -66,6 +65,10 @@ class _Version:
     loads: dict[str, dict] = field(default_factory=dict)
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:08}.json"
+
+
 class StoredTable:
     """A versioned Parquet table.
 
@@ -76,8 +79,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
-        newest = self._folder.last_name("versions")
-        self._known = self._open(f"versions/{newest}") if newest else _Version(partition_by=partition_by)
+        newest = self._count_versions()
+        self._known = self._open(_version_file(newest)) if newest else _Version(partition_by=partition_by)
 
     @property
     def partition_by(self) -> str | None:
@@ -110,6 +113,12 @@ class StoredTable:
         folders = self._known.folders
         return self._scan([name for name in folders if partitions is None or folders[name] in partitions])
 
+    def parquet_folders(self) -> list[str]:
+        """The plain Parquet folders that hold the current rows. A table that is replaced whole has one."""
+        if not self.exists():
+            raise FileNotFoundError(f"no stored table at {self._folder.path}")
+        return [f"{self._folder.path}/{name}" for name in self._known.folders]
+
     def replace(
         self,
         df: DataFrame,
@@ -130,31 +139,17 @@ class StoredTable:
     def append(self, df: DataFrame, load: Load | None = None) -> DataFrame:
         """Add ``df`` unless ``load`` has been applied, and return the rows that the load added.
 
-        A partitioned table compacts itself now and then, so that a stream can append without end.
+        A partitioned table now and then gathers its latest appends, each of them only once, so that
+        a stream can append without end.
         """
         if self.has(load):
             last = self._known.loads[load.source]
             return self._scan(last["folders"] if last["number"] == load.number else [])
         added = self._scan(self._publish(df, self._current().folders, load))
         if self.partition_by:
-            self.compact(MAX_FOLDERS_PER_PARTITION)
+            self._gather([name for name in self._known.folders if _GATHERED not in name], MAX_FOLDERS_PER_PARTITION)
         return added
 
-    def unseen(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row for each key of ``df`` that is not stored. A key must stay in one partition."""
-        distinct = df.dropDuplicates(list(keys))
-        if not self.exists():
-            return distinct
-        stored = self.read(self.partitions_of(df)).select(*keys)
-        if is_broadcastable(df.select(*keys)):
-            # For a small delivery the stored keys are only scanned, not shuffled.
-            stored = stored.join(F.broadcast(df.select(*keys)), list(keys), "left_semi")
-        return distinct.join(stored, list(keys), "left_anti").select(*df.columns)
-
-    def append_unseen(self, df: DataFrame, keys: Sequence[str], load: Load | None = None) -> DataFrame:
-        """Add the rows whose keys are new, once each, and return them."""
-        return self.append(self.unseen(df, keys), load)
-
     def merge(self, df: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Fold ``df`` into the table. ``reduce`` turns all the rows of a key into one such row."""
         if self.has(load):
@@ -162,16 +157,13 @@ class StoredTable:
         if not self.exists():
             self.replace(reduce(df), load)
             return
-        changes = materialize(reduce(df))
-        touched = self.partitions_of(changes)
-        self.replace(reduce(self.read(touched).unionByName(changes)), load, touched)
+        with cached(reduce(df)) as changes:
+            touched = self.partitions_of(changes)
+            self.replace(reduce(self.read(touched).unionByName(changes)), load, touched)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        folder_counts = Counter(self._current().folders.values())
-        scattered = {partition for partition, count in folder_counts.items() if count > max_folders}
-        if scattered:
-            self.replace(self.read(scattered), partitions=scattered)
+        self._gather(list(self._current().folders), max_folders)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to remove."""
@@ -184,11 +176,25 @@ class StoredTable:
             if write not in in_use and int(write.partition("-")[0]) <= current.number
         ]
 
+    def _gather(self, names: list[str], max_folders: int) -> None:
+        folders = self._known.folders
+        counts = Counter(folders[name] for name in names)
+        if scattered := {name for name in names if counts[folders[name]] > max_folders}:
+            kept = {name: partition for name, partition in folders.items() if name not in scattered}
+            self._publish(self._scan(scattered), kept, None, suffix=_GATHERED)
+
     def _open(self, name: str) -> _Version:
         return _Version(**json.loads(self._folder.read_text(name)))
 
+    def _count_versions(self) -> int:
+        """Versions are numbered without gaps, so the last is found by bisection instead of a listing."""
+        beyond = 1
+        while self._folder.exists(_version_file(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._folder.exists(_version_file(number)))
+
     def _next_version_file(self) -> str:
-        return f"versions/{self._known.number + 1:08}.json"
+        return _version_file(self._known.number + 1)
 
     def _current(self) -> _Version:
         while self._folder.exists(self._next_version_file()):
@@ -199,8 +205,8 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(columns or self._known.columns))
         return reader.parquet(*(f"{self._folder.path}/{name}" for name in folders))
 
-    def _write(self, df: DataFrame) -> dict[str, int]:
-        name = f"data/{self._known.number + 1:08}-{uuid.uuid4().hex[:8]}"
+    def _write(self, df: DataFrame, suffix: str) -> dict[str, int]:
+        name = f"data/{self._known.number + 1:08}-{uuid.uuid4().hex[:8]}{suffix}"
         path = f"{self._folder.path}/{name}"
         if self._known.partition_by is None:
             df.write.parquet(path)
@@ -216,12 +222,13 @@ class StoredTable:
         kept: dict[str, int],
         load: Load | None,
         check: Callable[[DataFrame], None] | None = None,
+        suffix: str = "",
     ) -> list[str]:
         """Write ``df``, make it and the ``kept`` folders the next version, and name its folders."""
         before, version_file = self._known, self._next_version_file()
         if kept:
             df = check_columns(df, before.columns, self._folder.path)
-        columns, written = dict(df.dtypes), self._write(df)
+        columns, written = dict(df.dtypes), self._write(df, suffix)
         if check:
             check(self._scan(written, columns))
         loads = dict(before.loads)

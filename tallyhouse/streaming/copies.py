@@ -1,21 +1,52 @@
-"""Dropping repeated deliveries from a stream while remembering only recent rows."""
+"""Counting each device reading once in a stream, however late its copies come.
 
-from collections.abc import Iterator, Sequence
+Readings are told apart by ``device_id`` and the device's counter ``seq``, and copies agree in ``ts``.
+What has been seen is stored as one bitmap for each day, device and block of 32,768 counter values.
+A batch so reads a few rows for each device, not the keys of all earlier readings.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.session import cached
+from tallyhouse.sources.stored import Load, StoredTable, by_utc_day
+from tallyhouse.streaming.runner import Store
 
-def drop_recent_copies(stream: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
-    """Each row once. A row whose ``time`` is more than ``seconds`` behind the stream is dropped.
+_BLOCK_KEYS = ["_day", "device_id", "_block"]
+_BLOCK_BITS = 15
+_IS_MARKED = "bit_get(int(conv(hex(substr(_seen, int(_bit div 8) + 1, 1)), 16, 10)), int(_bit % 8)) = 1"
 
-    Spark sends all copies of a row to one task and does not reduce them on the way, so a flood of
-    them is first thinned out where it is read.
+
+def _with_block(readings: DataFrame) -> DataFrame:
+    return readings.withColumns(
+        {
+            "_day": F.expr(by_utc_day("ts")),
+            "_block": F.shiftright("seq", _BLOCK_BITS),
+            "_bit": F.pmod("seq", 1 << _BLOCK_BITS),
+        }
+    )
+
+
+def _unite(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(_BLOCK_KEYS).agg(F.bitmap_or_agg("_seen").alias("_seen"))
+
+
+def once_each(store: Store, seen_dir: str) -> Store:
+    """Make ``store`` get only the readings of a batch that no earlier one held, without their copies.
+
+    They are marked as seen last, so a batch that is stopped halfway finds the same readings new again.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def store_new(batch: DataFrame, load: Load) -> None:
+        seen, placed = StoredTable(batch.sparkSession, seen_dir, "_day"), _with_block(batch)
+        new = placed
+        if seen.exists():
+            # Bitmaps are far smaller on disk than in memory, which could mislead Spark into a broadcast.
+            marks = seen.read(seen.partitions_of(placed)).hint("merge")
+            new = lookup_join(placed, marks, _BLOCK_KEYS, spread_by=["seq"]).where(f"({_IS_MARKED}) IS NOT TRUE")
+        with cached(new.select(batch.columns).dropDuplicates(["device_id", "seq"])) as distinct:
+            store(distinct, load)
+        seen.merge(placed.groupBy(_BLOCK_KEYS).agg(F.bitmap_construct_agg("_bit").alias("_seen")), _unite, load)
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    return thinned.withWatermark(time, f"{seconds} seconds").dropDuplicatesWithinWatermark(list(keys))
+    return store_new

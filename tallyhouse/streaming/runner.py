@@ -23,14 +23,19 @@ from tallyhouse.sources.stored import Load, StoredTable
 class Pace:
     """How a stream advances. By default it works through what has arrived and then stops.
 
-    With ``every``, such as ``"1 minute"``, it keeps running. ``files_per_batch`` bounds a batch.
+    With ``every``, such as ``"1 minute"``, it keeps running. A batch is bounded by
+    ``files_per_batch`` or else by ``bytes_per_batch``, so that a stop does not undo a whole backlog.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = 256 << 30
 
 
 CATCH_UP = Pace()
+ALL_AT_ONCE = Pace(bytes_per_batch=None)
+
+Store = Callable[[DataFrame, Load], None]
 
 
 def stream_parquet(spark: SparkSession, path: str, columns: Mapping[str, str], pace: Pace) -> DataFrame:
@@ -38,6 +43,8 @@ def stream_parquet(spark: SparkSession, path: str, columns: Mapping[str, str], p
     reader = spark.readStream.schema(ddl(columns))
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    elif pace.bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so one file is named by a pattern.
         parent, slash, name = path.rpartition("/")
@@ -52,7 +59,7 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, pace: Pace) ->
 
 def run_stream(
     stream: DataFrame,
-    store: Callable[[DataFrame, Load], None],
+    store: Store,
     result: StoredTable,
     progress_dir: str,
     pace: Pace,

@@ -1,22 +1,17 @@
 """The usual ways in which a stream keeps a stored table current. Each returns the final table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.stored import Load, StoredTable
-from tallyhouse.streaming.runner import Pace, run_stream
+from tallyhouse.streaming.copies import once_each
+from tallyhouse.streaming.runner import Pace, Store, run_stream
 
 
-def append_once(
-    stream: DataFrame, keys: Sequence[str], table: StoredTable, progress_dir: str, pace: Pace
-) -> DataFrame:
-    """Append each key's row the first time that it arrives."""
-
-    def store(batch: DataFrame, load: Load) -> None:
-        table.append_unseen(batch, keys, load)
-
-    return run_stream(stream, store, table, progress_dir, pace)
+def run_on_new_readings(stream: DataFrame, store: Store, table: StoredTable, output_dir: str, pace: Pace) -> DataFrame:
+    """Hand each device reading to ``store`` once, keeping ``seen`` and ``progress`` in the output folder."""
+    return run_stream(stream, once_each(store, f"{output_dir}/seen"), table, f"{output_dir}/progress", pace)
 
 
 def keep_reduced(

@@ -60,3 +60,11 @@ def test_break_even_rate_of_a_single_late_cost(spark, tmp_path):
     rows = [scenario(year, failure_rate=[0.0] * (year - 1) + [1.9], **free_start) for year in (1, 2, 600)]
     rates = tuples(costs.break_even_discount_rate(spark, deliver(tmp_path, "cost_scenarios", rows)))
     assert rates == [(year, pytest.approx(1.9 ** (1 / year) - 1, abs=1e-12)) for year in (1, 2, 600)]
+
+
+def test_a_budget_sums_its_usable_scenarios_by_year(spark, tmp_path):
+    size = {"budget_id": 7, "pot_candidates": 10.0, "mean_length": 10.0, "replacement_cost": 10.0, "cost_ratio": 0.5}
+    shares = {"reject_rate": 0.25, "accept_rate": 0.75, "replacement_rate": [1.0], "failure_rate": [0.5, 0.0]}
+    rows = [scenario(n, **size, **shares, discount_rate=rate) for n, rate in enumerate([0.0, 1.0, -1.0])]
+    budget = costs.portfolio_yearly_budget(spark, deliver(tmp_path, "cost_scenarios", rows))
+    assert tuples(budget) == [(7, 0, 2, 750, 750), (7, 1, 2, 1250, 625 + 312.5), (7, 2, 2, 0, 0)]

@@ -57,6 +57,8 @@ def test_job_matches_its_sql(compare_on_every_input, job, query):
     [
         (outbreak.case_panel_extract, sql.CASE_PANEL_EXTRACT, ["location", "date"]),
         (outbreak.infection_rate, sql.INFECTION_RATE, ["location", "date"]),
+        (outbreak.case_fatality_rate, sql.CASE_FATALITY_RATE, ["location", "date"]),
+        (outbreak.infection_snapshot, sql.INFECTION_SNAPSHOT, ["percentage"]),
         (outbreak.death_snapshot, sql.DEATH_SNAPSHOT, ["percentage"]),
         (outbreak.peak_infection_rate, sql.PEAK_INFECTION_RATE, ["percentage"]),
         (outbreak.continent_peak_deaths, sql.CONTINENT_PEAK_DEATHS, ["peak_deaths"]),
@@ -115,19 +117,47 @@ def test_view_sees_rows_that_arrive_after_it_was_defined(spark, tmp_path, tempor
     assert tuples(spark.table(view), "date", "running_vaccinations") == [(MAY, 3), (JUNE, 5)]
 
 
-def test_refresh_revises_later_totals_and_leaves_earlier_months_alone(spark, tmp_path):
+def test_refresh_revises_later_totals_and_leaves_earlier_months_and_other_locations_alone(spark, tmp_path):
     def refresh(*import_dates):
         return outbreak.vaccination_coverage_refresh(spark, f"{tmp_path}/in", f"{tmp_path}/out", import_dates)
 
     panels(tmp_path / "in", map(case, [MARCH, MAY, JUNE]), [doses(MARCH, "1"), doses(JUNE, "100")])
+    panels(tmp_path / "in", [case(JUNE, location="B")], [doses(JUNE, "500", location="B")])
     before = set(refresh().inputFiles())
     panels(tmp_path / "in", [], [doses(MAY, "10", loaded_at=JUNE.replace(microsecond=1))])
 
     coverage = run_with_stops(refresh)
 
-    assert tuples(coverage, "date", "running_vaccinations") == [(MARCH, 1), (MAY, 11), (JUNE, 111)]
-    assert ["202403" in path for path in before & set(coverage.inputFiles())] == [True]
-    assert refresh(date(2024, 4, 1)).inputFiles() == coverage.inputFiles()
+    assert tuples(coverage, "date", "running_vaccinations") == [(MARCH, 1), (MAY, 11), (JUNE, 111), (JUNE, 500)]
+    written = spark.read.parquet(*set(coverage.inputFiles()) - before)
+    assert set(tuples(written, "location", "date")) == {("A", MAY), ("A", JUNE)}
+    assert set(refresh(date(2024, 4, 1)).inputFiles()) == set(coverage.inputFiles())
+
+
+def test_refresh_takes_rows_that_land_after_their_import_was_applied(spark, tmp_path):
+    def totals_after(folder, cases, vaccinations):
+        data_dir = panels(tmp_path / folder, cases, vaccinations)
+        outbreak.vaccination_coverage_refresh(spark, data_dir, f"{tmp_path}/out", ())
+        return sorted(row.running_vaccinations for row in outbreak.stored_coverage(spark, f"{tmp_path}/out").collect())
+
+    assert totals_after("growing", [case(MARCH), case(APRIL), case(MAY)], [doses(APRIL, "1")]) == [1]
+    assert totals_after("growing", [], [doses(MAY, "5"), doses(APRIL, "1")]) == [2, 2, 7]
+    assert totals_after("one import", [], [doses(MARCH, "10")]) == [10, 12, 12, 17]
+
+
+def test_upsert_keeps_the_latest_import_whole_and_the_greatest_among_equals(spark, tmp_path):
+    july = datetime(2024, 7, 1)
+    corrected = [case(MAY, total_cases=9.0, new_deaths="1"), case(MAY, total_cases=2.0, loaded_at=july)]
+    tied = [case(JUNE, total_cases=float("nan")), *(case(JUNE, total_cases=3.0, new_deaths=n) for n in ("10", "9"))]
+    panel = outbreak.case_panel_upsert(spark, deliver(tmp_path, "daily_cases", corrected + tied))
+    assert tuples(panel, "date", "total_cases", "new_deaths") == [(MAY, 2, None), (JUNE, 3, "9")]
+
+
+def test_import_check_counts_repeated_and_unmatched_dates_and_bad_cells(spark, tmp_path):
+    cases = [case(MARCH, total_deaths="1,204", new_deaths="12.0"), case(APRIL, new_deaths=" "), case(APRIL)]
+    given = [doses(APRIL, " +7"), doses(MAY, "n/a"), doses(MAY, "n/a"), doses(JUNE, None, location="a")]
+    checked = outbreak.panel_import_check(spark, panels(tmp_path, cases, given))
+    assert tuples(checked) == [("A", 3, 3, 2, 1, 1, 4), ("a", 0, 1, 0, 0, 1, 0)]
 
 
 def test_refresh_from_nothing_survives_stops(spark, awkward_dir, tmp_path):

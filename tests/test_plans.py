@@ -60,3 +60,21 @@ def test_thickness_check_reads_five_of_the_105_fields(spark, sample_dir):
 def test_duplicates_are_reduced_before_they_are_shuffled(spark, sample_dir):
     plan = physical_plan(distinct_sales(read_input(spark, sample_dir, "property_sales")))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_coverage_samples_each_panel_once_and_joins_once_under_skew(spark, awkward_dir, small_pieces):
+    history, listeners = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    spark.sparkContext.setJobDescription("skewed coverage")
+    coverage = outbreak.vaccination_coverage(spark, awkward_dir)
+    coverage.collect()
+    spark.sparkContext.setJobDescription(None)
+    listeners.waitUntilEmpty()
+    runs = history.executionsList()
+    own = [run for run in map(runs.apply, range(runs.size())) if run.description() == "skewed coverage"]
+    reads = [set(re.findall(r"daily_(\w+)\.parquet", run.physicalPlanDescription())) for run in own]
+    assert "_slice" in physical_plan(coverage)
+    assert list(filter(None, reads)) == [{"cases"}, {"vaccinations"}, {"cases", "vaccinations"}]
+
+
+def test_cleaning_summary_fills_the_addresses_once(spark, sample_dir):
+    assert physical_plan(register.property_cleaning_summary(spark, sample_dir)).count("Join") == 1

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.plans import register
 from tallyhouse.plans.register import sql
 from tallyhouse.plans.register.cleaning import clean_sales, confirm_no_duplicates, fill_addresses
+from tallyhouse.sources import revised
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.stored import read_table
 from tests.support import assert_same_rows, deliver, each_job, run_with_stops, tuples
@@ -60,16 +61,47 @@ def test_fill_changes_nothing_else_and_nothing_the_second_time(spark, awkward_di
     assert_same_rows(fill_addresses(stored).drop("donor_id").toArrow(), stored.toArrow())
 
 
-def test_later_loads_bring_back_change_and_displace_rows(spark, tmp_path):
+def test_later_loads_bring_back_change_and_displace_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revised, "MAX_REVISIONS", 3)
+
     def merge():
         return register.property_sales_merge(spark, f"{tmp_path}/in", f"{tmp_path}/out", ())
 
     def after(*rows):
         deliver(tmp_path / "in", "property_sales", rows)
         sales = run_with_stops(merge)
-        assert merge().inputFiles() == sales.inputFiles()
+        assert set(merge().inputFiles()) == set(sales.inputFiles())
         return tuples(sales, "unique_id", "property_address")
 
     assert after(sale(5, "Old"), sale(6, None), sale(9, "Far", parcel_id="q")) == [(5, "Old"), (9, "Far")]
     assert after(sale(2, "New", sale_price=1.0)) == [(2, "New"), (5, "Old"), (6, "New"), (9, "Far")]
     assert after(sale(1, "Old")) == [(1, "Old"), (2, "New"), (9, "Far")]
+
+
+def test_a_load_writes_only_the_sales_of_its_own_parcels(spark, tmp_path):
+    def merge(rows):
+        data_dir = deliver(tmp_path / "in", "property_sales", rows)
+        return register.property_sales_merge(spark, data_dir, f"{tmp_path}/out", ())
+
+    before = merge(sale(n, "Here", parcel_id=str(n // 2), sale_price=float(n)) for n in range(1000))
+    after = merge(sale(1000 + n, None, parcel_id=str(n), sale_price=-1.0) for n in range(10))
+    assert after.count() == 1010
+    assert spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() == 30
+
+
+def test_audits_of_a_small_register(spark, tmp_path):
+    first, second = date(2022, 6, 1), date(2022, 6, 8)
+    rows = [
+        sale(1, None, sold_as_vacant="y ", loaded_on=second),
+        sale(2, "A", sold_as_vacant=" Y", sale_date=datetime(2022, 5, 1, 9), owner_address="a.b,c,d,e"),
+        sale(3, "A", sold_as_vacant=" Y", owner_address="a.b,c,d"),
+        sale(4, "a"),
+        sale(5, None, parcel_id=None),
+    ]
+    data_dir = deliver(tmp_path, "property_sales", rows)
+    duplicates = register.duplicate_sales_audit(spark, data_dir)
+    assert tuples(duplicates, "unique_id", "kept_id", "row_num") == [(2, 1, 2), (3, 1, 3)]
+    summary = register.property_cleaning_summary(spark, data_dir)
+    assert tuples(summary) == [(first, 4, 0, 1, 0, 1, 2, 2), (second, 1, 1, 0, 1, 0, 0, 1)]
+    rarest_first = register.vacant_flag_counts(spark, data_dir).collect()
+    assert rarest_first == [(None, 0, None), ("y ", 1, "Yes"), (" Y", 2, " Y")]

@@ -90,6 +90,24 @@ def test_expiring_monitor_forgets_idle_devices_and_drops_stale_readings(spark, t
     log, remembered = arrive(distance(3, 40, 5), distance(4, 50, 201), distance(2, 50, 202, device_id=2))
     assert log == [(1, 1, 1, False), (1, 4, 1, False), (2, 1, 1, False), (2, 2, 2, True)]
     assert remembered == [(1,), (2,)]
+    assert tuples(read_table(spark, f"{tmp_path}/out/refused"), "seq", "reason") == [(2, "stale"), (3, "overtaken")]
+
+
+def test_a_jump_is_a_rise_over_the_previous_usable_reading_by_counter(spark, tmp_path):
+    rows = [distance(1, 50, 9), distance(2, None, 0), distance(5, 52.1, 3), distance(6, 54, 4), distance(7, 10, 5)]
+    data_dir = deliver(tmp_path, "sensor_readings", [*rows * 2, distance(8, 99, 6, device_id=2)])
+    (jump,) = tuples(sensors.jump_alerts(spark, data_dir), "seq", "distance_cm", "previous_cm")
+    assert jump == pytest.approx((5, 52.1, 50))
+
+
+def test_each_start_is_judged_by_its_first_ready_battery_reading(spark, tmp_path):
+    def battery(seq, value, second):
+        return distance(seq, None, second) | {"metric": "battery", "value": value}
+
+    first_run = [distance(1, 50, 0), battery(2, 0, 1), battery(3, 139, 601), battery(4, 160, 602)]
+    later_runs = [battery(5, 140, 1203), battery(6, 0, 2000), distance(7, 50, 3000)]
+    starts = sensors.battery_startup_check(spark, deliver(tmp_path, "sensor_readings", first_run + later_runs))
+    assert tuples(starts, "start_seq", "battery", "status") == [(1, 139, "dead"), (5, 140, "ok"), (6, None, "unready")]
 
 
 def test_late_reading_joins_two_episodes_across_midnight(spark, tmp_path):

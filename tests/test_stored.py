@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.upkeep import parquet_folders
 from tallyhouse.sources import stored
 from tallyhouse.sources.inputs import SchemaMismatch
 from tallyhouse.sources.stored import Load, StoredTable, read_table, write_table
@@ -50,10 +51,11 @@ def test_a_load_is_appended_once_and_can_be_read_again(spark, table, tmp_path):
     assert ids(table.read()) == [0, 1, 9, 10]
 
 
-def test_only_unseen_keys_are_appended(spark, table):
-    table.append_unseen(spark.range(12).union(spark.range(3)), ["id"])
-    assert ids(table.append_unseen(spark.range(10, 14), ["id"])) == [12, 13]
-    assert ids(table.read()) == list(range(14))
+def test_other_tools_can_read_the_current_rows_in_place(spark, tmp_path):
+    for rows in range(1, 7):
+        write_table(spark.range(rows), str(tmp_path))
+        ((folder,),) = parquet_folders(spark, str(tmp_path)).collect()
+        assert spark.read.parquet(folder).count() == rows
 
 
 def test_merge_rewrites_only_the_partitions_that_it_touches(spark, table, tmp_path):
@@ -105,3 +107,8 @@ def test_endless_appends_compact_themselves_and_still_know_their_last_load(spark
         table.append(spark.range(number, number + 1), Load("feed", number))
     assert (ids(table.read()), len(table.read().inputFiles())) == ([0, 1, 2], 1)
     assert ids(table.append(spark.range(2, 3), Load("feed", 2))) == [2]
+    gathered = set(table.read().inputFiles())
+    for number in range(3, 6):
+        table.append(spark.range(number, number + 1))
+    assert ids(table.read()) == list(range(6))
+    assert gathered < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 2

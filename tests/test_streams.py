@@ -10,9 +10,10 @@ from tallyhouse.plans.networks import sql as networks_sql
 from tallyhouse.plans.outbreak import sql as outbreak_sql
 from tallyhouse.plans.sensors import sql as sensors_sql
 from tallyhouse.plans.trackers import sql as trackers_sql
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import Load, StoredTable, read_table
+from tallyhouse.streaming.copies import once_each
 from tallyhouse.streaming.runner import Pace
-from tests.support import assert_matches_sql, deliver, input_rows, run_sql, run_with_stops
+from tests.support import assert_matches_sql, deliver, input_rows, run_sql, run_with_stops, tuples
 
 
 def any_order(row):
@@ -89,3 +90,27 @@ def test_paced_stream_picks_up_files_while_it_runs(spark, awkward_dir, tmp_path)
             query.processAllAvailable()
             query.stop()
         running.join()
+
+
+def test_only_unseen_readings_are_passed_on_and_their_record_stays_small(spark, tmp_path):
+    passed = []
+    store = once_each(lambda batch, load: passed.append(tuples(batch, "device_id", "seq")), str(tmp_path))
+
+    def arrive(device_id, numbers):
+        rows = spark.createDataFrame([(device_id, seq) for seq in numbers], "device_id bigint, seq bigint")
+        store(rows.selectExpr("*", "timestamp_seconds(0) AS ts"), Load("feed", len(passed)))
+        return [seq for _, seq in passed[-1]]
+
+    edges = [-(2**63), -32769, -1, 0, 7, 8, 32767, 32768, 2**63 - 1]
+    assert arrive(1, edges * 2) == edges
+    assert arrive(1, [*edges, *range(5000)]) == [seq for seq in range(5000) if seq not in edges]
+    assert arrive(2, [7]) == [7]
+    assert read_table(spark, str(tmp_path)).count() == 7
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_bytes(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        data_dir = deliver(tmp_path / "in", "sensor_readings", input_rows(awkward_dir, "sensor_readings"))
+    outbox = sensors.proximity_alert_outbox(spark, data_dir, f"{tmp_path}/out", Pace(bytes_per_batch=1))
+    assert_matches_sql(outbox, sensors_sql.PROXIMITY_MESSAGES, awkward_dir)
+    assert (tmp_path / "out" / "progress" / "commits" / "1").exists()

@@ -54,3 +54,10 @@ def test_servo_stops_at_its_limit_and_uses_only_earlier_sweeps(spark, tmp_path):
     ]
     commands = trackers.tracker_servo_commands(spark, deliver(tmp_path, "light_readings", rows))
     assert tuples(commands.drop("device_id")) == [(1, None, None), (3, -1, 0), (5, 1, 0)]
+
+
+def test_coverage_counts_grid_cells_and_readings_without_a_baseline(spark, tmp_path):
+    sweep = [reading(1, "sweep"), reading(2, "sweep", alt=2, az=4), reading(3, "sweep", alt=95)]
+    track = [reading(4, "track"), reading(5, "track", alt=93), reading(6, "track", az=5), reading(7, "track", az=None)]
+    coverage = trackers.calibration_coverage(spark, deliver(tmp_path, "light_readings", sweep + track * 2))
+    assert tuples(coverage) == [(1, 1, 246, 4, 2)]
