@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_divide
 from tallyhouse.operators.correlation import pearson, varies
+from tallyhouse.operators.skew import task_count
+from tallyhouse.session import materialize
 
 # The number of units that a bootstrap draws from.
 BOOTSTRAP_UNITS = 4096
 
+_COPIES_PER_ROW = 100_000
+
 
 def _slope(x: str, y: str) -> Column:
     return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
@@ -38,21 +42,28 @@ def _add_up(sums: DataFrame, key: str) -> DataFrame:
     return sums.groupBy(key).agg(*totals, F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def _resampled_lines(centred: DataFrame, rows: int, resamples: int, seed: int) -> DataFrame:
-    """The ``slope`` and ``intercept`` of each resample in which ``x`` varies."""
-    units = min(rows, BOOTSTRAP_UNITS)
-    if rows == units:
-        unit = F.row_number().over(Window.orderBy("x", "y")) - 1
-    else:
-        unit = F.floor(F.rand(seed) * units)
-    terms = centred.withColumn("unit", unit).selectExpr(
-        "unit", "1 AS n", "x", "y", "x * x AS xx", "x * y AS xy", "x AS low", "x AS high"
-    )
-    draws = centred.sparkSession.range(resamples * units).select(
+def _numbered_copies(pairs: DataFrame) -> DataFrame:
+    """The rows, with a ``copy`` number that tells equal ones apart wherever they are stored."""
+    counted = pairs.groupBy("x", "y").count()
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_ROW))))
+    # A flood of one row is counted in one place but dealt out again in many.
+    runs = runs.where("first = 1").union(runs.where("first > 1").repartition(task_count(pairs.sparkSession), "first"))
+    last = F.least("count", F.col("first") + _COPIES_PER_ROW - 1)
+    return runs.withColumn("copy", F.explode(F.sequence("first", last)))
+
+
+def _resampled_lines(pairs: DataFrame, mean_x: float, mean_y: float, resamples: int, seed: int) -> DataFrame:
+    """The ``slope`` and ``intercept``, about the means, of each resample in which ``x`` varies."""
+    unit = F.pmod(F.xxhash64("x", "y", "copy", F.lit(seed)), BOOTSTRAP_UNITS)
+    centred = _numbered_copies(pairs).withColumns({"unit": unit, "x": F.col("x") - mean_x, "y": F.col("y") - mean_y})
+    terms = centred.selectExpr("unit", "1 AS n", "x", "y", "x * x AS xx", "x * y AS xy", "x AS low", "x AS high")
+    filled = materialize(_add_up(terms, "unit").withColumn("unit", F.row_number().over(Window.orderBy("unit")) - 1))
+    units = filled.count()
+    draws = pairs.sparkSession.range(resamples * units).select(
         (F.col("id") % resamples).alias("resample"),
         F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(units)).alias("unit"),
     )
-    sums = _add_up(draws.join(F.broadcast(_add_up(terms, "unit")), "unit"), "resample").where("low < high")
+    sums = _add_up(draws.join(F.broadcast(filled), "unit"), "resample").where("low < high")
     lines = sums.withColumn("slope", F.expr("try_divide(xy - x * y / n, xx - x * x / n)"))
     return lines.select("slope", F.expr("(y - slope * x) / n AS intercept"))
 
@@ -62,9 +73,10 @@ def confidence_band(
 ) -> DataFrame:
     """The regression line with a bootstrap band, at evenly spaced values over the range of ``x``.
 
-    Resampling the rows would read them a thousand times. Instead they are dealt at random into
-    `BOOTSTRAP_UNITS` units, of which a line needs only the sums, and the units are resampled; that
-    gives the same spread. In a table with no more rows than that, each row is a unit.
+    Resampling the rows would read them a thousand times. Instead they are dealt into
+    `BOOTSTRAP_UNITS` units, of which a line needs only the sums, and the units that got any are
+    resampled; that gives the same spread. Rows are dealt by a hash of their values, so the band
+    does not depend on their order or their files.
     """
     pairs = df.dropna(subset=[x, y]).select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     columns = ["point", x, f"fitted_{y}", f"lower_{y}", f"upper_{y}"]
@@ -74,8 +86,7 @@ def confidence_band(
     if slope is None:
         return pairs.select(F.lit(0), "x", "y", "y", "y").limit(0).toDF(*columns)
 
-    centred = pairs.select((F.col("x") - mean_x).alias("x"), (F.col("y") - mean_y).alias("y"))
-    lines = _resampled_lines(centred, rows, resamples, seed)
+    lines = _resampled_lines(pairs, mean_x, mean_y, resamples, seed)
     at = low + (high - low) * F.col("point") / (points - 1)
     height = mean_y + F.col("intercept") + F.col("slope") * (at - mean_x)
     band = F.percentile(height, [(1 - level) / 2, (1 + level) / 2])

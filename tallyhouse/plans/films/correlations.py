@@ -35,10 +35,16 @@ def spearman_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spearman(read_films(spark, data_dir))
 
 
-def kendall_budget_gross(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kendall's exact tau-b of budget and revenue. A pair count beyond 64 bits is shown as null."""
+def kendall_budget_gross(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Kendall's exact tau-b of budget and revenue, with the pairs of films that agree and disagree.
+
+    The stored table ``kendall`` holds those counts as exact decimals. The result shows them as
+    64-bit integers, and so as null from about 4.3 billion films on.
+    """
+    exact = kendall(read_films(spark, data_dir), ["budget", "gross"])
+    stored = write_table(exact, f"{output_folder(spark, output_dir)}/kendall")
     counts = [F.col(name).try_cast("bigint").alias(name) for name in ("concordant", "discordant")]
-    return kendall(read_films(spark, data_dir), ["budget", "gross"]).select("n", *counts, "tau")
+    return stored.select("n", *counts, "tau")
 
 
 def kendall_correlations_approx(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:

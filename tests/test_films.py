@@ -9,7 +9,7 @@ from tallyhouse.plans.films import sql
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.stored import read_table
-from tests.support import assert_matches_sql, deliver, each_job, input_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, deliver, each_job, input_rows, run_sql, tuples
 from tests.test_rank_correlation import tau_by_all_pairs
 
 
@@ -107,6 +107,26 @@ def test_band_agrees_with_resampling_the_rows(spark, request, tables):
         assert band[name].between(least - 1e-9, most + 1e-9).all()
 
 
+def test_band_does_not_depend_on_the_order_of_rows_or_on_their_files(spark, large_sample_dir, tmp_path):
+    rows = input_rows(large_sample_dir, "movies")[::-1]
+    for part in range(3):
+        deliver(tmp_path, "movies", rows[part::3])
+    folders = large_sample_dir, str(tmp_path)
+    assert_same_rows(*(films.budget_gross_confidence_band(spark, folder).toArrow() for folder in folders))
+
+
+def test_kendall_stores_its_counts_as_decimals(spark, three_films_dir, tmp_path):
+    shown = films.kendall_budget_gross(spark, three_films_dir, f"{tmp_path}/out")
+    exact = read_table(spark, f"{tmp_path}/out/kendall").select("concordant", "discordant")
+    assert tuples(shown) == [(3, 2, 1, pytest.approx(1 / 3))] and tuples(exact) == [(2, 1)]
+    assert all(sql_type.startswith("decimal(38") for _, sql_type in exact.dtypes)
+
+
+def test_correlation_pairs_come_weakest_first_and_undefined_last(spark, three_films_dir):
+    correlations = [row.r for row in films.mixed_correlation_pairs(spark, three_films_dir).collect()]
+    assert correlations == pytest.approx([16 / math.sqrt(14 * 32)] * 2 + [1, 1] + [None] * 140)
+
+
 def test_no_band_without_two_budgets(spark, tmp_path, sample_dir):
     data_dir = deliver(tmp_path, "movies", [{"budget": 5.1, "gross": 1}, {"budget": 5.9, "gross": 2}])
     band = films.budget_gross_confidence_band(spark, data_dir)
