@@ -5,12 +5,25 @@ A job's options are the parameters of its function, and its help is the function
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import costs, films, inspections, networks, outbreak, register, sensors, trackers, upkeep
+from tallyhouse.plans import (
+    costs,
+    films,
+    inspections,
+    networks,
+    outbreak,
+    profiles,
+    register,
+    sensors,
+    trackers,
+    upkeep,
+)
 from tallyhouse.session import build_session
 from tallyhouse.sources.stored import write_table
 from tallyhouse.streaming.runner import Pace
@@ -21,6 +34,7 @@ SUBJECTS = {
     "outbreak": outbreak,
     "register": register,
     "films": films,
+    "profiles": profiles,
     "networks": networks,
     "inspections": inspections,
     "costs": costs,
@@ -29,18 +43,20 @@ SUBJECTS = {
     "upkeep": upkeep,
 }
 
+_TABLE_TYPES = (DataFrame, DataFrame | None)
 _OPTION_BY_TYPE = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "*"},
-    DataFrame | None: {"metavar": "PARQUET_PATH"},
+    Sequence[str]: {"nargs": "+"},
+    **dict.fromkeys(_TABLE_TYPES, {"metavar": "PARQUET_PATH"}),
 }
 
 
-def jobs_by_subject() -> dict[str, dict[str, Job]]:
-    return {subject: {name: getattr(module, name) for name in module.__all__} for subject, module in SUBJECTS.items()}
+def jobs_by_subject(modules: Mapping[str, ModuleType] = SUBJECTS) -> dict[str, dict[str, Job]]:
+    return {subject: {name: getattr(module, name) for name in module.__all__} for subject, module in modules.items()}
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -74,11 +90,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Mapping[str, ModuleType] = SUBJECTS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     subjects = parser.add_subparsers(required=True, metavar="SUBJECT")
-    for subject, jobs in jobs_by_subject().items():
-        commands = subjects.add_parser(subject, help=_summary(SUBJECTS[subject])).add_subparsers(
+    for subject, jobs in jobs_by_subject(modules).items():
+        commands = subjects.add_parser(subject, help=_summary(modules[subject])).add_subparsers(
             required=True, metavar="JOB"
         )
         for name, job in jobs.items():
@@ -88,16 +104,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _value(spark: SparkSession, option: inspect.Parameter, given: argparse.Namespace) -> object:
     if option.annotation is Pace:
-        return Pace(given.every, given.files_per_batch)
+        return replace(option.default, every=given.every, files_per_batch=given.files_per_batch)
     value = getattr(given, option.name)
-    return spark.read.parquet(value) if value and option.annotation == DataFrame | None else value
+    return spark.read.parquet(value) if value and option.annotation in _TABLE_TYPES else value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, modules: Mapping[str, ModuleType] = SUBJECTS) -> None:
+    given = build_parser(modules).parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
     result = given.job(spark, **{option.name: _value(spark, option, given) for option in _options(given.job)})
     if given.save:
         write_table(result, given.save)
     else:
-        result.show()
+        result.show(truncate=False)

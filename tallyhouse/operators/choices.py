@@ -76,11 +76,13 @@ def build_networks(
     keys: Sequence[str] = (),
     score: Score | None = None,
     unchosen_score: int = 0,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per group of respondents, whose ``nodes`` has an entry for every option, in order.
 
     An entry holds the ``node`` name, how many rows have ``chosen`` it, its summed score as
-    ``weight``, and as ``links`` how many rows chose it together with each other option.
+    ``weight``, and as ``links`` how many rows chose it together with each other option. Nodes are
+    called after their columns unless ``names`` are given.
     """
     points = score(F.col("text"), F.col("number")) if score else F.lit(0)
     tallies = (
@@ -108,7 +110,7 @@ def build_networks(
         links = F.transform(together, lambda rows, other: F.when(other != position, rows).otherwise(0))
         return F.struct(name.alias("node"), chosen.alias("chosen"), weight.alias("weight"), links.alias("links"))
 
-    return groups.select(*keys, F.transform(text_array(options), node).alias("nodes"))
+    return groups.select(*keys, F.transform(text_array(names or options), node).alias("nodes"))
 
 
 def dated_edges(df: DataFrame, options: Sequence[str], keys: Sequence[str], time: str) -> DataFrame:

@@ -32,19 +32,32 @@ def _keys(networks: DataFrame) -> list[str]:
     return [name for name in networks.columns if name != "nodes"]
 
 
+def _node_measures() -> list[Column | str]:
+    return [
+        "node",
+        "weight",
+        F.size(F.array_remove("links", 0)).cast("bigint").alias("degree"),
+        F.expr("aggregate(links, 0L, (total, rows) -> total + rows)").alias("edge_weight_sum"),
+        scale_between("weight", F.array_min("nodes.weight"), F.array_max("nodes.weight")).alias("scaled_weight"),
+    ]
+
+
 def node_table(networks: DataFrame, chosen_only: bool = False) -> DataFrame:
     """A row per node, with its ``degree`` and its weight scaled from 0 to 1 among the rows returned."""
     if chosen_only:
         networks = networks.withColumn("nodes", F.filter("nodes", lambda node: node["chosen"] > 0))
-    keys = _keys(networks)
-    nodes = networks.select(*keys, F.col("nodes.weight").alias("weights"), F.inline("nodes"))
+    return networks.select("*", F.inline("nodes")).select(*_keys(networks), *_node_measures())
+
+
+def adjacency_table(networks: DataFrame) -> DataFrame:
+    """The `node_table` with each node's ``position``, and its ``neighbours`` and ``edge_weights`` in order."""
+    nodes = networks.select("*", F.posexplode("nodes").alias("position", "own")).select("*", "own.*")
     return nodes.select(
-        *keys,
-        "node",
-        "weight",
-        F.size(F.array_remove("links", 0)).cast("bigint").alias("degree"),
-        F.expr("aggregate(links, 0L, (total, rows) -> total + rows)").alias("edge_weight_sum"),
-        scale_between("weight", F.array_min("weights"), F.array_max("weights")).alias("scaled_weight"),
+        *_keys(networks),
+        "position",
+        *_node_measures(),
+        F.expr("filter(nodes.node, (other, n) -> links[n] > 0)").alias("neighbours"),
+        F.array_remove("links", 0).alias("edge_weights"),
     )
 
 

@@ -12,7 +12,7 @@ from tallyhouse.plans.networks.cohorts import (
     cohort_option_centrality,
     cohort_option_components,
 )
-from tallyhouse.plans.networks.exports import priority_network, signed_score_network
+from tallyhouse.plans.networks.exports import priority_network, signed_score_network, survey_networks
 
 __all__ = [
     "cohort_network_layout",
@@ -24,5 +24,6 @@ __all__ = [
     "priority_network",
     "signed_score_answered",
     "signed_score_network",
+    "survey_networks",
     "survey_ranks_long",
 ]

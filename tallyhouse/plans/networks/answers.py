@@ -19,11 +19,12 @@ from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, stream_input
 FIRST_BAND_SHEET, LAST_BAND_SHEET, FULL_SHEET = "ranks_1_5", "ranks_11_15", "all_ranks"
 # The first and last rank that each sheet asks for.
 BANDS = {FIRST_BAND_SHEET: (1, 5), LAST_BAND_SHEET: (11, 15), FULL_SHEET: (1, 15)}
+# The options are columns 4 to 48 of an export, whatever they are called.
+OPTIONS = slice(3, 48)
 
 
 def option_columns(answers: DataFrame) -> list[str]:
-    """The options, which are columns 4 to 48 of an export whatever they are called."""
-    return answers.columns[3:48]
+    return answers.columns[OPTIONS]
 
 
 def cooccurrence_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,64 +1,122 @@
-"""From one CSV export of the questionnaire to a network that is ready to plot.
+"""From CSV exports of the questionnaire to networks that are ready to plot.
 
-Each job stores ``nodes``, with isolated options, and ``edges``, with a width and without pairs that
-never met. It returns the nodes.
+Options are taken by position and named after the export's own header. ``column_types`` are the SQL
+types of all its columns. Turn ``multi_line`` off if no cell holds a line break, so that a large
+file is shared among tasks.
+
+Each network is stored as ``nodes``, with isolated options, and ``edges``, with a width and without
+pairs that never met.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ranks import SIGNED_POINTS, band_points, signed_points
-from tallyhouse.operators.choices import build_networks
-from tallyhouse.operators.graphs import edge_table, node_table
-from tallyhouse.plans.networks.answers import option_columns
+from tallyhouse.operators.choices import Score, build_networks
+from tallyhouse.operators.graphs import adjacency_table, edge_table
+from tallyhouse.plans.networks.answers import BANDS, FIRST_BAND_SHEET, FULL_SHEET, LAST_BAND_SHEET, OPTIONS
 from tallyhouse.session import materialize, output_folder, run_together
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import read_csv_by_position
 from tallyhouse.sources.schemas import SURVEY_ANSWERS
 from tallyhouse.sources.stored import write_table
 
+STANDARD_TYPES = tuple(SURVEY_ANSWERS.values())
 # The area of a node's marker for each point of priority, and for each neighbour.
 SIZE_PER_POINT = 400
 SIZE_PER_NEIGHBOUR = 200
 
 
-def _store_plot(network: DataFrame, output_dir: str, *node_columns: Column | str) -> DataFrame:
-    network = materialize(network)
-    nodes = node_table(network).select("node", "weight", "degree", *node_columns)
-    edges = edge_table(network).withColumn("width", F.col("weight"))
+class _Plot(NamedTuple):
+    """How cells score, and the SQL for a node's size and colour."""
+
+    score: Score
+    unchosen_score: int
+    size: str
+    color: str
+
+
+_SIGNED_PLOT = _Plot(signed_points, -SIGNED_POINTS, f"degree * {SIZE_PER_NEIGHBOUR}", "scaled_weight")
+
+
+def _priority_plot(first_rank: int, last_rank: int) -> _Plot:
+    return _Plot(partial(band_points, first=first_rank, last=last_rank), 0, f"weight * {SIZE_PER_POINT}", "degree")
+
+
+def _store_network(
+    spark: SparkSession, csv_path: str, plot: _Plot, output_dir: str, column_types: Sequence[str], multi_line: bool
+) -> DataFrame:
+    """Store the network of one export, and return its nodes as stored."""
+    answers, header = read_csv_by_position(spark, csv_path, column_types, multi_line)
+    options, names = answers.columns[OPTIONS], header[OPTIONS]
+    network = materialize(build_networks(answers, options, (), plot.score, plot.unchosen_score, names))
+    nodes = adjacency_table(network).selectExpr(
+        f"position + {OPTIONS.start + 1} AS column_no",
+        "* EXCEPT (position, scaled_weight)",
+        f"{plot.size} AS node_size",
+        f"{plot.color} AS node_color",
+    )
     stored, _ = run_together(
-        network.sparkSession,
+        spark,
         lambda: write_table(nodes, f"{output_dir}/nodes"),
-        lambda: write_table(edges, f"{output_dir}/edges"),
+        lambda: write_table(edge_table(network).withColumn("width", F.col("weight")), f"{output_dir}/edges"),
     )
     return stored
 
 
 def priority_network(
-    spark: SparkSession, csv_path: str, first_rank: int, last_rank: int, output_dir: str | None = None
+    spark: SparkSession,
+    csv_path: str,
+    first_rank: int,
+    last_rank: int,
+    output_dir: str | None = None,
+    column_types: Sequence[str] = STANDARD_TYPES,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """The network of a one-band export, with nodes sized by priority and coloured by degree."""
-    answers = read_csv(spark, csv_path, SURVEY_ANSWERS)
-    score = partial(band_points, first=first_rank, last=last_rank)
-    return _store_plot(
-        build_networks(answers, option_columns(answers), score=score),
-        output_folder(spark, output_dir),
-        "edge_weight_sum",
-        (F.col("weight") * SIZE_PER_POINT).alias("node_size"),
-        F.col("degree").alias("node_color"),
-    )
+    """The nodes of a one-band export, sized by priority and coloured by degree."""
+    plot, output_dir = _priority_plot(first_rank, last_rank), output_folder(spark, output_dir)
+    nodes = _store_network(spark, csv_path, plot, output_dir, column_types, multi_line)
+    return nodes.select("node", "weight", "degree", "edge_weight_sum", "node_size", "node_color")
 
 
-def signed_score_network(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
-    """The network of the full export, with nodes sized by degree and coloured by signed score.
+def signed_score_network(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    column_types: Sequence[str] = STANDARD_TYPES,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The nodes of the full export, sized by degree and coloured by signed score.
 
     An option that a respondent left blank counts as ranked low.
     """
-    answers = read_csv(spark, csv_path, SURVEY_ANSWERS)
-    return _store_plot(
-        build_networks(answers, option_columns(answers), score=signed_points, unchosen_score=-SIGNED_POINTS),
-        output_folder(spark, output_dir),
-        (F.col("degree") * SIZE_PER_NEIGHBOUR).alias("node_size"),
-        F.col("scaled_weight").alias("node_color"),
-    )
+    nodes = _store_network(spark, csv_path, _SIGNED_PLOT, output_folder(spark, output_dir), column_types, multi_line)
+    return nodes.select("node", "weight", "degree", "node_size", "node_color")
+
+
+def survey_networks(
+    spark: SparkSession,
+    first_band_csv: str,
+    last_band_csv: str,
+    full_csv: str,
+    output_dir: str | None = None,
+    column_types: Sequence[str] = STANDARD_TYPES,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The whole analysis: the nodes of all three exports with their neighbours, stored by ``sheet``."""
+    output_dir = output_folder(spark, output_dir)
+    exports = [
+        (FIRST_BAND_SHEET, first_band_csv, _priority_plot(*BANDS[FIRST_BAND_SHEET])),
+        (LAST_BAND_SHEET, last_band_csv, _priority_plot(*BANDS[LAST_BAND_SHEET])),
+        (FULL_SHEET, full_csv, _SIGNED_PLOT),
+    ]
+
+    def nodes_of(sheet: str, csv_path: str, plot: _Plot) -> DataFrame:
+        nodes = _store_network(spark, csv_path, plot, f"{output_dir}/{sheet}", column_types, multi_line)
+        measures = ["column_no", "node", "weight", "degree", "node_size", F.col("node_color").cast("double")]
+        return nodes.select(F.lit(sheet).alias("sheet"), *measures, "neighbours", "edge_weights")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(nodes_of, *export) for export in exports)))

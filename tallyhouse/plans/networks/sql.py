@@ -93,6 +93,19 @@ FROM (
     FROM {_nodes("all_ranks", _SIGNED_POINTS)}
 )"""
 
+EXPORT_NODES = f"""
+WITH nodes AS (
+    SELECT 'ranks_1_5' AS sheet, * EXCLUDE (edge_weight_sum) FROM ({FIRST_BAND_NODES})
+    UNION ALL SELECT 'ranks_11_15', * EXCLUDE (edge_weight_sum) FROM ({LAST_BAND_NODES})
+    UNION ALL SELECT 'all_ranks', * FROM ({SIGNED_NODES})
+), links AS (
+    SELECT sheet, node, list(other ORDER BY other) AS others, list(meetings ORDER BY other) AS meetings
+    FROM (SELECT sheet, node, other, count(*) AS meetings FROM {_MEETINGS} GROUP BY ALL) GROUP BY ALL
+)
+SELECT sheet, node[5:]::INT + 3 AS column_no, node, weight, degree, node_size, node_color,
+    coalesce(others, []) AS neighbours, coalesce(meetings, []) AS edge_weights
+FROM nodes LEFT JOIN links USING (sheet, node)"""
+
 _PIECES = f"(SELECT *, unnest(coalesce(string_split(text, ','), [NULL])) AS piece FROM {_CHOSEN})"
 
 ANSWERED_SCORES = f"""

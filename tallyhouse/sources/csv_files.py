@@ -1,11 +1,12 @@
 """CSV files with a header, read and written so that awkward text survives."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ddl
+from tallyhouse.functions.times import MICROSECOND_FORMATS
 from tallyhouse.sources.stored import write_table
 
 # Quotes are doubled, as spreadsheets do, so a backslash is an ordinary character.
@@ -15,7 +16,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {**DIALECT, "quoteAll": True, "lineSep": "\n"}
+WRITE_OPTIONS = {**DIALECT, **MICROSECOND_FORMATS, "quoteAll": True, "lineSep": "\n"}
 
 _MALFORMED = "malformed_record"
 
@@ -25,27 +26,47 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
-def csv_reader(spark: SparkSession, line_ending: str = "\n") -> DataFrameReader:
-    """Fields may span lines, so a file is read by one task: deliver large tables as many files."""
-    # Naming the line ending keeps Spark from rewriting the line breaks inside fields.
-    return spark.read.options(**DIALECT, multiLine=True, lineSep=line_ending, enforceSchema=False)
+def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+    """A reader for files that may each have their own line ending.
 
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """The line ending of a delivery, as its first header shows it."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+    With ``multi_line``, fields may hold line breaks, and so a file is read by one task.
+    """
+    return spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files, failing on a malformed record or a header that differs from ``columns``.
 
     Empty fields are null. Without ``columns`` the types are inferred, which takes an extra pass.
     """
-    reader = csv_reader(spark, _line_ending(spark, path)).option("mode", "FAILFAST")
+    reader = csv_reader(spark, multi_line).option("mode", "FAILFAST")
     return reader.csv(path, inferSchema=True) if columns is None else reader.csv(path, schema=ddl(columns))
 
 
+def read_csv_by_position(
+    spark: SparkSession, path: str, types: Sequence[str] | None = None, multi_line: bool = True
+) -> tuple[DataFrame, list[str]]:
+    """The rows of CSV files in columns ``c1``, ``c2`` and so on, and what the header calls those.
+
+    Columns are text unless their ``types`` are given. All files must have the same header, which is
+    checked unless it has empty or repeated names.
+    """
+    first_record = csv_reader(spark, multi_line).csv(path, header=False).first()
+    if first_record is None:
+        raise ValueError(f"no header in {path}")
+    header = [name or "" for name in first_record]
+    types = types or ["string"] * len(header)
+    if len(types) != len(header):
+        raise ValueError(f"{path} has {len(header)} columns, not {len(types)}")
+    positions = [f"c{number}" for number in range(1, len(header) + 1)]
+    if len({name.lower() for name in header} - {""}) == len(header):
+        return read_csv(spark, path, dict(zip(header, types)), multi_line).toDF(*positions), header
+    reader = csv_reader(spark, multi_line).options(mode="FAILFAST", enforceSchema=True)
+    return reader.csv(path, schema=ddl(dict(zip(positions, types)))), header
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -59,7 +80,7 @@ def load_csv(
     Every file's header must match ``columns``. Malformed records are stored at ``malformed_path``
     with the name of their file. The files are read a second time only if there are any.
     """
-    reader = csv_reader(spark, _line_ending(spark, path))
+    reader = csv_reader(spark)
     records = reader.csv(path, schema=ddl({**columns, _MALFORMED: "string"}), columnNameOfCorruptRecord=_MALFORMED)
     seen = Observation()
     counted = records.observe(seen, F.count(_MALFORMED).alias("malformed"))

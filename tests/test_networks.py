@@ -70,8 +70,37 @@ def test_priority_network_matches_its_sql(spark, data_dir, tmp_path, first, last
 
 
 def test_signed_network_matches_its_sql(spark, data_dir, tmp_path):
-    nodes = networks.signed_score_network(spark, export(spark, data_dir, "all_ranks", tmp_path / "csv"))
-    assert_matches_sql(nodes, sql.SIGNED_NODES, data_dir)
+    csv_path = export(spark, data_dir, "all_ranks", tmp_path / "csv")
+    assert_matches_sql(networks.signed_score_network(spark, csv_path, f"{tmp_path}/out"), sql.SIGNED_NODES, data_dir)
+    edges = f"SELECT n1, n2, weight, weight AS width FROM ({sql.DATED_EDGES}) WHERE sheet = 'all_ranks'"
+    assert_matches_sql(read_table(spark, f"{tmp_path}/out/edges"), edges, data_dir)
+
+
+def test_whole_analysis_matches_its_sql(spark, awkward_dir, tmp_path):
+    paths = [export(spark, awkward_dir, sheet, tmp_path / sheet) for sheet in ("ranks_1_5", "ranks_11_15", "all_ranks")]
+    assert_matches_sql(networks.survey_networks(spark, *paths), sql.EXPORT_NODES, awkward_dir)
+
+
+def test_options_are_named_after_any_header(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('id,,,"Q.1, ""a""",Same,same\n1,,,1,2,\n2,,,5,1,3\n')
+    options = {"column_types": ["string"] * 4 + ["double"] * 2, "multi_line": False}
+    networks.priority_network(spark, f"{tmp_path}/export.csv", 1, 5, f"{tmp_path}/out", **options)
+    nodes = read_table(spark, f"{tmp_path}/out/nodes")
+    assert tuples(nodes, "column_no", "node", "weight", "neighbours", "edge_weights") == [
+        (4, 'Q.1, "a"', 6, ["Same", "same"], [2, 1]),
+        (5, "Same", 9, ['Q.1, "a"', "same"], [2, 1]),
+        (6, "same", 3, ['Q.1, "a"', "Same"], [1, 1]),
+    ]
+
+
+def test_each_cohort_stores_its_own_edges(spark, tmp_path):
+    both = {"opt_01": "1", "opt_11": 99}
+    rows = [*[answer("ranks_1_5", **both)] * 2, answer("ranks_1_5", None, **both, opt_12=0), answer(**both)]
+    networks.cohort_networks(spark, deliver(tmp_path / "in", "survey_answers", rows), f"{tmp_path}/out")
+    assert tuples(read_table(spark, f"{tmp_path}/out/edges")) == [
+        ("ranks_1_5", None, "opt_01", "opt_11", 1),
+        ("ranks_1_5", 1, "opt_01", "opt_11", 2),
+    ]
 
 
 def test_blanks_and_single_text_ranks_matter_only_to_the_answered_score(spark, tmp_path):

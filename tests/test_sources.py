@@ -42,6 +42,17 @@ def test_spreadsheet_exports_load(spark, tmp_path):
     assert tuples(table) == [("a", 1, "x"), ("b", 2, "two\nlines")]
 
 
+def test_files_of_one_delivery_may_differ_in_their_line_endings(spark, tmp_path):
+    table = load(spark, tmp_path, first='name,n,note\na,1,"x\r\ny"\n', second='name,n,note\r\nb,2,"z"\r\nc,3,\r\n')
+    assert tuples(table) == [("a", 1, "x\r\ny"), ("b", 2, "z"), ("c", 3, None)]
+
+
+def test_a_large_file_without_line_breaks_in_its_fields_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,n,note\n" + f"a,1,{'x' * 1000}\n" * 10_000)
+    rows = read_csv(spark, str(tmp_path), COLUMNS, multi_line=False)
+    assert rows.rdd.getNumPartitions() > 1 and rows.where("n = 1").count() == 10_000
+
+
 def test_a_wrong_header_in_any_file_stops_the_load(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         load(spark, tmp_path, good="name,n,note\na,1,x\n", swapped="note,n,name\nx,1,a\n")
