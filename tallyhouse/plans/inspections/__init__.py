@@ -8,6 +8,7 @@ from tallyhouse.plans.inspections.limits import (
     unmatched_spec_keys,
 )
 from tallyhouse.plans.inspections.orders import (
+    file_orders,
     inspection_report,
     order_report_catch_up,
     order_report_routing,
@@ -18,6 +19,7 @@ from tallyhouse.plans.inspections.orders import (
 from tallyhouse.plans.inspections.staging import (
     assign_entry_ids,
     inspection_append,
+    inspection_number_and_append,
     inspection_staging_rejects,
     next_entry_id,
 )
@@ -27,7 +29,9 @@ __all__ = [
     "apply_spec_limits",
     "assign_entry_ids",
     "covering_thickness_check",
+    "file_orders",
     "inspection_append",
+    "inspection_number_and_append",
     "inspection_report",
     "inspection_staging_rejects",
     "inspection_verdict_model",

@@ -17,21 +17,23 @@ from tallyhouse.sources.stored import write_table
 
 SPEC_KEYS = ["cable_description", "customer"]
 
-# The measurement that each limit applies to. Those named ``_min_limit`` are minimums, the rest maximums.
-MEASUREMENT_BY_LIMIT = {
-    "conductor_od_min_limit": "conductor_od_average",
-    "conductor_od_max_limit": "conductor_od_average",
-    "overall_od_min_limit": "overall_od_average",
-    "overall_od_max_limit": "overall_od_average",
-    "shield_min_limit": "shield_min",
-    "xlpe_min_limit": "xlpe_min",
-    "tracking_min_limit": "tracking_min",
-    "xlpe_tracking_min_limit": "xlpe_tracking_min",
-    "covering_min_limit": "layers_min",
-    "tracking_elongation_ums_limit": "tracking_elongation_average",
-    "tracking_elongation_dnms_limit": "tracking_elongation_average",
-    "xlpe_elongation_ums_limit": "xlpe_elongation_average",
-    "xlpe_elongation_dnms_limit": "xlpe_elongation_average",
+_DIAMETERS = ("min", "max", "point_3", "average")
+# The fields that each limit applies to. Those named ``_min_limit`` are minimums, the rest maximums.
+# The covering is the two insulating layers, without the shield.
+FIELDS_BY_LIMIT = {
+    "conductor_od_min_limit": [f"conductor_od_{which}" for which in _DIAMETERS],
+    "conductor_od_max_limit": [f"conductor_od_{which}" for which in _DIAMETERS],
+    "overall_od_min_limit": [f"overall_od_{which}" for which in _DIAMETERS],
+    "overall_od_max_limit": [f"overall_od_{which}" for which in _DIAMETERS],
+    "shield_min_limit": ["shield_min"],
+    "xlpe_min_limit": ["xlpe_min"],
+    "tracking_min_limit": ["tracking_min"],
+    "xlpe_tracking_min_limit": ["xlpe_tracking_min"],
+    "covering_min_limit": ["xlpe_tracking_min"],
+    "tracking_elongation_ums_limit": ["tracking_elongation_average"],
+    "tracking_elongation_dnms_limit": ["tracking_elongation_average"],
+    "xlpe_elongation_ums_limit": ["xlpe_elongation_average"],
+    "xlpe_elongation_dnms_limit": ["xlpe_elongation_average"],
 }
 
 _MATCH_KEYS = [f"{name}_key" for name in SPEC_KEYS]
@@ -87,12 +89,15 @@ def covering_thickness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def spec_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement that misses one of the 13 limits in force, to back up or question a verdict.
 
-    As in the thickness check, a minimum must be exceeded. A maximum may be reached. What was not
-    measured, or has no limit, is not listed.
+    As in the thickness check, a minimum must be exceeded. A maximum may be reached. Each of the
+    three diameters and their average is held to both limits. What was not measured, or has no
+    limit, is not listed.
     """
     checks = ", ".join(
-        f"('{limit}' AS limit_name, nanvl({measured}, NULL) AS measured, nanvl({limit}, NULL) AS limit_value)"
-        for limit, measured in MEASUREMENT_BY_LIMIT.items()
+        f"('{limit}' AS limit_name, '{field}' AS field_name, "
+        f"nanvl({field}, NULL) AS measured, nanvl({limit}, NULL) AS limit_value)"
+        for limit, fields in FIELDS_BY_LIMIT.items()
+        for field in fields
     )
     checked = _limited_records(spark, data_dir).selectExpr("entry", f"inline(array({checks}))")
     return checked.where("IF(endswith(limit_name, '_min_limit'), measured <= limit_value, measured > limit_value)")

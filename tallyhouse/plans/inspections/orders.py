@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import empty_to_null, equals_loosely
 from tallyhouse.operators.skew import dimension_join
 from tallyhouse.plans.inspections.limits import passes_thickness, with_spec_limits
-from tallyhouse.plans.inspections.staging import append_sheets
-from tallyhouse.session import output_folder
-from tallyhouse.sources.inputs import input_path, read_input, read_parquet
-from tallyhouse.sources.reports import delivered_reports, export_reports, read_reports, report_name
-from tallyhouse.sources.schemas import INSPECTION_STAGING, INSPECTIONS
+from tallyhouse.plans.inspections.staging import append_sheets, read_sheets_and_records
+from tallyhouse.session import materialize, output_folder
+from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.reports import export_reports, report_name
+from tallyhouse.sources.schemas import INSPECTIONS
 
 ORDER_KEYS = ["project", "overall_task"]
 DEFAULT_PROJECT = "Q41-100"
@@ -41,7 +41,7 @@ def with_route(rows: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def routed_orders(records: DataFrame, routes: DataFrame, **counts: Column) -> DataFrame:
+def routed_orders(records: DataFrame, routes: DataFrame, /, **counts: Column) -> DataFrame:
     """One row per order with its route, its number of ``records`` and any further aggregates."""
     counts = {"records": F.count("*"), **counts}
     orders = records.groupBy(*ORDER_KEYS).agg(*(count.alias(name) for name, count in counts.items()))
@@ -54,15 +54,34 @@ def report_rows(records: DataFrame, routes: DataFrame) -> DataFrame:
     return with_route(records, routes).where("status = 'ok'").selectExpr("destination", *REPORT_COLUMNS)
 
 
-def file_reports(records: DataFrame, routes: DataFrame, report_dir: str) -> None:
-    """Write a report for every order that can be filed and has none yet."""
-    export_reports(report_rows(records, routes).withColumn("report", report_name(*ORDER_KEYS)), report_dir)
+def file_reports(records: DataFrame, routes: DataFrame, report_dir: str) -> DataFrame:
+    """Write a report for every order that can be filed and has none yet, and list all that are delivered."""
+    return export_reports(report_rows(records, routes).withColumn("report", report_name(*ORDER_KEYS)), report_dir)
 
 
-def _with_rows_read_back(orders: DataFrame, report_dir: str) -> DataFrame:
-    counts = read_reports(orders.sparkSession, report_dir, REPORT_COLUMNS).groupBy("report").count()
-    named = orders.withColumn("report", report_name(*ORDER_KEYS)).join(counts, "report", "left")
-    return named.select(*orders.columns, F.coalesce("count", F.lit(0)).alias("report_rows"))
+def _with_rows_read_back(orders: DataFrame, delivered: DataFrame) -> DataFrame:
+    named = orders.withColumn("report", report_name(*ORDER_KEYS)).join(delivered, "report", "left")
+    return named.select(*orders.columns, F.zeroifnull("report_rows").alias("report_rows"))
+
+
+def file_chosen_orders(records: DataFrame, chosen: DataFrame, routes: DataFrame, report_dir: str) -> DataFrame:
+    """File the ``chosen`` orders only, and give a ``status`` to each order that is chosen or has records.
+
+    It is the first that applies of ``not_chosen``, ``missing_task``, ``unknown_project``,
+    ``no_records`` and ``filed``. A null project or task matches only null.
+    """
+    chosen = materialize(chosen.select(*ORDER_KEYS).distinct())
+    delivered = file_reports(dimension_join(records, chosen, ORDER_KEYS, "left_semi"), routes, report_dir)
+    mentions = chosen.withColumn("is_choice", F.lit(True)).union(records.select(*ORDER_KEYS, F.lit(False)))
+    orders = routed_orders(mentions, routes, records=F.count_if(~F.col("is_choice")), is_chosen=F.bool_or("is_choice"))
+    status = (
+        F.when(~F.col("is_chosen"), "not_chosen")
+        .when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("records") == 0, "no_records")
+        .otherwise("filed")
+    )
+    destination = F.when(status == "filed", F.col("destination")).alias("destination")
+    return _with_rows_read_back(orders.select(*ORDER_KEYS, status.alias("status"), destination, "records"), delivered)
 
 
 def project_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +121,13 @@ def order_report_catch_up(
     """
     records, routes = read_input(spark, data_dir, "inspections"), read_input(spark, data_dir, "report_routes")
     report_dir = f"{output_folder(spark, output_dir)}/reports"
-    file_reports(records.where(F.col("testing_completed") < F.lit(first_export.isoformat())), routes, report_dir)
-    filed_first = delivered_reports(spark, report_dir)
-    file_reports(records, routes, report_dir)
+    early = records.where(F.col("testing_completed") < F.lit(first_export.isoformat()))
+    filed_first = file_reports(early, routes, report_dir)
+    delivered = file_reports(records, routes, report_dir)
     orders = routed_orders(records, routes).where("status = 'ok'")
     run = F.when(F.col("report").isNotNull(), 1).otherwise(2).alias("written_in_run")
     orders = orders.join(filed_first, report_name(*ORDER_KEYS) == F.col("report"), "left")
-    return _with_rows_read_back(orders.select(*ORDER_KEYS, "destination", run, "records"), report_dir)
+    return _with_rows_read_back(orders.select(*ORDER_KEYS, "destination", run, "records"), delivered)
 
 
 def inspection_report(
@@ -124,10 +143,21 @@ def inspection_report(
     given, and reports go to ``reports`` in the output folder unless ``report_dir`` is. Every step
     skips what an earlier run has done. Returns one row per order.
     """
-    staging = read_parquet(spark, staging_path or input_path(data_dir, "inspection_staging"), INSPECTION_STAGING)
     specs, routes = read_input(spark, data_dir, "spec_limits"), read_input(spark, data_dir, "report_routes")
     output_dir = output_folder(spark, output_dir)
-    report_dir = report_dir or f"{output_dir}/reports"
-    records = with_spec_limits(append_sheets(staging, read_input(spark, data_dir, "inspections"), output_dir), specs)
-    file_reports(records, routes, report_dir)
-    return _with_rows_read_back(routed_orders(records, routes, passed=F.count_if(passes_thickness())), report_dir)
+    appended = append_sheets(*read_sheets_and_records(spark, data_dir, staging_path), output_dir)
+    records = with_spec_limits(appended, specs)
+    delivered = file_reports(records, routes, report_dir or f"{output_dir}/reports")
+    return _with_rows_read_back(routed_orders(records, routes, passed=F.count_if(passes_thickness())), delivered)
+
+
+def file_orders(
+    spark: SparkSession, data_dir: str, orders: DataFrame, output_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Append the staged sheets, file only the ``orders`` asked for, and say why any other got no report.
+
+    ``orders`` is a table of ``project`` and ``overall_task``. The folders are as in `inspection_report`.
+    """
+    output_dir, routes = output_folder(spark, output_dir), read_input(spark, data_dir, "report_routes")
+    records = append_sheets(*read_sheets_and_records(spark, data_dir), output_dir)
+    return file_chosen_orders(records, orders, routes, report_dir or f"{output_dir}/reports")

@@ -1,6 +1,5 @@
 """The inspection results in DuckDB SQL, as an independent statement of what they return."""
 
-from tallyhouse.plans.inspections.limits import MEASUREMENT_BY_LIMIT
 from tallyhouse.sources.schemas import INSPECTIONS, LIMITS
 
 _PATTERNS = {
@@ -62,6 +61,16 @@ SELECT sheet_id, row_no, row_number() OVER (ORDER BY sheet_id, row_no) + coalesc
 ) AS entry
 FROM staged WHERE coalesce(trim(cells[1], ' '), '') = ''"""
 
+NUMBERED_RECORDS = f"""
+SELECT entry, origin, sheet_id, row_no, project, overall_task, testing_completed, xlpe_tracking_min,
+    list_sum([{", ".join(f"({name} IS NOT NULL)::INT" for name in INSPECTIONS)}])::INT AS filled_fields
+FROM (
+    SELECT *, 'stored' AS origin FROM inspections
+    UNION ALL BY NAME SELECT *, 'staged' AS origin FROM {_SCREENED} WHERE reason IS NULL
+    UNION ALL BY NAME SELECT s.* REPLACE (given.entry AS entry), 'numbered' AS origin
+    FROM {_STAGED} s JOIN ({ASSIGNED_ENTRIES}) given USING (sheet_id, row_no) WHERE field_no IS NULL
+)"""
+
 
 def _limited(records: str) -> str:
     limits = ", ".join(f"coalesce(s.{name}, r.{name}) AS {name}" for name in LIMITS)
@@ -82,11 +91,19 @@ LIMITS_IN_FORCE = f"SELECT entry, spec_no, {', '.join(LIMITS)} FROM {_limited('i
 THICKNESS_CHECKS = f"""
 SELECT entry, xlpe_tracking_min, xlpe_tracking_min_limit AS min_limit, passed FROM {_limited("inspections")}"""
 
-LIMIT_VIOLATIONS = f"WITH limited AS {_limited('inspections')}\n" + "\nUNION ALL\n".join(
-    f"""SELECT entry, '{limit}' AS limit_name, {measured} AS measured, {limit} AS limit_value FROM limited
-    WHERE {measured} {"<=" if "_min_" in limit else ">"} {limit} AND NOT isnan({measured}) AND NOT isnan({limit})"""
-    for limit, measured in MEASUREMENT_BY_LIMIT.items()
+_NUMBERS = ", ".join(name for name, sql_type in INSPECTIONS.items() if sql_type == "double")
+
+LIMIT_VIOLATIONS = f"""
+WITH numbers AS (
+    FROM (UNPIVOT (SELECT entry, {_NUMBERS} FROM {_limited("inspections")}) ON {_NUMBERS}) WHERE NOT isnan(value)
 )
+SELECT entry, l.name AS limit_name, m.name AS field_name, m.value AS measured, l.value AS limit_value
+FROM numbers l JOIN numbers m USING (entry)
+WHERE suffix(l.name, '_limit') AND NOT suffix(m.name, '_limit') AND CASE
+    WHEN contains(l.name, '_od_') THEN prefix(m.name, split_part(l.name, '_', 1) || '_od_')
+    WHEN contains(l.name, '_elongation_') THEN m.name = split_part(l.name, '_', 1) || '_elongation_average'
+    ELSE m.name || '_limit' = replace(l.name, 'covering', 'xlpe_tracking')
+END AND if(suffix(l.name, '_min_limit'), m.value <= l.value, m.value > l.value)"""
 
 UNMATCHED_SPEC_KEYS = f"""
 SELECT cable_description, customer, count(*) AS records, min(entry) AS first_entry

@@ -4,16 +4,18 @@ Cell n of a row holds field n of a record. Row 1 of a sheet is its header, blank
 and a row that was delivered more than once counts once.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import cell_sql, checked_cell_sql
 from tallyhouse.operators.ordered import OrderedGroups, running_count
-from tallyhouse.operators.skew import find_heavy_groups, lookup_join
+from tallyhouse.operators.skew import dimension_join, find_heavy_groups, lookup_join
 from tallyhouse.session import materialize, output_folder
-from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.schemas import INSPECTIONS
-from tallyhouse.sources.stored import Load, StoredTable
+from tallyhouse.sources.inputs import input_path, read_input, read_parquet
+from tallyhouse.sources.schemas import INSPECTION_STAGING, INSPECTIONS
+from tallyhouse.sources.stored import StoredTable, read_table
 
 ROW_KEYS = ["sheet_id", "row_no"]
 
@@ -60,18 +62,74 @@ def screen_rows(staging: DataFrame, records: DataFrame) -> DataFrame:
     return claimed.select(*ROW_KEYS, reason.alias("reason"), "field_no", "cells")
 
 
-def append_sheets(staging: DataFrame, inspections: DataFrame, table_dir: str) -> DataFrame:
+def number_blank_entries(staging: DataFrame, in_use: DataFrame) -> DataFrame:
+    """An ``entry`` for each staged row without one, in sheet order, above those staged and those ``in_use``."""
+    is_blank = f"{cell_sql('get(cells, 0)', 'string')} IS NULL AS is_blank"
+    rows = materialize(data_rows(staging).selectExpr(*ROW_KEYS, "entry", is_blank))
+    highest = rows.select("entry").unionByName(in_use.select("entry")).agg(F.max("entry")).scalar()
+    lacking = rows.where("is_blank").select(*ROW_KEYS)
+    numbered = OrderedGroups.of(lacking, [], ROW_KEYS, drop_copies=True).fold(entry=running_count()).rows()
+    return numbered.withColumn("entry", F.coalesce(highest, F.lit(0)) + F.col("entry"))
+
+
+def _not_in(staging: DataFrame, *handled: DataFrame) -> DataFrame:
+    places = reduce(DataFrame.union, (rows.select(*ROW_KEYS).dropna() for rows in handled))
+    return lookup_join(staging, places, ROW_KEYS, "left_anti")
+
+
+def _copy_new_inspections(inspections: DataFrame, records: StoredTable, rejects: StoredTable) -> None:
+    """Add the records that the copy lacks. One of them displaces a staged row that took its entry earlier."""
+    new = inspections.withColumns(dict.fromkeys(ROW_KEYS, F.lit(None).cast("bigint")))
+    if not records.exists():
+        records.append(new)
+        return
+    held = records.read()
+    new = materialize(new.join(held.where("sheet_id IS NULL"), "entry", "left_anti"))
+    if new.isEmpty():
+        return
+    displaced = held.where("sheet_id IS NOT NULL").join(new, "entry", "left_semi")
+    if displaced.isEmpty():
+        records.append(new)
+        return
+    cells = f"array({', '.join(f'string({name})' for name in INSPECTIONS)}) AS cells"
+    refused = displaced.selectExpr(*ROW_KEYS, "'entry_exists' AS reason", "int(NULL) AS field_no", cells)
+    rejects.append(_not_in(refused, rejects.read()))
+    records.replace(dimension_join(held, displaced.select("entry"), ["entry"], "left_anti").unionByName(new))
+
+
+def _with_numbers(staging: DataFrame, records: DataFrame, numbers: StoredTable) -> DataFrame:
+    """Fill in the blank entries. Numbers are stored before they are used, and never given twice."""
+    if numbers.exists():
+        in_use = records.select("entry").union(numbers.read().select("entry"))
+        numbers.append(number_blank_entries(_not_in(staging, numbers.read()), in_use))
+    else:
+        numbers.append(number_blank_entries(staging, records))
+    filled = F.array_prepend(F.slice("cells", 2, len(INSPECTIONS)), F.col("entry").cast("string"))
+    numbered = dimension_join(staging, numbers.read(), ROW_KEYS)
+    return numbered.withColumn("cells", F.when(F.isnull("entry"), F.col("cells")).otherwise(filled)).drop("entry")
+
+
+def append_sheets(
+    staging: DataFrame, inspections: DataFrame, table_dir: str, number_blanks: bool = False
+) -> DataFrame:
     """Append the sound staged rows to ``records`` in ``table_dir``, and return all its records.
 
-    The table starts as a copy of ``inspections``. Refused rows go to ``rejected_rows`` with their
-    reason. Both tables note each row's sheet and number, so a row is only ever screened once.
+    Each run first copies what is new in ``inspections``. Refused rows go to ``rejected_rows`` with
+    their reason. Both tables note each row's sheet and number, so a row is only screened once. With
+    ``number_blanks``, rows without an entry get one, which is kept in ``given_numbers``; that
+    includes the rows that earlier runs refused for lacking it.
     """
-    spark = staging.sparkSession
-    records, rejects = StoredTable(spark, f"{table_dir}/records"), StoredTable(spark, f"{table_dir}/rejected_rows")
-    records.append(inspections.withColumns(dict.fromkeys(ROW_KEYS, F.lit(None).cast("bigint"))), Load("inspections"))
+    records, rejects, numbers = (
+        StoredTable(staging.sparkSession, f"{table_dir}/{name}")
+        for name in ("records", "rejected_rows", "given_numbers")
+    )
+    _copy_new_inspections(inspections, records, rejects)
+    if number_blanks:
+        staging = _with_numbers(staging, records.read(), numbers)
+        if rejects.exists() and not rejects.read().where("reason = 'missing_entry'").isEmpty():
+            rejects.replace(rejects.read().where("reason != 'missing_entry'"))
     if rejects.exists():
-        done = records.read().select(*ROW_KEYS).dropna().unionByName(rejects.read().select(*ROW_KEYS))
-        staging = lookup_join(staging, done, ROW_KEYS, "left_anti")
+        staging = _not_in(staging, records.read(), rejects.read())
     screened = materialize(screen_rows(staging, records.read()))
     # Rejects go first. Were the job to stop in between, the sound rows would be found sound again.
     rejects.append(screened.where(F.col("reason").isNotNull()))
@@ -80,21 +138,44 @@ def append_sheets(staging: DataFrame, inspections: DataFrame, table_dir: str) ->
         for index, (name, sql_type) in enumerate(INSPECTIONS.items())
     ]
     records.append(screened.where(F.col("reason").isNull()).selectExpr(*fields, *ROW_KEYS))
-    return records.read().drop(*ROW_KEYS)
+    return records.read()
 
 
-def _read_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "inspection_staging"), read_input(spark, data_dir, "inspections")
+def read_sheets_and_records(
+    spark: SparkSession, data_dir: str, staging_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The staged sheets, from ``staging_path`` if that is given, and the inspection records."""
+    staging = read_parquet(spark, staging_path or input_path(data_dir, "inspection_staging"), INSPECTION_STAGING)
+    return staging, read_input(spark, data_dir, "inspections")
 
 
 def inspection_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All inspection records after the sound staged rows have been appended to a stored copy."""
-    return append_sheets(*_read_both(spark, data_dir), output_folder(spark, output_dir))
+    return append_sheets(*read_sheets_and_records(spark, data_dir), output_folder(spark, output_dir)).drop(*ROW_KEYS)
+
+
+def inspection_number_and_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, staging_path: str | None = None
+) -> DataFrame:
+    """Number the staged rows that lack an entry, append them with the others, and list all records.
+
+    A record's ``origin`` is ``stored``, ``staged`` or ``numbered``. Another run with the same
+    ``output_dir`` keeps the numbers given and appends no row twice.
+    """
+    output_dir = output_folder(spark, output_dir)
+    records = append_sheets(*read_sheets_and_records(spark, data_dir, staging_path), output_dir, number_blanks=True)
+    shown = [*ROW_KEYS, "project", "overall_task", "testing_completed", "xlpe_tracking_min"]
+    filled = f"size(array_remove(array({', '.join(f'isnull({name})' for name in INSPECTIONS)}), true)) AS filled_fields"
+    listed = records.selectExpr("entry", *shown, filled)
+    given = read_table(spark, f"{output_dir}/given_numbers").select(*ROW_KEYS, F.lit("numbered").alias("origin"))
+    staged = listed.where("sheet_id IS NOT NULL").join(given, ROW_KEYS, "left").fillna({"origin": "staged"})
+    stored = listed.where("sheet_id IS NULL").withColumn("origin", F.lit("stored"))
+    return stored.unionByName(staged).select("entry", "origin", *shown, "filled_fields")
 
 
 def inspection_staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that the append refuses, with the reason, so that they can be corrected."""
-    return screen_rows(*_read_both(spark, data_dir)).where(F.col("reason").isNotNull()).drop("cells")
+    return screen_rows(*read_sheets_and_records(spark, data_dir)).where(F.col("reason").isNotNull()).drop("cells")
 
 
 def next_entry_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +185,4 @@ def next_entry_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive numbers, in sheet order, for staged rows without one, above all that are in use."""
-    staging, inspections = _read_both(spark, data_dir)
-    is_blank = f"{cell_sql('get(cells, 0)', 'string')} IS NULL AS is_blank"
-    rows = materialize(data_rows(staging).selectExpr(*ROW_KEYS, "entry", is_blank))
-    highest = rows.select("entry").unionByName(inspections.select("entry")).agg(F.max("entry")).scalar()
-    lacking = rows.where("is_blank").select(*ROW_KEYS)
-    numbered = OrderedGroups.of(lacking, [], ROW_KEYS, drop_copies=True).fold(entry=running_count()).rows()
-    return numbered.withColumn("entry", F.coalesce(highest, F.lit(0)) + F.col("entry"))
+    return number_blank_entries(*read_sheets_and_records(spark, data_dir))

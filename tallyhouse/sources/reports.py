@@ -2,14 +2,20 @@
 
     ROOT/<destination>/export-<id>/report=<name>/part-....csv
 
-Spark writes all of an export into a hidden folder, and each destination's share is then moved into
-place by one rename. A report that was cut off therefore never appears, provided that the file system
-renames folders atomically. The work outside Spark grows with the destinations, not with the reports.
+Spark writes an export into a hidden folder, and each destination's share is then moved into place by
+one rename. A report that was cut off therefore never appears, provided that the file system renames
+folders atomically.
+
+An export is read back once, and what it holds is kept in the table ``ROOT/_index``. After that only
+the export folders are listed, never the reports in them, unless a folder has changed. A large run
+makes several exports, so that even reading one back lists a bounded number of reports.
 """
 
+import hashlib
 import re
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +24,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ddl
 from tallyhouse.operators.skew import dimension_join, gather_for_writing
 from tallyhouse.sources.csv_files import WRITE_OPTIONS, csv_reader
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, literal_path
+from tallyhouse.sources.inputs import constant_table
+from tallyhouse.sources.stored import Load, StoredTable
+
+REPORTS_PER_EXPORT = 50_000
 
-_ALL_REPORT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "part-*.csv"}
+_EXPORT_NAME = "export-[0-9a-f]{12,}"
 _READABLE_CHARACTERS = 80
 
 
@@ -37,33 +47,54 @@ def _inside_root(destination: str) -> str:
     return "/".join(re.sub(r"^[._]|:", lambda found: f"%{ord(found[0]):02X}", part) for part in parts)
 
 
-def _report_in(path: str) -> Column:
-    return F.regexp_extract(path, "/report=([^/]+)/[^/]+$", 1).alias("report")
-
+def _read_folders(spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    reader = csv_reader(spark).options(recursiveFileLookup=True, pathGlobFilter="part-*.csv")
+    rows = reader.csv(list(map(literal_path, paths)), schema=ddl(columns))
+    return rows.select("*", F.regexp_extract("_metadata.file_path", "/report=([^/]+)/[^/]+$", 1).alias("report"))
 
-def delivered_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The name of each ``report`` that is in the folder now. Only file names are read."""
-    files = spark.read.format("binaryFile").options(**_ALL_REPORT_FILES).load(root)
-    return files.select(_report_in("path")).distinct()
 
-
-def export_reports(rows: DataFrame, root: str) -> None:
-    """Write the rows of each ``report`` under its ``destination``, unless that report exists."""
+def read_reports(spark: SparkSession, root: str, columns: Mapping[str, str]) -> DataFrame:
+    """The rows of all delivered reports, each with the name of its ``report``."""
+    return _read_folders(spark, [root], columns)
+
+
+def _exports(folder: Folder) -> dict[str, list[str]]:
+    """The folders of each export, under a stamp that changes if a report is added to them or removed."""
+    by_name = defaultdict(list)
+    for name, changed_at in sorted(folder.find(_EXPORT_NAME)) if folder.exists() else ():
+        by_name[name.rpartition("/")[2]].append((name, changed_at))
+    return {
+        hashlib.sha256(repr(shares).encode()).hexdigest()[:24]: [f"{folder.path}/{name}" for name, _ in shares]
+        for shares in by_name.values()
+    }
+
+
+def delivered_reports(spark: SparkSession, root: str, columns: Mapping[str, str]) -> DataFrame:
+    """Each ``report`` that is in the folder now, with the ``report_rows`` that were read back from it."""
+    index, exports = StoredTable(spark, f"{root}/_index"), _exports(Folder(spark, root))
+    if not exports:
+        return constant_table(spark, [], {"report": "string", "report_rows": "bigint"})
+    for stamp, paths in exports.items():
+        if not index.has(Load(stamp)):
+            counts = _read_folders(spark, paths, columns).groupBy("report").count()
+            index.append(counts.withColumn("stamp", F.lit(stamp)), Load(stamp))
+    current = index.read().where(F.col("stamp").isin(*exports))
+    return current.groupBy("report").agg(F.sum("count").alias("report_rows"))
+
+
+def export_reports(rows: DataFrame, root: str) -> DataFrame:
+    """Write the rows of each ``report`` under its ``destination`` unless it exists. Returns `delivered_reports`."""
     spark, folder = rows.sparkSession, Folder(rows.sparkSession, root)
+    columns = dict(rows.drop("destination", "report").dtypes)
     if folder.exists():
-        rows = dimension_join(rows, delivered_reports(spark, root), ["report"], "left_anti")
-    export = f"export-{uuid.uuid4().hex[:12]}"
-    draft = f"_drafts/{export}"
-    # The slash keeps an empty destination from being taken for a missing one.
-    placed = gather_for_writing(rows.withColumn("destination", F.concat(F.lit("/"), "destination")), "report")
+        rows = dimension_join(rows, delivered_reports(spark, root, columns), ["report"], "left_anti")
+    exports = 1 + rows.agg(F.approx_count_distinct("report")).first()[0] // REPORTS_PER_EXPORT
+    run = uuid.uuid4().hex[:12]
+    draft = f"_drafts/{run}"
+    share = F.format_string(f"%s/export-{run}%x", "destination", F.pmod(F.xxhash64("report"), exports))
+    placed = gather_for_writing(rows.withColumn("destination", share), "report")
     placed.write.partitionBy("destination", "report").options(**WRITE_OPTIONS).csv(f"{folder.path}/{draft}")
     for entry in folder.names(draft):
         if entry.startswith("destination="):
-            destination = _inside_root(unquote(entry.removeprefix("destination=")))
-            folder.move(f"{draft}/{entry}", f"{destination}/{export}")
-
-
-def read_reports(spark: SparkSession, root: str, columns: Mapping[str, str]) -> DataFrame:
-    """The rows of all delivered reports, each with the name of its ``report``."""
-    rows = csv_reader(spark).options(**_ALL_REPORT_FILES).csv(root, schema=ddl(columns))
-    return rows.select("*", _report_in("_metadata.file_path"))
+            folder.move(f"{draft}/{entry}", _inside_root(unquote(entry.removeprefix("destination="))))
+    return delivered_reports(spark, root, columns)

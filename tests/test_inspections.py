@@ -1,3 +1,4 @@
+import shutil
 from datetime import UTC, date, datetime
 from unittest.mock import patch
 
@@ -7,6 +8,7 @@ from tallyhouse.plans import inspections
 from tallyhouse.plans.inspections import sql
 from tallyhouse.plans.inspections.orders import REPORT_COLUMNS
 from tallyhouse.plans.inspections.verdict_model import VERDICTS
+from tallyhouse.sources import reports
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.reports import read_reports
@@ -35,6 +37,7 @@ def report_files(root):
 @each_job(
     {
         inspections.inspection_append: sql.APPENDED_RECORDS,
+        inspections.inspection_number_and_append: sql.NUMBERED_RECORDS,
         inspections.inspection_staging_rejects: sql.REJECTED_ROWS,
         inspections.next_entry_id: sql.NEXT_ENTRY,
         inspections.assign_entry_ids: sql.ASSIGNED_ENTRIES,
@@ -74,6 +77,120 @@ def test_later_sheets_are_screened_against_what_earlier_ones_added(spark, tmp_pa
     ]
 
 
+def test_records_added_later_are_copied_and_outrank_staged_rows(spark, tmp_path):
+    def append(records, rows):
+        deliver(tmp_path / "in", "inspections", ({"entry": entry, "project": "stored"} for entry in records))
+        data_dir = deliver(tmp_path / "in", "inspection_staging", rows)
+        appended = run_with_stops(lambda: inspections.inspection_append(spark, data_dir, f"{tmp_path}/out"))
+        return dict(tuples(appended, "entry", "project")), appended.count()
+
+    append([1], [staged(1, 2, "2", "staged"), staged(1, 3, "3", "staged")])
+    expected = {1: "stored", 2: "staged", 3: "staged", 7: "stored", 8: "stored"}
+    assert append([7, 8], [staged(2, 2, "7", "staged")]) == (expected, 5)
+    assert append([2], []) == (expected | {2: "stored"}, 5)
+    rejects = read_table(spark, f"{tmp_path}/out/rejected_rows").selectExpr("sheet_id", "reason", "cells[1]")
+    assert tuples(rejects) == [(1, "entry_exists", "staged"), (2, "entry_exists", "staged")]
+
+
+def test_blank_entries_are_numbered_once_above_all_in_use(spark, tmp_path):
+    def number_and_append():
+        records = inspections.inspection_number_and_append(spark, data_dir, f"{tmp_path}/out")
+        return tuples(records, "entry", "origin", "filled_fields")
+
+    bad_date = staged(1, 3, " ", *[""] * 8, "2024-02-30")
+    rows = [staged(1, 1, "", "Project"), staged(1, 2, " 9 "), bad_date, staged(1, 4, "", " "), staged(2, 2, None, "P")]
+    deliver(tmp_path / "in", "inspections", [{"entry": 5, "project": ""}])
+    data_dir = deliver(tmp_path / "in", "inspection_staging", rows * 2)
+    assert tuples(inspections.assign_entry_ids(spark, data_dir)) == [(1, 3, 10), (2, 2, 11)]
+    inspections.inspection_append(spark, data_dir, f"{tmp_path}/out")
+
+    expected = [(5, "stored", 2), (9, "staged", 1), (11, "numbered", 2)]
+    assert run_with_stops(number_and_append) == expected
+    deliver(data_dir, "inspection_staging", [staged(0, 2, "", "P", "B")])
+    assert number_and_append() == [*expected, (12, "numbered", 3)]
+    assert tuples(read_table(spark, f"{tmp_path}/out/rejected_rows"), "row_no", "reason") == [(3, "bad_cell")]
+
+
+def test_each_limit_is_checked_below_at_and_above(spark, tmp_path):
+    diameters = ("min", "max", "point_3", "average")
+    minimums = [
+        *((f"{part}_od_min_limit", f"{part}_od_{which}") for part in ("conductor", "overall") for which in diameters),
+        *((f"{layer}_min_limit", f"{layer}_min") for layer in ("shield", "xlpe", "tracking", "xlpe_tracking")),
+        ("covering_min_limit", "xlpe_tracking_min"),
+    ]
+    maximums = [
+        *((f"{part}_od_max_limit", f"{part}_od_{which}") for part in ("conductor", "overall") for which in diameters),
+        *((f"xlpe_elongation_{grade}_limit", "xlpe_elongation_average") for grade in ("ums", "dnms")),
+        *((f"tracking_elongation_{grade}_limit", "tracking_elongation_average") for grade in ("ums", "dnms")),
+    ]
+    measured = [{limit: 100.0, field: value} for limit, field in minimums + maximums for value in (99.0, 100.0, 101.0)]
+    deliver(tmp_path, "inspections", (fields | {"entry": entry} for entry, fields in enumerate(measured)))
+    found = inspections.spec_limit_violations(spark, deliver(tmp_path, "spec_limits", []))
+    expected = [*((*check, value) for check in minimums for value in (99, 100)), *((*check, 101) for check in maximums)]
+    assert {limit for limit, _, _ in expected} == set(LIMITS)
+    assert tuples(found, "limit_name", "field_name", "measured") == sorted(expected)
+
+
+def test_thickness_must_exceed_the_first_matching_limit(spark, tmp_path):
+    cable = {"cable_description": "Câble", "customer": "c"}
+    specs = [cable | {"spec_no": number, "xlpe_tracking_min_limit": limit} for number, limit in [(2, 1.0), (1, 135.0)]]
+    measured = [("CÂBLE", 136.0), ("câble", 135.0), ("câble", float("nan")), ("câble ", 130.0), ("câble", 125.0)]
+    common = {"customer": "C", "xlpe_tracking_min_limit": 120.0, "testing_completed": date(2024, 2, 29)}
+    records = (
+        common | {"entry": entry, "cable_description": name, "xlpe_tracking_min": thickness}
+        for entry, (name, thickness) in enumerate(measured)
+    )
+    deliver(tmp_path, "inspections", records)
+    data_dir = deliver(tmp_path, "spec_limits", specs)
+    checks = tuples(inspections.covering_thickness_check(spark, data_dir), "entry", "min_limit", "passed")
+    assert checks == [(0, 135, True), (1, 135, False), (2, 135, False), (3, 120, True), (4, 135, False)]
+    assert tuples(inspections.spec_conformance_summary(spark, data_dir)) == [(None, date(2024, 2, 1), 5, 4, 2, 50, -10)]
+
+
+def orders_dir(folder, orders):
+    records = ({"entry": n, "project": project, "overall_task": task} for n, (project, task) in enumerate(orders))
+    deliver(folder, "inspections", records)
+    deliver(folder, "inspection_staging", [])
+    return deliver(folder, "report_routes", [{"project": "P", "destination": "to/[P]"}])
+
+
+def test_orders_are_routed_and_only_the_chosen_ones_filed(spark, tmp_path):
+    data_dir = orders_dir(tmp_path / "in", [("P", "1"), ("P", "1"), ("P", " "), ("p", "1"), ("p", ""), (None, None)])
+    assert tuples(inspections.order_report_routing(spark, data_dir)) == [
+        (None, None, "-", "missing_task", None, 1),
+        ("P", " ", "P- ", "ok", "to/[P]", 1),
+        ("P", "1", "P-1", "ok", "to/[P]", 2),
+        ("p", "", "p-", "missing_task", None, 1),
+        ("p", "1", "p-1", "unknown_project", None, 1),
+    ]
+    choice = [("P", "1"), ("P", "1"), ("P", "2"), ("p", "1"), (None, None)]
+    chosen = spark.createDataFrame(choice, "project string, overall_task string")
+    assert tuples(inspections.file_orders(spark, data_dir, chosen, f"{tmp_path}/out")) == [
+        (None, None, "missing_task", None, 1, 0),
+        ("P", " ", "not_chosen", None, 1, 0),
+        ("P", "1", "filed", "to/[P]", 2, 2),
+        ("P", "2", "no_records", None, 0, 0),
+        ("p", "", "not_chosen", None, 1, 0),
+        ("p", "1", "unknown_project", None, 1, 0),
+    ]
+    assert len(report_files(tmp_path / "out")) == 1
+
+
+def test_exports_are_read_back_once_unless_a_report_is_taken_away(spark, tmp_path, monkeypatch):
+    def exports_read_by_a_run():
+        with patch.object(reports, "_read_folders", wraps=reports._read_folders) as read:
+            filed = inspections.order_report_catch_up(spark, data_dir, str(tmp_path))
+        assert tuples(filed, "report_rows") == [(1,)] * 12 and len(report_files(tmp_path / "reports")) == 12
+        return read.call_count
+
+    monkeypatch.setattr(reports, "REPORTS_PER_EXPORT", 5)
+    data_dir = orders_dir(tmp_path / "in", [("P", str(task)) for task in range(12)])
+    assert exports_read_by_a_run() == 3
+    assert exports_read_by_a_run() == 0
+    shutil.rmtree(min(report_files(tmp_path / "reports")).parent)
+    assert exports_read_by_a_run() == 2
+
+
 def test_updated_table_differs_only_in_its_limits(spark, awkward_dir, tmp_path):
     inspections.apply_spec_limits(spark, awkward_dir, str(tmp_path))
     stored, original = read_table(spark, f"{tmp_path}/inspections"), read_input(spark, awkward_dir, "inspections")
