@@ -22,7 +22,9 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, text: str = "text") -> "PositionalIndex":
         """Store the postings of all texts, without a shuffle, in the new folder ``path`` or else as scratch."""
-        words = docs.select(text_key(text).alias("text_key"), F.posexplode(cased_words(text)).alias("position", "term"))
+        # Passing the key through a generator keeps generated code from hashing the text again for every word.
+        keyed = docs.select(F.explode(F.array(text_key(text))).alias("text_key"), F.col(text).alias("text"))
+        words = keyed.select("text_key", F.posexplode(cased_words("text")).alias("position", "term"))
         path = path or scratch_folder(docs.sparkSession)
         words.withColumn("term", lower_ascii(F.col("term"))).write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
