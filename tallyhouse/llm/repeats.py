@@ -29,7 +29,7 @@ MAX_RANGES = 1 << 20
 
 _RANGES_PER_TASK = 2
 _SAMPLES_PER_RANGE = 64
-_SUFFIXES_PER_SORT = 80_000
+_SUFFIXES_PER_SORT = 40_000
 _KEY_BYTES, _PLACE_BYTES = 16, 4
 _NO_SPANS = "array<struct<start:int,end:int>>"
 
