@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column, spare_name
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import find_heavy_groups, lookup_join, piece_rows
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_BYTES = 1 << 20
 
+# Documents are far wider than ordinary rows, so far fewer copies make a heavy group.
+_COPIES_PER_PIECE = 500
+
 
 def text_or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(column(text).cast("string"), F.lit(""))
@@ -79,5 +82,7 @@ def attach_by_text(
     """
     key, found = spare_name("key", docs), spare_name("found", docs)
     lookup = results.select(F.col("text_key").alias(key), F.struct(*results.drop("text_key").columns).alias(found))
-    joined = lookup_join(docs.withColumn(key, text_key(text)), lookup, [key])
+    keyed = docs.withColumn(key, text_key(text))
+    heavy = find_heavy_groups(keyed, [key], min(_COPIES_PER_PIECE, piece_rows(docs.sparkSession)))
+    joined = lookup_join(keyed, lookup, [key], heavy=heavy)
     return joined.withColumns(columns(F.col(found))).drop(key, found)
