@@ -25,13 +25,14 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(group_hash(keys).alias("_group"), *order)
 
 
-def sample_cuts(source: Sample, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> list[str]:
+def sample_cuts(source: DataFrame | Sample, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> list[str]:
     """Ascending points of the heavy groups' order, one for each piece. A long run of ties repeats one.
 
     They become constants of the plan, so a task that runs again puts every row in the same slice.
     """
     rate = min(1.0, SAMPLES_PER_PIECE / heavy.rows_per_piece)
-    sample = source.thinned(rate, seed=1).where(heavy.holds(keys)).select(_position(keys, order).alias("at"))
+    heavy_rows = Sample.of(source).thinned(rate, seed=1).where(heavy.holds(keys))
+    sample = heavy_rows.select(_position(keys, order).alias("at"))
     picked = (
         sample.withColumn("rank", F.row_number().over(Window.partitionBy("at._group").orderBy("at")))
         .where(F.col("rank") % min(SAMPLES_PER_PIECE, heavy.rows_per_piece) == 0)
@@ -149,7 +150,7 @@ class OrderedGroups:
         both read the rows, which are then stored first. With ``drop_copies``, rows that agree in keys
         and order count once. That takes no shuffle of its own unless there is a flood of them.
         """
-        sampled = Sample.of(df if sample_from is None else sample_from)
+        sampled = df if sample_from is None else sample_from
         heavy = find_heavy_groups(sampled, keys)
         cuts = sample_cuts(sampled, keys, order, heavy) if heavy else []
         flood_of_ties = len(set(cuts)) < len(cuts)

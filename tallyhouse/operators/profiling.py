@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.cleaning import missing_to_null
-from tallyhouse.operators.skew import task_count
+from tallyhouse.operators.skew import in_large_tasks
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -55,5 +55,5 @@ def sketch_columns(df: DataFrame) -> DataFrame:
             median.cast("double").alias("approx_median"),
         ]
 
-    # One task merges a set of sketches per partition, so their number must not grow with the table.
-    return _per_column(df.coalesce(task_count(df.sparkSession)), statistics)
+    # One task merges a set of sketches per partition, so there should be few of them.
+    return _per_column(in_large_tasks(df), statistics)

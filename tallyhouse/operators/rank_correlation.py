@@ -22,7 +22,7 @@ from tallyhouse.operators.correlation import (
 from tallyhouse.operators.inversions import discordant_pairs
 from tallyhouse.operators.ordered import OrderedGroups, running_sum
 from tallyhouse.operators.profiling import numeric_columns
-from tallyhouse.operators.skew import task_count
+from tallyhouse.operators.skew import in_large_tasks
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import constant_table
 
@@ -137,7 +137,7 @@ def kendall_approx(
     The grid also bounds its own error, and a pair for which that is too loose is computed exactly.
     """
     names = names or numeric_columns(df)
-    numbers = df.select(*as_numbers(names)).coalesce(task_count(df.sparkSession))
+    numbers = in_large_tasks(df.select(*as_numbers(names)))
     grid = _points(paired_values(_quantile_bins(numbers, bins), names))
     estimates = count_row_pairs(grid, is_range=F.col("value") % 2 == 0).collect()
     close = [(row.pair, row.n, row.tau) for row in estimates if _worst_error(row) <= tolerance]

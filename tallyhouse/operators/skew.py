@@ -4,7 +4,8 @@ Sampling only decides how work is divided. No result depends on what the sample
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +17,19 @@ from tallyhouse.session import materialize
 PIECE_ROWS_SETTING = "spark.tallyhouse.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
 SAMPLES_PER_PIECE = 20
-# A group outside the largest 4,096 holds under 1/4,096 of the rows and is handled unsplit.
-MAX_HEAVY_GROUPS = 4096
 # Pieces grow beyond the setting rather than become more numerous than this.
 MAX_PIECES = 32_768
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
+MAX_TASK_BYTES = 2 * 1024 * 1024 * 1024
 
 # What Spark reckons for a row of one long.
 _LONG_ROW_BYTES = 16
 # Pieces land on tasks by their hash, so it takes many per task to even out the load.
 _PIECES_PER_TASK = 16
+# Spark takes an input of unknown size to be as large as a long can say.
+_MAX_TASKS = 1 << 30
 
 
 def piece_rows(spark: SparkSession) -> int:
@@ -43,6 +45,10 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.expr(_hash_sql(keys))
 
 
+def _is_among(keys: Sequence[str], groups: Iterable[int]) -> Column:
+    return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{group}L' for group in groups)})")
+
+
 @dataclass(frozen=True)
 class HeavyGroups:
     """How many pieces of about ``rows_per_piece`` rows each heavy group needs, by key hash."""
@@ -55,12 +61,20 @@ class HeavyGroups:
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row belongs to a heavy group."""
-        return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{group}L' for group in self.pieces)})")
+        return _is_among(keys, self.pieces)
 
     def piece_count(self, keys: Sequence[str]) -> Column:
-        """The number of pieces of a row's group, which is 1 unless the group is heavy."""
-        entries = ", ".join(f"{group}L, {count}" for group, count in self.pieces.items())
-        return F.when(self.holds(keys), F.expr(f"map({entries})[{_hash_sql(keys)}]")).otherwise(1)
+        """The number of pieces of a row's group, which is 1 unless the group is heavy.
+
+        It is rounded up to a power of two, so that a few set lookups find it among any number of groups.
+        """
+        groups_by_count = defaultdict(list)
+        for group, count in self.pieces.items():
+            groups_by_count[1 << (count - 1).bit_length()].append(group)
+        counts = F.when(~self.holds(keys), 1)
+        for count, groups in groups_by_count.items():
+            counts = counts.when(_is_among(keys, groups), count)
+        return counts
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -133,7 +147,7 @@ def find_heavy_groups(source: DataFrame | Sample, keys: Sequence[str], max_rows:
         .agg((F.count("*") / rate).alias("size"))
         .where(F.col("size") > rows)
         .orderBy(F.desc("size"), "group")
-        .limit(1 + MAX_HEAVY_GROUPS)
+        .limit(1 + MAX_PIECES)
         .collect()
     )
     total = sizes.pop(None, 0)
@@ -252,6 +266,11 @@ def spread_if_small(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def in_large_tasks(df: DataFrame) -> DataFrame:
+    """Read ``df`` in few tasks, for work that leaves a large summary per task, yet in none that is long to redo."""
+    return df.coalesce(max(task_count(df.sparkSession), min(_input_bytes(df) // MAX_TASK_BYTES, _MAX_TASKS)))
+
+
 def gather_for_writing(df: DataFrame, name: str) -> DataFrame:
     """Shuffle so that each value of a column makes few files, yet a heavy value is shared among tasks.
 
