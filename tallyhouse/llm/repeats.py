@@ -207,7 +207,9 @@ def repeated_spans(
         found = pa.array(_repeats_in(suffix_array, AnchorPlan(min_bytes)), _SPAN)
         return pa.Table.from_struct_array(pa.concat_arrays([found, parcels["settled"].combine_chunks().flatten()]))
 
-    parcels = texts.mapInArrow(send, _PARCEL_SQL).repartitionById(task_count(docs.sparkSession), "range")
+    # In a fixed order of texts, a task that runs again sends the same parcels to the same ranges.
+    parcels = texts.sortWithinPartitions("text_key").mapInArrow(send, _PARCEL_SQL)
+    parcels = parcels.repartitionById(task_count(docs.sparkSession), "range")
     spans = parcels.groupBy("range").applyInArrow(merge, _SPAN_SQL)
     by_text = spans.groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return by_text.withColumn("spans", _maximal_runs(F.col("spans")))
