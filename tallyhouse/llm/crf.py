@@ -5,12 +5,17 @@ rows each has.
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+# The value and the gradient of a function at a point.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 _REMEMBERED_STEPS = 10
+# A step must gain this share of what the slope promises, and the search ends at gains of this share of the value.
+_SUFFICIENT_GAIN, _NEGLIGIBLE_GAIN = 1e-4, 1e-7
 
 
 def _later_rows(lengths: np.ndarray) -> list[np.ndarray]:
@@ -19,27 +24,36 @@ def _later_rows(lengths: np.ndarray) -> list[np.ndarray]:
     return np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places)))[1:-1]
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, rounds: int) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex function that also gives its gradient."""
+def _descent(slope: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The limited-memory BFGS step, from how the point has lately moved and how that bent the slope."""
+    if not history:
+        return -slope / max(1.0, np.linalg.norm(slope))
+    step, shares = -slope, []
+    for moved, bent in reversed(history):
+        shares.append(moved @ step / (moved @ bent))
+        step -= shares[-1] * bent
+    moved, bent = history[-1]
+    step *= moved @ bent / (bent @ bent)
+    for (moved, bent), share in zip(history, reversed(shares)):
+        step += (share - bent @ step / (moved @ bent)) * moved
+    return step
+
+
+def _minimize(objective: Objective, point: np.ndarray, rounds: int) -> np.ndarray:
+    """The lowest point of a strictly convex function, or the point reached after so many ``rounds``."""
     history, (value, slope) = deque(maxlen=_REMEMBERED_STEPS), objective(point)
+    step = _descent(slope, history)
     for _ in range(rounds):
-        direction, shares = -slope, []
-        for moved, bent in reversed(history):
-            shares.append(moved @ direction / (moved @ bent))
-            direction = direction - shares[-1] * bent
-        moved, bent = history[-1] if history else (None, None)
-        direction = direction * (moved @ bent / (bent @ bent) if history else 1 / max(1.0, np.linalg.norm(slope)))
-        for (moved, bent), share in zip(history, reversed(shares)):
-            direction = direction + (share - bent @ direction / (moved @ bent)) * moved
-        while -(slope @ direction) > 1e-7 * max(1.0, value):
-            new_value, new_slope = objective(point + direction)
-            if new_value <= value + 1e-4 * (slope @ direction):
-                break
-            direction = direction / 2
+        promised = -(slope @ step)
+        if promised <= _NEGLIGIBLE_GAIN * max(1.0, value):
+            break
+        new_value, new_slope = objective(point + step)
+        if value - new_value >= _SUFFICIENT_GAIN * promised:
+            history.append((step, new_slope - slope))
+            point, value, slope = point + step, new_value, new_slope
+            step = _descent(slope, history)
         else:
-            return point
-        history.append((direction, new_slope - slope))
-        point, value, slope = point + direction, new_value, new_slope
+            step = step / 2
     return point
 
 

@@ -5,6 +5,7 @@ and the words around a span raise or lower its score.
 """
 
 import operator
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ CONTEXT_CHARACTERS = 40
 CONTEXT_GAIN, CONTEXT_LOSS = 0.3, 0.2
 
 _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
-# Brackets the proposals in a working copy of the text, in which the stand-in takes its own places.
+# The mark brackets proposals in a working copy of the text. Marks that the text had become the stand-in.
 _MARK, _STAND_IN = "\x01", "\x02"
 
 
@@ -208,7 +209,8 @@ def _replace_spans(text: Column, spans: Column) -> Column:
     def assemble(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # The decoder swallows one byte order mark, which must not be the text's own.
-            return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+            marked = F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
 
         def through(span: Column, n: Column) -> Column:
             placeholder = F.format_string("[%s]", F.upper(span["kind"]))

@@ -73,6 +73,11 @@ def _distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(_squares(matrix)[:, None] + _squares(pivots) - 2 * matrix @ pivots.T, 0))
 
 
+def _nearest(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    parts = np.array_split(matrix, 1 + len(matrix) // _BLOCK_ROWS)
+    return np.concatenate([_distances(part, pivots).argmin(axis=1) for part in parts])
+
+
 def _ceilings(queries: np.ndarray, pivots: np.ndarray, annuli: Annuli) -> np.ndarray:
     """The most that each query can score in each annulus. The annuli share one pivot or have one each."""
     distances = _distances(queries, pivots)
@@ -98,8 +103,7 @@ def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
         return np.zeros((1, sample.shape[1]))
     pivots = sample[:count].astype(np.float64)
     for _ in range(_PIVOT_ROUNDS):
-        parts = np.array_split(sample, 1 + len(sample) // _BLOCK_ROWS)
-        nearest = np.concatenate([_distances(part, pivots).argmin(axis=1) for part in parts])
+        nearest = _nearest(sample, pivots)
         pivots = np.array([sample[nearest == pivot].mean(axis=0) for pivot in np.unique(nearest)])
     return pivots
 
@@ -134,8 +138,9 @@ def search_segment(queries: pa.StructArray, members: pa.StructArray, pivot: np.n
         ranks = np.arange(1, best.shape[1] + 1) - np.searchsorted(best[0], best[0])
         floors[best[0, ranks == k]] = best[1, ranks == k]
         best = best[:, ranks <= k]
+    who, scores, ids_found = best
     variants = queries.field("variant").to_numpy()
-    return pa.record_batch({"query_id": query_ids[best[0]], "variant": variants[best[0]], "id": best[2], "score": best[1]})
+    return pa.record_batch({"query_id": query_ids[who], "variant": variants[who], "id": ids_found, "score": scores})
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -202,14 +207,15 @@ class PivotIndex:
 
         @F.arrow_udf("long")
         def nearest_pivot(vectors: pa.Array) -> pa.Array:
-            parts = (_matrix(vectors[at : at + _BLOCK_ROWS], pivots.shape[1]) for at in range(0, len(vectors), _BLOCK_ROWS))
-            return pa.array(np.concatenate([_distances(part, pivots).argmin(axis=1) for part in parts]))
+            return pa.array(_nearest(_matrix(vectors, pivots.shape[1]), pivots))
 
-        homed = _usable(queries).withColumns({"variant": F.xxhash64("vector"), "home": nearest_pivot("vector")})
-        homed = materialize(homed)
+        # The variant tells apart different vectors under one id.
+        added = {"variant": F.xxhash64("vector"), "home": nearest_pivot("vector")}
+        homed = materialize(_usable(queries).withColumns(added))
         nearby = materialize(_top(self._visit(homed.withColumn("floor", F.lit(_NO_FLOOR)), k, at_home=True), k))
         floors = nearby.where(F.col("rank") == k).selectExpr("query_id AS id", "variant", "score AS floor")
-        floored = homed.join(floors, ["id", "variant"], "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
+        floored = homed.join(floors, ["id", "variant"], "left")
+        floored = floored.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
         found = nearby.drop("rank").unionByName(self._visit(floored, k, at_home=False))
         return _top(found, k).select("query_id", "rank", "id", "score")
 

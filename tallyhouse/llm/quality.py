@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.llm.crf import ChainCRF
 from tallyhouse.llm.texts import map_texts
+from tallyhouse.operators.skew import dimension_join
 
 GOOD_SCORE = 0.7
 MAX_TRAINING_DOCUMENTS = 8_000
@@ -93,7 +94,8 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lin
         .agg(F.min(quality).alias("quality"), F.max(quality).alias("highest"))
         .where("quality = highest")
     )
-    drawn = agreed.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    present = dimension_join(docs.select("doc_id"), agreed, ["doc_id"], "inner").distinct()
+    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     described = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")

@@ -26,7 +26,7 @@ from tallyhouse.functions.columns import quoted, spare_name
 from tallyhouse.llm.flow import Arc, min_cost_flow
 from tallyhouse.operators.skew import dimension_join
 from tallyhouse.session import materialize, output_folder
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, literal_path
 from tallyhouse.sources.inputs import constant_table
 
 BLOCKS_PER_SHARD = 512
@@ -39,6 +39,8 @@ SLACK = 0.001
 
 _MANIFEST = "manifest.json"
 _MAX_BROADCAST_ROWS = 1_000_000
+_FILE_COLUMNS = {"file": "int", "uri": "string", "shard": "int", "first_slot": "bigint"}
+_ROUTE_COLUMNS = {"file": "int", "number": "bigint", "shard": "int"}
 
 
 class ShardFile(NamedTuple):
@@ -205,19 +207,19 @@ class ShardedTable:
     def _placed_rows(self, only: set[int] | None = None) -> tuple[DataFrame, Column]:
         """The rows of some or all files with a last column, also returned, that says where each lies."""
         files = [(n, *file) for n, file in enumerate(self.files) if only is None or n in only]
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for _, uri, _, _ in files]
-        listed = constant_table(self.spark, files, {"file": "int", "uri": "string", "shard": "int", "first_slot": "long"})
-        if paths:
-            rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if files:
+            rows = self.spark.read.schema(self.schema).parquet(*(literal_path(unquote(uri)) for _, uri, *_ in files))
             origin = rows.metadataColumn("_metadata")
         else:
             rows = self.spark.createDataFrame([], self.schema)
             origin = F.lit(None).cast("struct<file_path:string,row_index:bigint>")
         key, row, place = (spare_name(stem, rows) for stem in ("file", "row", "place"))
         located = rows.select("*", _file_hash(origin["file_path"]).alias(key), origin["row_index"].alias(row))
-        details = listed.select(_file_hash(F.col("uri")).alias(key), F.struct("file", "shard", "first_slot").alias(place))
+        details = constant_table(self.spark, files, _FILE_COLUMNS).select(
+            _file_hash(F.col("uri")).alias(key), F.struct("file", "shard", "first_slot").alias(place)
+        )
         joined = dimension_join(located, details, [key], max_broadcast_rows=_MAX_BROADCAST_ROWS)
-        return joined.select(*map(quoted, rows.columns), F.col(place).withField("row", F.col(row)).alias(place)), F.col(place)
+        return joined.withColumn(place, F.col(place).withField("row", F.col(row))).drop(key, row), F.col(place)
 
     def _measure(self, row_size: Column, block_rows: int) -> dict[int, list[Block]]:
         rows, place = self._placed_rows()
@@ -233,9 +235,8 @@ class ShardedTable:
         """Write the blocks to their new shards, and return the URI, shard and row count of each new file."""
         rows, place = self._placed_rows({block.file for block in moves})
         key, shard = spare_name("block", rows), spare_name("shard", rows)
-        routes = constant_table(
-            self.spark, [(*block[:2], to) for block, to in moves.items()], {"file": "int", "number": "long", shard: "int"}
-        ).select(F.struct("file", "number").alias(key), shard)
+        routes = constant_table(self.spark, [(*block[:2], to) for block, to in moves.items()], _ROUTE_COLUMNS)
+        routes = routes.select(F.struct("file", "number").alias(key), F.col("shard").alias(shard))
         block = F.struct(place["file"].alias("file"), F.floor(place["row"] / block_rows).alias("number"))
         routed = dimension_join(rows.withColumn(key, block), routes, [key], max_broadcast_rows=_MAX_BROADCAST_ROWS)
         path = f"{folder.path}/data-{len(folder.names())}"

@@ -42,7 +42,7 @@ def test_splitting_equals_the_pattern(pattern, texts):
 
 
 @pytest.mark.parametrize("max_lexicon_words", [0, 50, bpe.MAX_LEXICON_WORDS])
-def test_odd_texts_encode_like_tiktoken_and_decode_back_whatever_the_lexicon_holds(spark, vocabulary, max_lexicon_words):
+def test_odd_texts_encode_like_tiktoken_and_decode_back_with_any_lexicon(spark, vocabulary, max_lexicon_words):
     spaces = "it's  a\u00a0b\x1c\x85\u2028 \u3000c   \n\n 12½ <|endoftext|>"
     rows = [*odd_rows(), (1, "a" * 5_000), (2, spaces), (3, "".join(map(chr, range(0x3000))))]
     encoded = bpe.encode(documents(spark, rows), vocabulary, max_lexicon_words=max_lexicon_words)
@@ -71,6 +71,6 @@ def test_round_trip_job_gives_the_digests_of_tiktoken(spark, sample_dir, vocabul
     expected, encode = [], tiktoken_of(vocabulary).encode_ordinary
     for doc in input_rows(sample_dir, "documents"):
         ids = encode(doc["text"])
-        digests = (hashlib.sha256(part).hexdigest() for part in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
-        expected.append((doc["doc_id"], len(ids), *digests))
+        parts = struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()
+        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(part).hexdigest() for part in parts)))
     assert tuples(jobs.token_round_trip(spark, sample_dir)) == sorted(expected)

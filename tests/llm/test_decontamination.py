@@ -21,7 +21,8 @@ def benchmark_of(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-ITEMS = [(2, counted("q", 1, 20)), (10, counted("q", 1, 13)), (3, "Été SHORT"), (4, "?!"), (5, None), (None, "nameless")]
+ITEMS = [(2, counted("q", 1, 20)), (10, counted("q", 1, 13)), (3, "Été SHORT")]
+ITEMS += [(4, "?!"), (5, None), (None, "nameless")]
 # Text -> its words, the words hit, the items, and whether it is contaminated.
 CASES = {
     counted("q", 1, 12): (12, 0, [], False),

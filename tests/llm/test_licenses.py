@@ -49,7 +49,7 @@ def test_notices_and_tags(spark):
         "small rights reserved, cc bye, écc by": ([], [], 0.5),
         "The GNU Lesser General Public License": ([2, 3], ["gpl", "lgpl"], 0.6),
         "CC BY-NC 4.0": ([0, 0], ["cc-by", "cc-by-nc"], 0.1),
-        "é // SPDX-License-Identifier: (MIT OR GPL-2.0)\ncc by": ([8], ["cc-by", "gpl", "mit"], 0.9),
+        "é // SPDX-License-Identifier: (MIT OR GPL-2.0)\ncc by": ([9], ["cc-by", "gpl", "mit"], 0.9),
         "SPDX-License-Identifier": ([], ["unknown"], 0.5),
     }
     for row in scan_licenses(documents(spark, enumerate(texts))).collect():

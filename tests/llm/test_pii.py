@@ -42,7 +42,8 @@ def found_in(spark, texts):
 
 def test_tangled_texts_give_the_spans_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    pieces = [*"0123456789..--  ++@@(a_é😀\x01", "4111111111111111", "10.0.0.1", "256", "a@b.co", "+49 30 1234", " version "]
+    pieces = [*"0123456789..--  ++@@(a_é😀\x01", "256"]
+    pieces += ["4111111111111111", "10.0.0.1", "a@b.co", "+49 30 1234", " version "]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(1500)]
     for text, spans in found_in(spark, [*texts, *(text for _, text in odd_rows())]).items():
         assert [span[:3] for span in spans if span.kind in PLAIN_RULES] == plain_spans(text)

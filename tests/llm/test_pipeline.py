@@ -18,8 +18,7 @@ def run_stages(spark, docs, data_dir):
 def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, sample_dir):
     good = {label["doc_id"] for label in input_rows(sample_dir, "labels") if label["quality"]}
     texts = [doc["text"] for doc in input_rows(sample_dir, "documents") if doc["doc_id"] in good]
-    long_lines = (line for text in texts for line in text.splitlines() if len(line) > 1500)
-    clean = sorted({line for line in long_lines if not any(map(str.isdigit, line))})[::4]
+    clean = [text for text in texts if len(text) > 1500 and not any(map(str.isdigit, text))]
     quoted = input_rows(sample_dir, "benchmark")[0]["text"]
     # The address and the corrupted text are made up for the test.
     rows = [(1, clean[0]), (2, clean[1].upper().replace(" ", "!! ")), (3, None), (4, ""), (5, clean[0]), (1, clean[0])]
@@ -36,7 +35,8 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, sample_d
     encoded = results.pop("bpe")
     assert all(kept.dtypes == docs.dtypes for kept in results.values()) and keeps_clashing_columns(encoded)
     final = bpe.decode(encoded, jobs.load_vocabulary()).collect()
-    assert {row.doc_id: row.decoded.decode() for row in final} == {1: clean[0], 7: f"{clean[2]} [EMAIL]", None: clean[3]}
+    decoded = {row.doc_id: row.decoded.decode() for row in final}
+    assert decoded == {1: clean[0], 7: f"{clean[2]} [EMAIL]", None: clean[3]}
     assert all((row.n_chars, row.n_tokens) == (len(row.text), len(row.token_ids)) for row in final)
 
 

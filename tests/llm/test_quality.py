@@ -74,4 +74,14 @@ def test_held_out_accuracy(spark, large_sample_dir):
     rows = jobs.quality_scores(spark, large_sample_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.97
+        held_out = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.97
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
+    flipped = "IF(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
+    for table, columns in {"documents": ["*"], "labels": ["doc_id", flipped]}.items():
+        rows = jobs.read_corpus_table(spark, sample_dir, table)
+        rows.selectExpr(*columns).write.parquet(f"{tmp_path}/{table}.parquet")
+    original, changed = (jobs.train_quality_model(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    assert np.array_equal(original.weights, changed.weights)

@@ -63,7 +63,8 @@ def test_model_judges_hosts_that_it_has_not_seen(spark):
         word = draw.choice(["casino", "pills", "jackpot"] if blocked else ["library", "garden", "recipes", "school"])
         return draw.choice([f"http://{one}{word}.test/{other}", f"https://{one}.test/{word}-{other}"]), blocked
 
-    training, held_out = (spark.createDataFrame([example() for _ in range(400)], "url string, blocked boolean") for _ in "12")
+    rows = [example() for _ in range(800)]
+    training, held_out = (spark.createDataFrame(rows[half::2], "url string, blocked boolean") for half in (0, 1))
     is_right = (UrlModel.fit(training, max_urls=300).block_probability("url") > 0.5) == F.col("blocked")
     assert held_out.where(is_right).count() >= 0.97 * 400
 
