@@ -2,20 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import cased_words, lower_ascii, text_key
-from tallyhouse.operators.skew import dimension_join, is_broadcastable, join_on_keys, lookup_join
+from tallyhouse.operators.skew import dimension_join, is_broadcastable, join_on_keys
 from tallyhouse.session import materialize, scratch_folder
 
 # Candidates are thinned on this many of a phrase's rarest terms before its common ones are looked up.
 _SCREENING_TERMS = 2
 
 
+def _term(word: str) -> Column:
+    return F.xxhash64(lower_ascii(F.col(word)))
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` has a row ``(text_key, position, term)`` for every word, with A to Z lower-cased."""
+    """``postings`` has a row ``(text_key, position, term)`` for every word.
+
+    A term is the 64-bit hash of the word with A to Z lower-cased, which is far quicker to scan for than text.
+    """
 
     postings: DataFrame
 
@@ -26,7 +33,7 @@ class PositionalIndex:
         keyed = docs.select(F.explode(F.array(text_key(text))).alias("text_key"), F.col(text).alias("text"))
         words = keyed.select("text_key", F.posexplode(cased_words("text")).alias("position", "term"))
         path = path or scratch_folder(docs.sparkSession)
-        words.withColumn("term", lower_ascii(F.col("term"))).write.parquet(path, compression="zstd")
+        words.withColumn("term", _term("term")).write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -57,9 +64,10 @@ class PositionalIndex:
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's ``terms`` as ``(frequency, offset, term)``, by their frequency in the corpus."""
         terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        frequencies = self._lists_of(terms).groupBy("term").agg(F.count("*").alias("frequency"))
+        terms = terms.withColumn("term", _term("term"))
+        frequencies = materialize(self._lists_of(terms).groupBy("term").agg(F.count("*").alias("frequency")))
         return (
-            lookup_join(terms, frequencies, ["term"], spread_by=["phrase_id"])
+            dimension_join(terms, frequencies, ["term"])
             .groupBy("phrase_id")
             .agg(F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("terms"))
         )
