@@ -98,11 +98,22 @@ def _import_digests(name: str, panel: DataFrame) -> DataFrame:
     return panel.groupBy(F.lit(name).alias("panel"), "loaded_at").agg(F.sum(row_hash).alias("digest"))
 
 
+def _of_imports(panel: DataFrame, imports: DataFrame) -> DataFrame:
+    """The rows of some imports. The lower bound reaches the scan, which then skips older files."""
+    recent = panel.where(F.col("loaded_at") >= imports.agg(F.min("loaded_at")).scalar())
+    return dimension_join(recent, imports, ["loaded_at"], "left_semi").select(panel.columns)
+
+
+def _due_for_revision(panel: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of each touched ``location`` from its ``first_month`` on."""
+    recent = panel.where(F.col("date") >= touched.agg(F.min("first_month")).scalar())
+    return dimension_join(recent, touched, ["location"], "inner").where("date >= first_month")
+
+
 def _add_missing(table: StoredTable, delivered: DataFrame, imports: DataFrame) -> None:
     """Append what ``table`` lacks of the ``delivered`` rows of some imports. Repeated rows each count."""
     if table.exists():
-        held = dimension_join(table.read(), imports, ["loaded_at"], "left_semi")
-        delivered = delivered.exceptAll(held.select(delivered.columns))
+        delivered = delivered.exceptAll(_of_imports(table.read(), imports))
     table.append(delivered)
 
 
@@ -139,7 +150,7 @@ class CoverageStore:
         if self.applied.exists():
             if changed.isEmpty():
                 return
-            panels = {name: dimension_join(rows, imports, ["loaded_at"], "left_semi") for name, rows in panels.items()}
+            panels = {name: _of_imports(panel, imports) for name, panel in panels.items()}
         run_together(self.spark, *(partial(_add_missing, self.panels[name], panels[name], imports) for name in panels))
         reported = reduce(DataFrame.union, (panel.select(*PANEL_KEYS) for panel in panels.values()))
         self._revise(reported.groupBy("location").agg(F.min(_month()).alias("first_month")))
@@ -149,10 +160,10 @@ class CoverageStore:
         """Recompute each ``location`` from its ``first_month`` on, or everything if nothing is stored yet."""
         panels = [table.read() for table in self.panels.values()]
         if self.monthly.exists():
-            of_touched = partial(dimension_join, dimension=materialize(touched), keys=["location"], how="inner")
-            pairs, keys = pair_reports(*(of_touched(panel).where(_month() >= F.col("first_month")) for panel in panels))
+            touched = materialize(touched)
+            pairs, keys = pair_reports(*(_due_for_revision(panel, touched) for panel in panels))
             # Opening totals join the pairs as rows without a date, which sort first.
-            settled = of_touched(self.monthly.read()).where("month < first_month")
+            settled = dimension_join(self.monthly.read(), touched, ["location"], "inner").where("month < first_month")
             pairs = pairs.unionByName(_doses_by(settled, "location"), allowMissingColumns=True)
         else:
             pairs, keys = pair_reports(*panels)
@@ -162,7 +173,7 @@ class CoverageStore:
 
 
 def _month() -> Column:
-    return F.expr(by_month("date"))
+    return F.trunc(F.col("date").cast("date"), "month").cast("timestamp_ntz")
 
 
 def _doses_by(rows: DataFrame, *keys: str) -> DataFrame:
