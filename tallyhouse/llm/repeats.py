@@ -24,7 +24,8 @@ from tallyhouse.operators.skew import task_count
 from tallyhouse.session import materialize
 
 MIN_REPEAT_BYTES = 400
-TEXT_BYTES_PER_RANGE = 8 << 20
+# A task holds about five times this while it merges. Smaller ranges make the runs shorter.
+TEXT_BYTES_PER_RANGE = 32 << 20
 MAX_RANGES = 1 << 20
 
 _RANGES_PER_TASK = 2
@@ -159,8 +160,8 @@ def _sampled_cores(sample: DataFrame, plan: AnchorPlan) -> DataFrame:
 
 def plan_sort(texts: DataFrame, window: int, text_bytes_per_range: int = TEXT_BYTES_PER_RANGE) -> AnchorPlan:
     """Find hot cores and splitters on a sample of the column ``text``: at most one of each per range."""
-    plan, total = AnchorPlan(window), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total <= text_bytes_per_range:
+    plan, total = AnchorPlan(window), texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    if not total:
         return plan
     ranges = min(MAX_RANGES, max(_RANGES_PER_TASK * task_count(texts.sparkSession), total // text_bytes_per_range))
     expected_suffixes = 2 * total / plan.grains[0]
@@ -235,7 +236,8 @@ def remove_repeats(
     A byte repeats if it lies in a string of ``min_bytes`` bytes that also starts anywhere else, in
     the same text or another; strings never cross texts. Every occurrence goes, so copies and repeated
     rows of that length lose all their bytes. Shorter, empty and null texts lose none. A cut may fall
-    inside a character, which is why ``kept`` is binary.
+    inside a character, which is why ``kept`` is binary. Ids play no part, an empty table stays
+    empty, and other columns are kept unless they have one of the two new names.
     """
 
     def columns(found: Column) -> dict[str, Column]:
