@@ -1,7 +1,11 @@
 """Preparing text for training language models: filtering, de-duplicating, redacting, tokenizing and sharding.
 
-The operators take and return DataFrames. Unless one says otherwise, it keeps every input row and
-column, reads a null text as an empty one, and replaces a column that has the name of one it adds.
+The operators take and return DataFrames. Unless one says otherwise, odd input has these results:
+
+- A null text is read as an empty one, and a very long text is processed whole, in one task.
+- Nulls in other columns are passed on, and repeated rows each get their own, equal, result.
+- An empty table gives an empty table with the usual columns.
+- Extra columns are kept. Only one that has the name of a column which the operator adds is replaced.
 """
 
 import sys

@@ -152,8 +152,9 @@ def encode(
 ) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text, without special tokens.
 
-    A null or empty text has no ids, and repeated rows are each encoded. The lexicon that is
-    broadcast holds at most ``max_lexicon_words`` words of at most 32 bytes.
+    A null or empty text has no ids, repeated rows are each encoded, and an empty table stays empty.
+    Of equal pairs the leftmost merges first. Other columns are kept, but an old ``token_ids`` is
+    replaced. The lexicon that is broadcast holds at most ``max_lexicon_words`` words of at most 32 bytes.
     """
     context, split = docs.sparkSession.sparkContext, word_splitter(vocabulary.pattern)
     tables = context.broadcast((vocabulary.ranks, vocabulary.merges()))

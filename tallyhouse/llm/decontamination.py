@@ -56,7 +56,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """Add the columns of `overlap_by_text`, which also takes the ``matching`` options.
 
     ``item_ids`` are distinct strings, sorted. A null text or one without words is clean, as is
-    every text if the benchmark is empty. Copies and repeated rows all get the same result.
+    every text if the benchmark is empty. Long texts are indexed whole, and ids play no part, so
+    copies and repeated rows all get the same result. An empty table stays empty, and other columns
+    are kept unless they have one of the new names.
     """
 
     def columns(found: Column) -> dict[str, Column]:

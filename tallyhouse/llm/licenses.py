@@ -161,7 +161,8 @@ def scan_licenses(docs: DataFrame, policy: LicensePolicy = LicensePolicy(), text
     from 0; their sorted ``labels``; and the lowest ``score`` among them, since all of them bind. A
     phrase inside a longer one is listed, but only the longer one is scored. A malformed tag counts
     as an unknown licence. A null or empty text has no words and, like any text without findings,
-    the policy's unknown score. Repeated rows are each scanned.
+    the policy's unknown score. Long texts are scanned whole, repeated rows are each scanned, and an
+    empty table stays empty. Other columns are kept, but an old ``license`` is replaced.
     """
 
     def scan_block(texts: list[bytes]) -> pa.Array:

@@ -192,7 +192,10 @@ def find_pii(
     ``end`` is exclusive. Those of one kind are leftmost and never overlap; a proposal that fails is
     not tried again in part. The context of a span ends at the next proposal of its kind. At the
     default score no context removes an email, IP, card, phone or IBAN, while social security numbers
-    and secrets need a word in their favour. A null or empty text has no spans.
+    and secrets need a word in their favour.
+
+    A null or empty text has no spans, long texts and repeated rows are each searched whole, and an
+    empty table stays empty. Other columns are kept, but an old ``pii`` is replaced.
     """
     return docs.withColumn("pii", _spans(text, recognizers, min_score))
 

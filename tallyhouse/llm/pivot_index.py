@@ -199,7 +199,7 @@ class PivotIndex:
 
         Ties go to the smaller id, and a query never finds its own id. With fewer candidates it gets
         them all. Query rows are screened like indexed ones, and different vectors under one id are
-        each answered.
+        each answered. Without queries or without vectors the result is empty. Other columns are ignored.
         """
         if k < 1:
             raise ValueError("k must be positive")

@@ -145,7 +145,8 @@ def _judge(texts: list[bytes], model: ChainCRF) -> pa.Array:
 def quality_of(text: ColumnOrName, model: ChainCRF) -> Column:
     """A struct of the text's ``score``, from 0 to 1, and the ``line_scores`` of its lines that are not blank.
 
-    A null, empty or blank text has no good line and scores 0. Nothing but the text is looked at.
+    A null, empty or blank text has no good line and scores 0, and a long one is judged on all its
+    lines. Nothing but the text is looked at, so copies and repeated rows score alike.
     """
     return map_texts(text, lambda texts: _judge(texts, model), "struct<score:double,line_scores:array<double>>")
 

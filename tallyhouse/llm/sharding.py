@@ -160,7 +160,10 @@ class ShardedTable:
         return cls(spark, StructType.fromJson(manifest["schema"]), [ShardFile(*file) for file in manifest["files"]])
 
     def read(self) -> DataFrame:
-        """All rows, with their ``shard`` and their ``slot`` in it, which runs from 0 without gaps."""
+        """All rows, with their ``shard`` and their ``slot`` in it, which runs from 0 without gaps.
+
+        These take the place of any stored columns of the same names.
+        """
         rows, place = self._placed_rows()
         slot = place["first_slot"] + place["row"]
         return rows.withColumns({"shard": place["shard"], "slot": slot}).drop(rows.columns[-1])

@@ -120,7 +120,8 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits. Null and wordless texts share the
     fingerprint 0. Repeated rows and ids each keep their row. A null id takes part in links, but
-    names a component only if that has no other id.
+    names a component only if that has no other id. Long texts count whole, a tied vote leaves a bit
+    0, an empty table gives no rows, and other columns are ignored.
     """
     members = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint"))
     members = materialize(members)

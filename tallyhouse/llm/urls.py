@@ -131,7 +131,9 @@ def judge_urls(
 
     The model learns from ``labelled``, as `UrlModel.fit` takes it. Without that table it learns from
     the URLs that the rules decide, and so extends them to their look-alikes. It blocks above the
-    ``threshold``, so with nothing to learn from it allows everything. Repeated rows are each judged.
+    ``threshold``, so with nothing to learn from it allows everything. Null, long and repeated URLs
+    are judged like any others, and an empty table stays empty. Other columns are kept unless they
+    have one of the new names.
     """
     own_url = spare_name("url", pages)
     ruled = apply_rules(pages.withColumn(own_url, F.col(url)), rules, own_url)

@@ -1,9 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm import bpe, jobs
 from tallyhouse.session import materialize
-from tests.llm.corpus import documents, keeps_clashing_columns
+from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows
 from tests.support import input_rows
 
 
@@ -40,6 +41,13 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, sample_d
     assert all((row.n_chars, row.n_tokens) == (len(row.text), len(row.token_ids)) for row in final)
 
 
+@pytest.mark.parametrize(("name", "dropped"), [("near_dedup", 4), ("decontamination", 0), ("pii", 0), ("bpe", 0)])
+def test_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark, sample_dir, name, dropped):
+    docs = documents(spark, odd_rows()).withColumn("n_chars", F.lit(None).cast("long"))
+    kept = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)).drop("token_ids", "n_tokens")
+    assert kept.count() == len(odd_rows()) - dropped and set(kept.collect()) <= set(docs.collect())
+
+
 def test_empty_tables_pass_through_every_stage(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         jobs.read_corpus_table(spark, sample_dir, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
