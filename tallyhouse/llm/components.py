@@ -34,6 +34,8 @@ def _local_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Replace each bounded block of edges by the stars that it forms, without a shuffle."""
+
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -46,7 +48,7 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
 
     stored = materialize(edges)
     tasks = max(1, math.ceil(stored.count() / edges_per_task))
-    return materialize(stored.repartitionByRange(tasks, "root", "node").mapInArrow(contract, "node long, root long"))
+    return materialize(stored.coalesce(tasks).mapInArrow(contract, "node long, root long"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -74,14 +74,14 @@ def _flips_to_anchors(bits: Column, radius: int) -> Column:
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Each pair ``(visitor, resident)`` of distinct values of ``fingerprint`` within ``max_distance`` bits, once."""
+    """Each pair ``(visitor, resident)`` within ``max_distance`` bits, once. No ``fingerprint`` may repeat."""
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
     bits, tasks = F.col("fingerprint"), task_count(fingerprints.sparkSession)
     coded = bits.bitwiseAND((1 << CODE_BITS) - 1)
     # Fingerprints are small to read but large once replicated, so Spark must not merge their partitions.
-    distinct = fingerprints.select(bits).distinct().repartition(tasks, F.xxhash64(bits))
-    homed = distinct.withColumn("home", coded.bitwiseXOR(_flips_to_anchors(bits, COVERING_RADIUS)[0]))
+    spread = fingerprints.select(bits).repartition(tasks, bits)
+    homed = spread.withColumn("home", coded.bitwiseXOR(_flips_to_anchors(bits, COVERING_RADIUS)[0]))
     residents = homed.select(bits.alias("resident"), F.col("home").alias("anchor"))
     visitors = (
         homed.withColumn("flip", F.explode(_flips_to_anchors(bits, COVERING_RADIUS + max_distance)))
