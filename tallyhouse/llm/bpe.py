@@ -9,7 +9,7 @@ the task that meets them, so no text is ever shuffled and the ids never depend o
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import spare_name
 from tallyhouse.llm.texts import each_value, in_blocks, map_texts, text_bytes
 from tallyhouse.llm.word_splitting import SPLIT_PATTERN, word_splitter
 from tallyhouse.session import materialize
@@ -29,7 +30,6 @@ from tallyhouse.session import materialize
 MAX_LEXICON_WORDS = 500_000
 MAX_LEXICON_WORD_BYTES = 32
 _REPLAY_BYTES = 1 << 18
-_BLOCK_BYTES = 2 << 20
 _DECODED_ROWS = 512
 # Places in a replay that hold no token: between two words, and where a merge took the token away.
 _BOUNDARY, _MERGED_AWAY = -1, -2
@@ -116,7 +116,7 @@ def count_words(docs: DataFrame, pattern: str = SPLIT_PATTERN, text: str = "text
     split = word_splitter(pattern)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(each_value(batch[0] for batch in batches), _BLOCK_BYTES):
+        for block in in_blocks(each_value(batch[0] for batch in batches)):
             yield pa.record_batch(split(block).flatten().value_counts().flatten(), ["word", "occurrences"])
 
     partial = docs.select(text_bytes(text).alias("text")).mapInArrow(count, "word binary, occurrences long")
@@ -147,45 +147,85 @@ def _lexicon(words: DataFrame, tables: Broadcast) -> list[pa.Array]:
     return [column.combine_chunks() for column in replayed.columns]
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", max_lexicon_words: int = MAX_LEXICON_WORDS
-) -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text, without special tokens.
-
-    A null or empty text has no ids, repeated rows are each encoded, and an empty table stays empty.
-    Of equal pairs the leftmost merges first. Other columns are kept, but an old ``token_ids`` is
-    replaced. The lexicon that is broadcast holds at most ``max_lexicon_words`` words of at most 32 bytes.
-    """
+def _spelled_out(
+    texts: pa.ListArray, common_words: pa.Array, common_ids: pa.Array, ranks: Ranks, merges: Merges
+) -> pa.ListArray:
+    """The ids of each text's words, from the lexicon or else from a replay of their own."""
+    is_used = pc.is_in(common_words, texts.flatten().unique())
+    known = common_words.filter(is_used)
+    # With the known words numbered first, the rest of the dictionary is the rare ones.
+    words = pa.concat_arrays([known, texts.flatten()]).dictionary_encode()
+    rare_ids = _replayed(words.dictionary[len(known) :], ranks, merges)
+    ids_by_number = pa.concat_arrays([common_ids.filter(is_used).cast(rare_ids.type), rare_ids])
+    spelled = ids_by_number.take(words.indices[len(known) :])
+    return pa.ListArray.from_arrays(spelled.offsets.take(texts.offsets), spelled.values)
+
+
+def _encoder(
+    docs: DataFrame, vocabulary: Vocabulary, text: str, max_lexicon_words: int
+) -> Callable[[list[bytes]], pa.ListArray]:
+    """Replay the merges over the corpus's words, and return what tasks call to encode a block of texts."""
     context, split = docs.sparkSession.sparkContext, word_splitter(vocabulary.pattern)
     tables = context.broadcast((vocabulary.ranks, vocabulary.merges()))
     common = _commonest(count_words(docs, vocabulary.pattern, text), max_lexicon_words)
     lexicon = context.broadcast(_lexicon(common, tables))
+    return lambda texts: _spelled_out(split(texts), *lexicon.value, *tables.value)
 
-    def spell_out(texts: list[bytes]) -> pa.Array:
-        (common_words, common_ids), by_text = lexicon.value, split(texts)
-        # Numbered after the lexicon's words, the rare ones make up the rest of the dictionary.
-        words = pa.concat_arrays([common_words, by_text.flatten()]).dictionary_encode()
-        rare_ids = _replayed(words.dictionary[len(common_words) :], *tables.value)
-        spelled = pa.concat_arrays([common_ids.cast(rare_ids.type), rare_ids]).take(words.indices[len(common_words) :])
-        return pa.ListArray.from_arrays(spelled.offsets.take(by_text.offsets), spelled.values)
-
-    return docs.withColumn("token_ids", map_texts(text, spell_out, "array<int>", _BLOCK_BYTES))
 
-
-def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for; null for a null list or a null or unknown id."""
-    table = encoded.sparkSession.sparkContext.broadcast(
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
+    table = spark.sparkContext.broadcast(
         (pa.array(vocabulary.ranks.values(), pa.int32()), pa.array(vocabulary.ranks.keys(), pa.binary()))
     )
 
-    def join_tokens(ids: pa.Array) -> pa.Array:
+    def join_tokens(ids: pa.ListArray) -> pa.Array:
         known_ids, tokens = table.value
         ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
         pieces = tokens.take(pc.index_in(ids.flatten(), known_ids))
         return pc.binary_join(pa.ListArray.from_arrays(ends, pieces, mask=ids.is_null()), b"")
 
+    return join_tokens
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", max_lexicon_words: int = MAX_LEXICON_WORDS
+) -> DataFrame:
+    """Add ``token_ids``, the encoding of each whole text, without special tokens.
+
+    A null or empty text has no ids, repeated rows are each encoded, and an empty table stays empty.
+    Of equal pairs the leftmost merges first. Other columns are kept, but an old ``token_ids`` is
+    replaced. The lexicon that is broadcast holds at most ``max_lexicon_words`` words of at most 32 bytes.
+    """
+    encode_block = _encoder(docs, vocabulary, text, max_lexicon_words)
+    return docs.withColumn("token_ids", map_texts(text, encode_block, "array<int>"))
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, the bytes that the ids stand for; null for a null list or a null or unknown id."""
+    decode_block = _decoder(encoded.sparkSession, vocabulary)
+
     @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([join_tokens(ids.slice(at, _DECODED_ROWS)) for at in range(0, len(ids), _DECODED_ROWS)])
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield from (decode_block(ids.slice(at, _DECODED_ROWS)) for at in range(0, len(ids), _DECODED_ROWS))
 
     return encoded.withColumn("decoded", decoded(F.col(token_ids).cast("array<int>")))
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", max_lexicon_words: int = MAX_LEXICON_WORDS
+) -> DataFrame:
+    """`encode` and then `decode` in one Python worker, which needs far less memory than two.
+
+    Adds ``decoded``, and the ids as ``packed_ids``: little-endian unsigned 32-bit integers.
+    """
+    encode_block = _encoder(docs, vocabulary, text, max_lexicon_words)
+    decode_block = _decoder(docs.sparkSession, vocabulary)
+
+    def there_and_back(texts: list[bytes]) -> pa.Array:
+        ids = encode_block(texts)
+        packed = pa.array([each.values.to_numpy().astype("<u4").tobytes() for each in ids])
+        return pa.StructArray.from_arrays([packed, decode_block(ids)], ["packed_ids", "decoded"])
+
+    both = spare_name("both", docs)
+    paired = docs.withColumn(both, map_texts(text, there_and_back, "struct<packed_ids:binary,decoded:binary>"))
+    return paired.withColumns({name: F.col(both)[name] for name in ("packed_ids", "decoded")}).drop(both)

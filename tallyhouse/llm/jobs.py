@@ -1,9 +1,7 @@
 """Audits of a text corpus: what each operator finds, in a few columns that are easy to compare between runs."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,22 +50,12 @@ def load_vocabulary(rank_file: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def _ids_sha256(token_ids: str) -> Column:
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return digest(token_ids)
-
-
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and the decoded bytes."""
-    vocabulary = load_vocabulary(rank_file)
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_corpus_table(spark, data_dir, "documents"), load_vocabulary(rank_file)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

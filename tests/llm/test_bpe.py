@@ -53,6 +53,14 @@ def test_odd_texts_encode_like_tiktoken_and_decode_back_with_any_lexicon(spark,
         assert row.decoded == (row.text or "").encode()
 
 
+def test_one_pass_packs_the_same_ids(spark, vocabulary):
+    result, encode = bpe.encode_and_decode(documents(spark, odd_rows()), vocabulary), tiktoken_of(vocabulary).encode
+    assert result.count() == len(odd_rows()) and keeps_clashing_columns(result)
+    for row in result.collect():
+        assert [token for (token,) in struct.iter_unpack("<I", row.packed_ids)] == encode(row.text or "")
+        assert row.decoded == (row.text or "").encode()
+
+
 def test_null_and_unknown_ids_decode_to_null(spark):
     lists = spark.createDataFrame([([104, 105],), ([],), (None,), ([104, None],), ([999],)], "token_ids array<int>")
     assert [row.decoded for row in bpe.decode(lists, bpe.Vocabulary(BYTE_RANKS)).collect()] == [b"hi", b"", *[None] * 3]
