@@ -5,7 +5,7 @@ Sampling only decides how work is divided. No result depends on what the sample
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,7 +116,8 @@ class Sample:
 
     def stands_for_at_most(self, rows: int) -> bool:
         """Going by Spark's estimate of the size, which takes no job."""
-        return _estimated_bytes(self.rows.select(F.lit(0).cast("long"))) <= self.rate * rows * _LONG_ROW_BYTES
+        narrow = self.rows.select(F.lit(0).cast("long"))
+        return min(_estimated_bytes(narrow), _input_bytes(narrow)) <= self.rate * rows * _LONG_ROW_BYTES
 
     def thinned(self, rate: float, seed: int) -> DataFrame:
         """A share ``rate`` of the table."""
@@ -210,6 +211,15 @@ def is_broadcastable(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def dimension_lookup(
+    dimension: DataFrame, keys: Sequence[str], how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> Callable[[DataFrame], DataFrame]:
+    """`dimension_join` for several tables of facts, with the dimension measured only once."""
+    if is_broadcastable(dimension, max_broadcast_rows):
+        return lambda facts: facts.join(F.broadcast(dimension), list(keys), how)
+    return lambda facts: lookup_join(facts, dimension, keys, how)
+
+
 def dimension_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -218,9 +228,7 @@ def dimension_join(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """A lookup in a table of rules: broadcast if it is measured to be small, else salted."""
-    if is_broadcastable(dimension, max_broadcast_rows):
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return lookup_join(facts, dimension, keys, how)
+    return dimension_lookup(dimension, keys, how, max_broadcast_rows)(facts)
 
 
 def join_on_keys(

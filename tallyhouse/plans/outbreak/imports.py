@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_count
-from tallyhouse.functions.times import MICROSECOND_FORMATS, periods
+from tallyhouse.functions.times import MICROSECOND_FORMATS, local_time, periods
 from tallyhouse.operators.cleaning import nans_to_null
 from tallyhouse.operators.relational import first_per_group
-from tallyhouse.operators.skew import dimension_join
+from tallyhouse.operators.skew import Sample, dimension_join, dimension_lookup
 from tallyhouse.plans.outbreak.coverage import (
     PANEL_KEYS,
     pair_reports,
@@ -98,23 +98,10 @@ def _import_digests(name: str, panel: DataFrame) -> DataFrame:
     return panel.groupBy(F.lit(name).alias("panel"), "loaded_at").agg(F.sum(row_hash).alias("digest"))
 
 
-def _of_imports(panel: DataFrame, imports: DataFrame) -> DataFrame:
-    """The rows of some imports. The lower bound reaches the scan, which then skips older files."""
-    recent = panel.where(F.col("loaded_at") >= imports.agg(F.min("loaded_at")).scalar())
-    return dimension_join(recent, imports, ["loaded_at"], "left_semi").select(panel.columns)
-
-
-def _due_for_revision(panel: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows of each touched ``location`` from its ``first_month`` on."""
-    recent = panel.where(F.col("date") >= touched.agg(F.min("first_month")).scalar())
-    return dimension_join(recent, touched, ["location"], "inner").where("date >= first_month")
-
-
-def _add_missing(table: StoredTable, delivered: DataFrame, imports: DataFrame) -> None:
-    """Append what ``table`` lacks of the ``delivered`` rows of some imports. Repeated rows each count."""
-    if table.exists():
-        delivered = delivered.exceptAll(_of_imports(table.read(), imports))
-    table.append(delivered)
+def _add_missing(table: StoredTable, delivered: DataFrame, is_recent: Column) -> None:
+    """Append the recent ``delivered`` rows that ``table`` lacks. Repeated rows each count."""
+    recent = delivered.where(is_recent)
+    table.append(recent.exceptAll(table.read().where(is_recent)) if table.exists() else recent)
 
 
 class CoverageStore:
@@ -146,27 +133,33 @@ class CoverageStore:
         }
         digests = reduce(DataFrame.union, (_import_digests(name, panel) for name, panel in panels.items()))
         changed = materialize(digests.subtract(self.applied.read()) if self.applied.exists() else digests)
-        imports = changed.select("loaded_at").distinct()
+        (earliest,) = changed.agg(F.min("loaded_at")).first()
+        if earliest is None and self.applied.exists():
+            return
+        # Constant bounds reach the scans, which then skip older files.
+        is_recent = F.col("loaded_at") >= local_time(earliest or date.max)
+        additions = (partial(_add_missing, self.panels[name], panel, is_recent) for name, panel in panels.items())
+        run_together(self.spark, *additions)
         if self.applied.exists():
-            if changed.isEmpty():
-                return
-            panels = {name: _of_imports(panel, imports) for name, panel in panels.items()}
-        run_together(self.spark, *(partial(_add_missing, self.panels[name], panels[name], imports) for name in panels))
-        reported = reduce(DataFrame.union, (panel.select(*PANEL_KEYS) for panel in panels.values()))
-        self._revise(reported.groupBy("location").agg(F.min(_month()).alias("first_month")))
+            reported = cases.unionByName(doses, allowMissingColumns=True).where(is_recent)
+            reported = dimension_join(reported, changed.select("loaded_at").distinct(), ["loaded_at"], "left_semi")
+            touched = materialize(reported.groupBy("location").agg(F.min(_month()).alias("first_month")))
+            self._revise(*self._pairs_of(touched))
+        else:
+            self._revise(*pair_reports(*(table.read() for table in self.panels.values())))
         self.applied.append(changed)
 
-    def _revise(self, touched: DataFrame) -> None:
-        """Recompute each ``location`` from its ``first_month`` on, or everything if nothing is stored yet."""
-        panels = [table.read() for table in self.panels.values()]
-        if self.monthly.exists():
-            touched = materialize(touched)
-            pairs, keys = pair_reports(*(_due_for_revision(panel, touched) for panel in panels))
-            # Opening totals join the pairs as rows without a date, which sort first.
-            settled = dimension_join(self.monthly.read(), touched, ["location"], "inner").where("month < first_month")
-            pairs = pairs.unionByName(_doses_by(settled, "location"), allowMissingColumns=True)
-        else:
-            pairs, keys = pair_reports(*panels)
+    def _pairs_of(self, touched: DataFrame) -> tuple[DataFrame, Sample]:
+        """The pairs of each ``location`` from its ``first_month`` on, after a row with its total until then."""
+        of_touched = dimension_lookup(touched, ["location"], "inner")
+        since = local_time(touched.agg(F.min("first_month")).first()[0])
+        recent = (table.read().where(F.col("date") >= since) for table in self.panels.values())
+        pairs, keys = pair_reports(*(of_touched(panel).where("date >= first_month") for panel in recent))
+        # The opening rows have no date, and so sort first.
+        opening = _doses_by(of_touched(self.monthly.read()).where("month < first_month"), "location")
+        return pairs.unionByName(opening, allowMissingColumns=True), keys
+
+    def _revise(self, pairs: DataFrame, keys: Sample) -> None:
         totals = with_percentage(with_running_total(pairs, keys).where(F.col("date").isNotNull()))
         revised = self.coverage.revise(totals.withColumn("month", _month()))
         self.monthly.revise(_doses_by(revised, "location", "month"))
