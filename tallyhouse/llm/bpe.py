@@ -7,12 +7,9 @@ the task that meets them, so no text is ever shuffled and the ids never depend o
 """
 
 import base64
-from array import array
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,26 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import spare_name
-from tallyhouse.llm.texts import each_value, in_blocks, map_texts, text_bytes
+from tallyhouse.llm.merges import MergeTable, replay_merges
+from tallyhouse.llm.texts import each_value, in_blocks, stream_texts, text_bytes
 from tallyhouse.llm.word_splitting import SPLIT_PATTERN, word_splitter
 from tallyhouse.session import materialize
 
 MAX_LEXICON_WORDS = 500_000
 MAX_LEXICON_WORD_BYTES = 32
-_REPLAY_BYTES = 1 << 18
+# A replay has a fixed cost for each rank that it meets, so the rare words of several blocks of text share one.
+_BLOCKS_PER_REPLAY = 8
+_REPLAY_BYTES = 3 << 19
 _DECODED_ROWS = 512
-# Places in a replay that hold no token: between two words, and where a merge took the token away.
-_BOUNDARY, _MERGED_AWAY = -1, -2
-
-Ranks = Mapping[bytes, int]
-Merges = Mapping[tuple[int, int], int]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens by rank. A token's rank is its id, and tokens of lower rank are merged first."""
 
-    ranks: Ranks
+    ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
@@ -55,61 +50,6 @@ class Vocabulary:
         lines = map(bytes.split, filter(bytes.strip, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def merges(self) -> Merges:
-        """The token that each pair of tokens merges into, for every way of cutting a token in two."""
-        ranks = self.ranks
-        return {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-
-
-def replay_merges(words: Sequence[bytes], ranks: Ranks, merges: Merges) -> list[list[int]]:
-    """The ids of each word. A word that is itself a token stays whole.
-
-    All words lie in one linked list of tokens, and an inverted index lists, under the rank of each
-    mergeable pair, where that pair stands. Merges run in rank order, leftmost first, and each one
-    indexes only the two pairs that it forms with its neighbours.
-    """
-    byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-    tokens, boundaries = [_BOUNDARY], [0]
-    for word in words:
-        tokens += [ranks[word]] if word in ranks else [byte_ids[byte] for byte in word]
-        boundaries.append(len(tokens))
-        tokens.append(_BOUNDARY)
-    before, after = array("i", range(-1, len(tokens) - 1)), array("i", range(1, len(tokens) + 1))
-
-    positions = defaultdict(list)
-    for at, rank in enumerate(map(merges.get, pairwise(tokens))):
-        if rank is not None:
-            positions[rank].append(at)
-    due = sorted(positions)
-    while due:
-        rank = due[0]
-        at = heappop(positions[rank])
-        if not positions[rank]:
-            heappop(due)
-        partner = after[at]
-        if merges.get((tokens[at], tokens[partner])) != rank:
-            continue
-        tokens[at], tokens[partner] = rank, _MERGED_AWAY
-        after[at] = after[partner]
-        before[after[at]] = at
-        for left in (before[at], at):
-            formed = merges.get((tokens[left], tokens[after[left]]))
-            if formed is not None:
-                if not positions[formed]:
-                    heappush(due, formed)
-                heappush(positions[formed], left)
-    return [[token for token in tokens[start:end] if token >= 0] for start, end in pairwise(boundaries)]
-
-
-def _replayed(words: pa.Array, ranks: Ranks, merges: Merges) -> pa.Array:
-    blocks = in_blocks(words.to_pylist(), _REPLAY_BYTES)
-    return pa.array([ids for block in blocks for ids in replay_merges(block, ranks, merges)], pa.list_(pa.int32()))
-
 
 def count_words(docs: DataFrame, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
     """The bytes of every distinct ``word`` of the corpus with its ``occurrences``, counted within tasks first."""
@@ -135,41 +75,52 @@ def _commonest(counts: DataFrame, max_words: int) -> DataFrame:
     return banded.select("word")
 
 
-def _lexicon(words: DataFrame, tables: Broadcast) -> list[pa.Array]:
+def _lexicon(words: DataFrame, merges: Broadcast) -> list[pa.Array]:
     """A bounded number of words and their ids, replayed on the executors."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("ids", _replayed(batch["word"], *tables.value))
+        for block in in_blocks(each_value(batch["word"] for batch in batches), _REPLAY_BYTES):
+            yield pa.record_batch({"word": block, "ids": replay_merges(block, MergeTable(*merges.value))})
 
     spread = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
     replayed = spread.mapInArrow(replay, "word binary, ids array<int>").toArrow()
-    return [column.combine_chunks() for column in replayed.columns]
+    return [replayed["word"].combine_chunks(), replayed["ids"].combine_chunks().cast(pa.list_(pa.int32()))]
 
 
-def _spelled_out(
-    texts: pa.ListArray, common_words: pa.Array, common_ids: pa.Array, ranks: Ranks, merges: Merges
-) -> pa.ListArray:
-    """The ids of each text's words, from the lexicon or else from a replay of their own."""
-    is_used = pc.is_in(common_words, texts.flatten().unique())
+def _ids_of(words: pa.Array, common_words: pa.Array, common_ids: pa.Array, merges: MergeTable) -> pa.ListArray:
+    """The ids of each word, from the lexicon or else from a replay."""
+    is_used = pc.is_in(common_words, words.unique())
     known = common_words.filter(is_used)
     # With the known words numbered first, the rest of the dictionary is the rare ones.
-    words = pa.concat_arrays([known, texts.flatten()]).dictionary_encode()
-    rare_ids = _replayed(words.dictionary[len(known) :], ranks, merges)
-    ids_by_number = pa.concat_arrays([common_ids.filter(is_used).cast(rare_ids.type), rare_ids])
-    spelled = ids_by_number.take(words.indices[len(known) :])
-    return pa.ListArray.from_arrays(spelled.offsets.take(texts.offsets), spelled.values)
+    numbered = pa.concat_arrays([known, words]).dictionary_encode()
+    rare = in_blocks(numbered.dictionary[len(known) :].to_pylist(), _REPLAY_BYTES)
+    ids_by_number = pa.concat_arrays([common_ids.filter(is_used), *(replay_merges(block, merges) for block in rare)])
+    return ids_by_number.take(numbered.indices[len(known) :])
+
+
+def _spelled_out(blocks: Iterable[pa.ListArray], ids_of: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
+    """Turn blocks of texts, each text a list of words, into blocks of their ids."""
+    numbered = ((texts.offsets, texts.flatten().dictionary_encode()) for texts in blocks)
+    for lot in batched(numbered, _BLOCKS_PER_REPLAY):
+        ids = ids_of(pa.concat_arrays([words.dictionary for _, words in lot]))
+        for first_words, words in lot:
+            spelled, ids = ids.take(words.indices), ids[len(words.dictionary) :]
+            yield pa.ListArray.from_arrays(spelled.offsets.take(first_words), spelled.values)
 
 
 def _encoder(
     docs: DataFrame, vocabulary: Vocabulary, text: str, max_lexicon_words: int
-) -> Callable[[list[bytes]], pa.ListArray]:
-    """Replay the merges over the corpus's words, and return what tasks call to encode a block of texts."""
+) -> Callable[[Iterable[list[bytes]]], Iterator[pa.ListArray]]:
+    """Replay the merges over the corpus's words, and return what tasks call to encode their blocks of texts."""
     context, split = docs.sparkSession.sparkContext, word_splitter(vocabulary.pattern)
-    tables = context.broadcast((vocabulary.ranks, vocabulary.merges()))
+    merges = context.broadcast(tuple(MergeTable.of(vocabulary.ranks)))
     common = _commonest(count_words(docs, vocabulary.pattern, text), max_lexicon_words)
-    lexicon = context.broadcast(_lexicon(common, tables))
-    return lambda texts: _spelled_out(split(texts), *lexicon.value, *tables.value)
+    lexicon = context.broadcast(_lexicon(common, merges))
+
+    def ids_of(words: pa.Array) -> pa.ListArray:
+        return _ids_of(words, *lexicon.value, MergeTable(*merges.value))
+
+    return lambda blocks: _spelled_out(map(split, blocks), ids_of)
 
 
 def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
@@ -195,8 +146,8 @@ def encode(
     Of equal pairs the leftmost merges first. Other columns are kept, but an old ``token_ids`` is
     replaced. The lexicon that is broadcast holds at most ``max_lexicon_words`` words of at most 32 bytes.
     """
-    encode_block = _encoder(docs, vocabulary, text, max_lexicon_words)
-    return docs.withColumn("token_ids", map_texts(text, encode_block, "array<int>"))
+    encode_blocks = _encoder(docs, vocabulary, text, max_lexicon_words)
+    return docs.withColumn("token_ids", stream_texts(text, encode_blocks, "array<int>"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -218,14 +169,14 @@ def encode_and_decode(
 
     Adds ``decoded``, and the ids as ``packed_ids``: little-endian unsigned 32-bit integers.
     """
-    encode_block = _encoder(docs, vocabulary, text, max_lexicon_words)
+    encode_blocks = _encoder(docs, vocabulary, text, max_lexicon_words)
     decode_block = _decoder(docs.sparkSession, vocabulary)
 
-    def there_and_back(texts: list[bytes]) -> pa.Array:
-        ids = encode_block(texts)
-        packed = pa.array([each.values.to_numpy().astype("<u4").tobytes() for each in ids])
-        return pa.StructArray.from_arrays([packed, decode_block(ids)], ["packed_ids", "decoded"])
+    def there_and_back(blocks: Iterator[list[bytes]]) -> Iterator[pa.Array]:
+        for ids in encode_blocks(blocks):
+            packed = pa.array([each.values.to_numpy().astype("<u4").tobytes() for each in ids])
+            yield pa.StructArray.from_arrays([packed, decode_block(ids)], ["packed_ids", "decoded"])
 
     both = spare_name("both", docs)
-    paired = docs.withColumn(both, map_texts(text, there_and_back, "struct<packed_ids:binary,decoded:binary>"))
+    paired = docs.withColumn(both, stream_texts(text, there_and_back, "struct<packed_ids:binary,decoded:binary>"))
     return paired.withColumns({name: F.col(both)[name] for name in ("packed_ids", "decoded")}).drop(both)

@@ -60,17 +60,24 @@ def each_value(arrays: Iterable[pa.Array]) -> Iterator:
     return (value.as_py() for array in arrays for value in array)
 
 
-def map_texts(text: ColumnOrName, compute: Callable[[list[bytes]], pa.Array], sql_type: str) -> Column:
-    """A column that ``compute`` makes from blocks of UTF-8 texts, with one value for each text."""
+def stream_texts(
+    text: ColumnOrName, compute: Callable[[Iterator[list[bytes]]], Iterable[pa.Array]], sql_type: str
+) -> Column:
+    """A column that ``compute`` makes from a task's blocks of UTF-8 texts, in order. It may read ahead."""
 
     @F.arrow_udf(sql_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(compute, in_blocks(each_value(batches)))
+        yield from compute(in_blocks(each_value(batches)))
 
     # Otherwise Spark may repeat the call in every filter and expression that uses its result.
     return over_blocks.asNondeterministic()(text_bytes(text))
 
 
+def map_texts(text: ColumnOrName, compute: Callable[[list[bytes]], pa.Array], sql_type: str) -> Column:
+    """A column that ``compute`` makes from one block of UTF-8 texts at a time, with one value for each text."""
+    return stream_texts(text, lambda blocks: map(compute, blocks), sql_type)
+
+
 def attach_by_text(
     docs: DataFrame, text: str, results: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:

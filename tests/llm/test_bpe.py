@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import bpe, jobs
+from tallyhouse.llm.merges import MergeTable, replay_merges
 from tallyhouse.llm.word_splitting import SPLIT_PATTERN, word_splitter
-from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows
+from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows, prose
 from tests.support import input_rows, tuples
 
 BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
@@ -24,13 +25,25 @@ def vocabulary():
     return jobs.load_vocabulary()
 
 
-@settings(deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", min_size=1, max_size=30)))
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=30)))
 def test_replay_equals_tiktoken_even_where_ranks_are_in_no_sensible_order(tokens, words):
     vocabulary = bpe.Vocabulary(BYTE_RANKS | {token.encode(): 256 + n for n, token in enumerate(tokens)})
-    replayed = bpe.replay_merges([word.encode() for word in words], vocabulary.ranks, vocabulary.merges())
+    replayed = replay_merges([word.encode() for word in words], MergeTable.of(vocabulary.ranks))
     encode = tiktoken_of(vocabulary).encode_ordinary
-    assert replayed == [encode(word) for word in words]
+    assert replayed.to_pylist() == [encode(word) for word in words]
+
+
+def test_a_pair_of_lower_rank_goes_before_the_rest_of_a_turn():
+    table = MergeTable.of(BYTE_RANKS | {b"aba": 256, b"ab": 257})
+    assert replay_merges([b"abab", b"abbab"], table).to_pylist() == [[256, ord("b")], [257, ord("b"), 257]]
+
+
+@pytest.mark.parametrize("unit", ["a", "the", "=-"])
+def test_very_long_words_replay_like_tiktoken(vocabulary, unit):
+    word = unit * 10_001
+    replayed = replay_merges([word.encode()], MergeTable.of(vocabulary.ranks))
+    assert replayed.to_pylist() == [tiktoken_of(vocabulary).encode_ordinary(word)]
 
 
 @pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+|\s"])
@@ -53,6 +66,14 @@ def test_odd_texts_encode_like_tiktoken_and_decode_back_with_any_lexicon(spark,
         assert row.decoded == (row.text or "").encode()
 
 
+def test_a_task_with_more_blocks_than_share_a_replay_keeps_each_text_with_its_ids(spark, vocabulary):
+    rows = [*((n, prose(n, 2_000) * 50) for n in range(20)), (20, None)]
+    result = bpe.encode(documents(spark, rows).coalesce(1), vocabulary, max_lexicon_words=50).toArrow()
+    encode = tiktoken_of(vocabulary).encode_ordinary
+    for (_, text), ids in zip(rows, result.sort_by("doc_id")["token_ids"], strict=True):
+        assert ids.values.to_numpy().tolist() == encode(text or "")
+
+
 def test_one_pass_packs_the_same_ids(spark, vocabulary):
     result, encode = bpe.encode_and_decode(documents(spark, odd_rows()), vocabulary), tiktoken_of(vocabulary).encode
     assert result.count() == len(odd_rows()) and keeps_clashing_columns(result)
