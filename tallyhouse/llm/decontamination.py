@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import quoted, spare_name
 from tallyhouse.llm.positional_index import PositionalIndex
-from tallyhouse.llm.texts import attach_by_text, cased_words, lower_ascii, text_key, text_or_empty
-from tallyhouse.operators.skew import dimension_join, join_on_keys
+from tallyhouse.llm.texts import attach_by_text, cased_words, drop_by_text, lower_ascii, text_key, text_or_empty
+from tallyhouse.operators.skew import join_on_keys
 from tallyhouse.session import materialize
 
 WINDOW_WORDS = 13
@@ -72,7 +71,4 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **matching: int) -> DataFrame:
     """The rows that `mark_contamination` finds clean, unchanged."""
     overlap = overlap_by_text(PositionalIndex.build(docs, text=text), benchmark, **matching)
-    key = spare_name("key", docs)
-    contaminated = materialize(overlap.where("contaminated").select(F.col("text_key").alias(key)))
-    clean = dimension_join(docs.withColumn(key, text_key(text)), contaminated, [key], "left_anti")
-    return clean.select(*map(quoted, docs.columns))
+    return drop_by_text(docs, text, overlap.where("contaminated"))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.membership import KeyFilter
 from tallyhouse.llm.texts import cased_words, lower_ascii, text_key
 from tallyhouse.operators.skew import dimension_join, is_broadcastable, join_on_keys
 from tallyhouse.session import materialize, scratch_folder
@@ -59,7 +60,8 @@ class PositionalIndex:
         return self._intersect(self._intersect(starts, screening, slop), by_rarity, slop)
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
-        return dimension_join(self.postings, terms.select("term").distinct(), ["term"], "left_semi")
+        """The postings of the ``terms``, and of a few others that the joins on ``term`` leave out."""
+        return KeyFilter.of(terms, "term").possible_members(self.postings)
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's ``terms`` as ``(frequency, offset, term)``, by their frequency in the corpus."""
@@ -89,7 +91,8 @@ class PositionalIndex:
             "phrase_id", "text_key", "start", F.size("terms").alias("needed"), F.inline("terms")
         )
         lists = self._lists_of(phrases.select(F.inline("terms")))
-        lists = dimension_join(lists, candidates.select("text_key").distinct(), ["text_key"], "left_semi")
+        # Common terms fill every text, so texts without a candidate must go before the shuffle.
+        lists = KeyFilter.of(candidates, "text_key").possible_members(lists)
         # Grouping also folds the postings of a text's copies into one before they are shuffled.
         offered = (
             lists.withColumn("due", F.explode(F.sequence(F.col("position") - slop, "position")))

@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, column, spare_name
-from tallyhouse.operators.skew import find_heavy_groups, lookup_join, piece_rows
+from tallyhouse.functions.columns import ColumnOrName, column, quoted, spare_name
+from tallyhouse.llm.membership import KeyFilter
+from tallyhouse.operators.skew import find_heavy_groups, is_broadcastable, lookup_join, piece_rows
+from tallyhouse.session import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -78,6 +80,11 @@ def map_texts(text: ColumnOrName, compute: Callable[[list[bytes]], pa.Array], sq
     return stream_texts(text, lambda blocks: map(compute, blocks), sql_type)
 
 
+def _join_copies(keyed: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    heavy = find_heavy_groups(keyed, [key], min(_COPIES_PER_PIECE, piece_rows(keyed.sparkSession)))
+    return lookup_join(keyed, lookup, [key], how, heavy=heavy)
+
+
 def attach_by_text(
     docs: DataFrame, text: str, results: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
@@ -87,7 +94,21 @@ def attach_by_text(
     """
     key, found = spare_name("key", docs), spare_name("found", docs)
     lookup = results.select(F.col("text_key").alias(key), F.struct(*results.drop("text_key").columns).alias(found))
-    keyed = docs.withColumn(key, text_key(text))
-    heavy = find_heavy_groups(keyed, [key], min(_COPIES_PER_PIECE, piece_rows(docs.sparkSession)))
-    joined = lookup_join(keyed, lookup, [key], heavy=heavy)
+    joined = _join_copies(docs.withColumn(key, text_key(text)), lookup, key, "left")
     return joined.withColumns(columns(F.col(found))).drop(key, found)
+
+
+def drop_by_text(docs: DataFrame, text: str, unwanted: DataFrame) -> DataFrame:
+    """The rows whose text has none of the distinct ``text_key`` values in ``unwanted``, unchanged.
+
+    If those are too many to broadcast, only the texts that a filter of them cannot clear are shuffled.
+    """
+    key = spare_name("key", docs)
+    keyed, keys = docs.withColumn(key, text_key(text)), materialize(unwanted.select(F.col("text_key").alias(key)))
+    if is_broadcastable(keys):
+        kept = keyed.join(F.broadcast(keys), key, "left_anti")
+    else:
+        listed = KeyFilter.of(keys, key).stored()
+        cleared = _join_copies(listed.possible_members(keyed), keys, key, "left_anti")
+        kept = listed.certain_strangers(keyed).unionByName(cleared)
+    return kept.select(*map(quoted, docs.columns))

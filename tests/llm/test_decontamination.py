@@ -4,10 +4,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tallyhouse.llm import jobs, sql
+from tallyhouse.llm import jobs, membership, sql
 from tallyhouse.llm.decontamination import drop_contaminated, mark_contamination
 from tallyhouse.llm.positional_index import PositionalIndex
-from tallyhouse.llm.texts import text_key
+from tallyhouse.llm.texts import drop_by_text, text_key
 from tallyhouse.operators import skew
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows, run_corpus_sql
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -54,13 +54,27 @@ def test_dropping_keeps_clean_and_odd_rows_as_they_are(spark):
     assert Counter(kept.collect()) == Counter(row for row in docs.collect() if not CASES.get(row.text, [0])[-1])
 
 
+@pytest.mark.parametrize("filter_words", [1, membership.FILTER_WORDS])
+def test_dropping_is_exact_when_the_unwanted_texts_are_too_many_to_broadcast(spark, small_pieces, filter_words):
+    rows = [*((n, f"text {n}") for n in range(600)), *[(None, "text 0"), (None, "text 1")] * 100, (7, None)]
+    docs = documents(spark, rows)
+    unwanted = docs.where("doc_id % 2 = 0").select(text_key("text").alias("text_key"))
+    with patch.object(skew, "MAX_BROADCAST_BYTES", 0), patch.object(membership, "FILTER_WORDS", filter_words):
+        kept = drop_by_text(docs, "text", unwanted)
+    gone = {f"text {n}" for n in range(0, 600, 2)}
+    assert kept.columns == docs.columns
+    assert Counter(row[:2] for row in kept.collect()) == Counter(row for row in rows if row[1] not in gone)
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark_of(spark, ITEMS)).collect() == []
     assert tuples(mark_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, [])), "n_hit") == [(0,)]
 
 
-@pytest.mark.parametrize(("slop", "broadcast_bytes"), [(0, 0), (2, skew.MAX_BROADCAST_BYTES)])
-def test_search_matches_brute_force_with_and_without_broadcasts(spark, tmp_path, slop, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("slop", "broadcast_bytes", "slots"), [(0, 0, 1), (2, skew.MAX_BROADCAST_BYTES, membership.FILTER_WORDS)]
+)
+def test_search_matches_brute_force_with_any_broadcast_and_filter_size(spark, tmp_path, slop, broadcast_bytes, slots):
     draw = random.Random(slop)
     texts = list({tuple(draw.choices("abcde", [8, 4, 2, 1, 1], k=draw.randint(1, 40))) for _ in range(40)})
     phrases = [draw.choices("abcdef", k=draw.randint(0, 5)) for _ in range(40)]
@@ -75,7 +89,7 @@ def test_search_matches_brute_force_with_and_without_broadcasts(spark, tmp_path,
     docs = documents(spark, enumerate(map(" ".join, texts)))
     PositionalIndex.build(docs, str(tmp_path / "index"))
     asked = spark.createDataFrame(enumerate(phrases), "phrase_id int, terms array<string>")
-    with patch.object(skew, "MAX_BROADCAST_BYTES", broadcast_bytes):
+    with patch.object(skew, "MAX_BROADCAST_BYTES", broadcast_bytes), patch.object(membership, "FILTER_WORDS", slots):
         matches = PositionalIndex.open(spark, str(tmp_path / "index")).search(asked, slop)
     named = matches.join(docs.select("doc_id", text_key("text").alias("text_key")), "text_key")
     assert expected and tuples(named, "phrase_id", "doc_id", "start", "end") == sorted(expected)
