benchmark_overlap: stop shuffling matches word by word

Symptom: benchmark_overlap shuffled 566 MB for 0.51 GB of documents, more than it read.
Evidence: candidates were expanded to a row per term before each join (228 MB) and regrouped after it (137 MB); repeating postings per phrase took 46 MB and listing hit words 23 MB.
Fix: expand nothing to words before a shuffle. Postings are grouped by stretch of text so a candidate joins once, copies are folded before phrases are attached, and hit words are counted from intervals.
Effect: at 0.6 GB of input CPU 1170 -> 1284 s, shuffle 0.46 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.94 GB, longest task 68 -> 70 s, peak JVM execution memory of a task 159 -> 104 MB; at 6 GB of input CPU 9651 -> 9506 s, shuffle 5.48 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 49.80 -> 49.59 GB, longest task 172 -> 181 s, peak JVM execution memory of a task 369 -> 164 MB; with hot keys, at 0.6 GB of input CPU 678 -> 652 s, shuffle 0.38 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.34 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 149 -> 105 MB.

@@ -1,6 +1,6 @@
 """Finding the training documents that quote a benchmark, through a positional index of the documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.positional_index import PositionalIndex
@@ -37,10 +37,14 @@ def overlap_by_text(
     """
     windows = materialize(benchmark_windows(benchmark, window_words).distinct())
     matches = materialize(index.search(windows.select("phrase_id", "terms").distinct(), slop))
-    hits = (
-        matches.select("text_key", F.explode(F.sequence("start", F.col("end") - 1)).alias("position"))
+    # Matches overlap, so each counts only the words beyond those that earlier ones cover.
+    earlier = Window.partitionBy("text_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # The counts are stored, so that no task holds the sorted matches on top of the joins below.
+    hits = materialize(
+        matches.withColumn("first_new", F.greatest("start", F.max("end").over(earlier)))
+        .where("first_new < end")
         .groupBy("text_key")
-        .agg(F.count_distinct("position").alias("n_hit"))
+        .agg(F.sum(F.col("end") - F.col("first_new")).alias("n_hit"))
     )
     items = (
         join_on_keys(matches.select("text_key", "phrase_id").distinct(), windows.drop("terms"), ["phrase_id"])

@@ -12,12 +12,39 @@ from tallyhouse.session import materialize, scratch_folder
 
 # Candidates are thinned on this many of a phrase's rarest terms before its common ones are looked up.
 _SCREENING_TERMS = 2
+# Posting lists are intersected in stretches of this many words, so that a long text makes no large group.
+_STRETCH_WORDS = 128
 
 
 def _term(word: str) -> Column:
     return F.xxhash64(lower_ascii(F.col(word)))
 
 
+def _stretch(position: Column) -> Column:
+    return F.floor(position / _STRETCH_WORDS)
+
+
+def _by_stretch(postings: DataFrame, reach: int) -> DataFrame:
+    """The postings in each ``stretch`` of a text and up to ``reach`` words beyond it, as a map ``term_at``.
+
+    Grouping also folds the postings of a text's copies into one before they are shuffled.
+    """
+    position = F.col("position")
+    stretches = F.sequence(_stretch(F.greatest(position - reach, F.lit(0))), _stretch(position))
+    return (
+        postings.withColumn("stretch", F.explode(stretches))
+        .groupBy("text_key", "stretch")
+        .agg(F.map_from_entries(F.collect_set(F.struct("position", "term"))).alias("term_at"))
+    )
+
+
+def _position_of(wanted: Column, slop: int) -> Column:
+    """The first position in ``term_at`` that fits a term of the phrase at ``start``, or null."""
+    due = F.col("start") + wanted["offset"]
+    allowed = F.sequence(due, F.when(wanted["offset"] > 0, due + slop).otherwise(due))
+    return F.array_min(F.filter(allowed, lambda position: F.try_element_at("term_at", position) == wanted["term"]))
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
     """``postings`` has a row ``(text_key, position, term)`` for every word.
@@ -55,9 +82,11 @@ class PositionalIndex:
         if slop < 0:
             raise ValueError("slop must not be negative")
         by_rarity = materialize(self._rarest_first(phrases))
+        (longest,) = by_rarity.agg(F.max(F.size("terms"))).first()
+        reach = (longest or 1) - 1 + slop
         starts = self._starts(by_rarity.select("phrase_id", F.inline(F.slice("terms", 1, 1))), slop)
         screening = by_rarity.withColumn("terms", F.slice("terms", 1, _SCREENING_TERMS))
-        return self._intersect(self._intersect(starts, screening, slop), by_rarity, slop)
+        return self._intersect(self._intersect(starts, screening, slop, reach), by_rarity, slop, reach)
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
         """The postings of the ``terms``, and of a few others that the joins on ``term`` leave out."""
@@ -76,35 +105,38 @@ class PositionalIndex:
 
     def _starts(self, terms: DataFrame, slop: int) -> DataFrame:
         """Where each phrase would have to start, going by the posting list of one of its terms."""
+        due = F.explode(F.sequence(F.col("position") - slop, "position"))
+        # Copies are folded before a posting is repeated for every phrase that has its term.
+        places = self._lists_of(terms).select("text_key", "term", due.alias("due")).distinct()
         if is_broadcastable(terms):
-            listed = self.postings.join(F.broadcast(terms), "term")
+            listed = places.join(F.broadcast(terms), "term")
         else:
-            listed = join_on_keys(self._lists_of(terms), terms, ["term"])
-        latest = F.col("position") - F.col("offset")
-        starts = listed.select("phrase_id", "text_key", F.explode(F.sequence(latest - slop, latest)).alias("start"))
-        return starts.where("start >= 0").distinct()
+            listed = join_on_keys(materialize(places), terms, ["term"])
+        starts = listed.select("phrase_id", "text_key", (F.col("due") - F.col("offset")).alias("start"))
+        return starts.where("start >= 0")
+
+    def _intersect(self, candidates: DataFrame, phrases: DataFrame, slop: int, reach: int) -> DataFrame:
+        """The candidates that are in the offset-adjusted posting list of each of their phrase's ``terms``.
 
-    def _intersect(self, candidates: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-        """The candidates that are in the offset-adjusted posting list of each of their phrase's ``terms``."""
+        No term stands more than ``reach`` words after the start, so a candidate finds all its postings in one row.
+        """
         candidates = materialize(candidates.select("phrase_id", "text_key", "start"))
-        wanted = dimension_join(candidates, phrases, ["phrase_id"], "inner").select(
-            "phrase_id", "text_key", "start", F.size("terms").alias("needed"), F.inline("terms")
-        )
         lists = self._lists_of(phrases.select(F.inline("terms")))
         # Common terms fill every text, so texts without a candidate must go before the shuffle.
         lists = KeyFilter.of(candidates, "text_key").possible_members(lists)
-        # Grouping also folds the postings of a text's copies into one before they are shuffled.
-        offered = (
-            lists.withColumn("due", F.explode(F.sequence(F.col("position") - slop, "position")))
-            .groupBy("text_key", "term", "due")
-            .agg(F.min("position").alias("position"))
-        )
-        return (
-            wanted.withColumn("due", F.col("start") + F.col("offset"))
-            .join(offered, ["text_key", "term", "due"])
-            .where("offset > 0 OR position = start")
-            .groupBy("phrase_id", "text_key", "start", "needed")
-            .agg(F.count("*").alias("found"), (F.max("position") + 1).alias("end"))
-            .where("found = needed")
-            .select("phrase_id", "text_key", "start", "end")
-        )
+
+        def with_terms(rows: DataFrame) -> DataFrame:
+            return dimension_join(rows, phrases, ["phrase_id"], "inner")
+
+        def with_postings(rows: DataFrame) -> DataFrame:
+            placed = rows.withColumn("stretch", _stretch(F.col("start")))
+            return placed.join(_by_stretch(lists, reach), ["text_key", "stretch"])
+
+        # Terms that can be broadcast need not travel through the shuffle with every candidate.
+        if is_broadcastable(phrases):
+            paired = with_terms(with_postings(candidates))
+        else:
+            paired = with_postings(with_terms(candidates))
+        positions = F.transform("terms", lambda wanted: _position_of(wanted, slop))
+        matches = paired.where(F.forall(positions, F.isnotnull))
+        return matches.select("phrase_id", "text_key", "start", (F.array_max(positions) + 1).alias("end"))

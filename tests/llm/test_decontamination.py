@@ -95,6 +95,35 @@ def test_search_matches_brute_force_with_any_broadcast_and_filter_size(spark, tm
     assert expected and tuples(named, "phrase_id", "doc_id", "start", "end") == sorted(expected)
 
 
+@pytest.mark.parametrize(("slop", "broadcast_bytes"), [(0, skew.MAX_BROADCAST_BYTES), (2, 0)])
+def test_quotes_are_found_at_every_position_of_a_long_text(spark, slop, broadcast_bytes):
+    quote = counted("q", 1, 6) + " x" * slop + " " + counted("q", 7, 13)
+    docs = documents(spark, [(n, "w " * n + quote) for n in range(300)])
+    with patch.object(skew, "MAX_BROADCAST_BYTES", broadcast_bytes):
+        marked = mark_contamination(docs, benchmark_of(spark, ITEMS), slop=slop)
+    assert tuples(marked, "doc_id", "n_hit", "item_ids") == [(n, 13 + slop, ["10", "2"]) for n in range(300)]
+
+
+def test_long_nested_and_overlapping_quotes_count_each_word_once_among_odd_rows(spark):
+    items = [(1, counted("q", 1, 300)), (2, "q1 q2"), (2, "q5 q6"), (None, counted("q", 299, 302)), (3, None)]
+    text = counted("w", 1, 100) + " " + counted("q", 1, 310)
+    docs = documents(spark, [(None, text), (1, text), (1, text), (1, ""), (2, None)])
+    marked = mark_contamination(docs, benchmark_of(spark, items), window_words=300)
+    quoting, clean = (410, 302, ["1", "2"]), (0, 0, [])
+    expected = [(None, *quoting), (1, *clean), (1, *quoting), (1, *quoting), (2, *clean)]
+    assert tuples(marked, "doc_id", "n_words", "n_hit", "item_ids") == expected
+
+
+def test_candidates_are_not_shuffled_term_by_term(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    index = PositionalIndex.build(documents(session, [(1, "a b c d")]))
+    matches = index.search(session.createDataFrame([(1, ["b", "c", "d"])], "phrase_id int, terms array<string>"))
+    shuffles = [line for line in physical_plan(matches).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "term#" in line or "phrase_id#" in line]
+    assert tuples(matches, "start", "end") == [(1, 4)]
+
+
 def test_job_matches_its_sql_and_runs_no_python(spark, sample_dir):
     overlap = jobs.benchmark_overlap(spark, sample_dir)
     assert_same_rows(overlap.toArrow(), run_corpus_sql(sql.BENCHMARK_OVERLAP, sample_dir))
