vaccination_coverage_view: total ordinary locations in one window

Symptom: reading vaccination_coverage_view wrote 89 MB and read 98 MB of shuffle for under 10 MB of panels.
Evidence: every location went through the day-by-day totals meant for heavy ones. A daily panel has about one row a day, so that summing shrank nothing and 11 shuffles each moved 450,000 to 500,000 rows.
Fix: the view counts rows per location and sends only heavy locations, a broadcast list of at most 32,768, the day-by-day way. The others get their totals from one shuffle by location.
Effect: at 1 GB of input CPU 538 -> 298 s, shuffle 1.07 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 101 MB; at 6 GB of input CPU 1565 -> 740 s, shuffle 6.36 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 538 -> 313 s, shuffle 1.07 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import nan_to_null, percent_of
 from tallyhouse.functions.parsing import count_sql, parse_count
 from tallyhouse.operators.ordered import OrderedGroups, running_sum
-from tallyhouse.operators.skew import Sample, join_on_keys
+from tallyhouse.operators.skew import MAX_PIECES, Sample, join_on_keys, piece_rows
 from tallyhouse.plans.outbreak.reports import has_continent
 from tallyhouse.session import output_folder
 from tallyhouse.sources.catalog import create_typed_table, create_view, insert_by_position, parquet_relation
@@ -30,16 +30,38 @@ COVERAGE_TABLE_COLUMNS = {
     "running_vaccinations": "decimal(18,0)",
 }
 
-# A view cannot sample its tables, so it relies on the calendar instead: dates are summed up first,
-# and totals run within each day and then over a location's days. The null-safe comparison gives the
-# last join a shuffle of its own, without which adaptive execution could not split a heavy key.
+# A view cannot plan its work from a sample, so it counts each location's rows whenever it is read.
+# An ordinary location gets its totals from one window over its rows in both panels. A heavy one
+# relies on the calendar instead: dates are summed up first, and totals run within each day and then
+# over its days. Both ways give the same totals, so the limit only keeps the broadcast list small.
+# Adaptive execution splits a heavy key only in a join with shuffles of its own, which is what the
+# merge hint and the null-safe comparison give the last two joins.
 _COVERAGE_VIEW = """
 WITH cases AS (SELECT * FROM {cases} WHERE continent IS NOT NULL),
+panel_rows AS (
+    SELECT * FROM (
+        SELECT location, date, true AS is_report, NULL AS new_vaccinations FROM cases
+        UNION ALL
+        SELECT location, date, false, new_vaccinations FROM {doses}
+    )
+    WHERE location IS NOT NULL
+),
+heavy AS (
+    SELECT location, count(*) AS n_rows FROM panel_rows GROUP BY location HAVING n_rows > {piece_rows}
+    ORDER BY n_rows DESC, location LIMIT {max_heavy}
+),
+ordinary_rows AS (
+    SELECT /*+ BROADCAST(heavy) */ *, count_if(is_report) OVER (
+        PARTITION BY location ORDER BY date RANGE BETWEEN CURRENT ROW AND CURRENT ROW
+    ) AS reports
+    FROM panel_rows ANTI JOIN heavy USING (location) WHERE date IS NOT NULL
+),
+heavy_rows AS (
+    SELECT /*+ BROADCAST(heavy) */ * FROM panel_rows SEMI JOIN heavy USING (location) WHERE date IS NOT NULL
+),
 dates AS (
-    SELECT location, date, CAST(date AS date) AS day, reports * doses AS doses
-    FROM (SELECT location, date, count(*) AS reports FROM cases GROUP BY location, date)
-    JOIN (SELECT location, date, sum({count}) AS doses FROM {doses} GROUP BY location, date)
-    USING (location, date)
+    SELECT location, date, CAST(date AS date) AS day, count_if(is_report) * sum({count}) AS doses
+    FROM heavy_rows GROUP BY location, date HAVING count_if(is_report) > 0 AND bool_or(NOT is_report)
 ),
 days AS (
     SELECT location, day, sum(sum(doses)) OVER (
@@ -50,12 +72,16 @@ days AS (
 totals AS (
     SELECT location, date, earlier_days,
         sum(doses) OVER (PARTITION BY location, day ORDER BY date) AS same_day
-    FROM dates JOIN days USING (location, day)
+    FROM dates LEFT JOIN days USING (location, day)
 ),
 running AS (
     SELECT location, date, new_vaccinations,
+        sum(reports * {count}) OVER (PARTITION BY location ORDER BY date) AS running_vaccinations
+    FROM ordinary_rows WHERE NOT is_report AND reports > 0
+    UNION ALL
+    SELECT /*+ MERGE(totals) */ location, date, new_vaccinations,
         coalesce(earlier_days + same_day, earlier_days, same_day) AS running_vaccinations
-    FROM {doses} JOIN totals USING (location, date)
+    FROM heavy_rows JOIN totals USING (location, date) WHERE NOT is_report
 )
 SELECT c.continent, c.location, c.date, c.population, r.new_vaccinations, r.running_vaccinations
 FROM cases c JOIN running r ON c.location <=> r.location AND c.date = r.date
@@ -123,6 +149,8 @@ def vaccination_coverage_view(
         cases=parquet_relation(spark, input_path(data_dir, "daily_cases")),
         doses=parquet_relation(spark, input_path(data_dir, "daily_vaccinations")),
         count=count_sql("new_vaccinations"),
+        piece_rows=piece_rows(spark),
+        max_heavy=MAX_PIECES,
     )
     create_view(spark, view, query, temporary)
     return spark.table(view)

@@ -1,9 +1,11 @@
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
+from tallyhouse.operators.skew import PIECE_ROWS_SETTING
 from tallyhouse.plans import outbreak
 from tallyhouse.plans.outbreak import sql
 from tallyhouse.sources.inputs import SchemaMismatch
@@ -117,6 +119,27 @@ def test_view_sees_rows_that_arrive_after_it_was_defined(spark, tmp_path, tempor
     assert tuples(spark.table(view), "date", "running_vaccinations") == [(MAY, 3), (JUNE, 5)]
 
 
+@pytest.mark.parametrize(("piece_rows", "max_heavy"), [(100, 10), (1, 10), (1, 1)], ids=["none", "all", "one"])
+def test_view_pairs_odd_rows_alike_whichever_locations_are_heavy(spark, tmp_path, piece_rows, max_heavy):
+    noon = APRIL.replace(hour=12)
+    cases = [*map(case, [None, MARCH, APRIL, APRIL, noon, JUNE]), case(MAY, continent=None)]
+    cases += [case(MAY, location=None), case(APRIL, location=""), case(MAY, location="")]
+    given = [doses(None, "900"), doses(MARCH, "n/a"), doses(APRIL, " 2"), doses(APRIL, "3"), doses(noon, "-1")]
+    given += [doses(MAY, "500"), doses(JUNE, None), doses(MAY, "7", location=None), doses(MAY, "", location="")]
+    session = spark.newSession()
+    session.conf.set(PIECE_ROWS_SETTING, piece_rows)
+    with patch("tallyhouse.plans.outbreak.coverage.MAX_PIECES", max_heavy):
+        view = outbreak.vaccination_coverage_view(session, panels(tmp_path, cases, given))
+    assert tuples(view, "location", "date", "new_vaccinations", "running_vaccinations") == [
+        ("", MAY, "", 0),
+        ("A", MARCH, "n/a", None),
+        *[("A", APRIL, " 2", 10)] * 2,
+        *[("A", APRIL, "3", 10)] * 2,
+        ("A", noon, "-1", 9),
+        ("A", JUNE, None, 9),
+    ]
+
+
 def test_refresh_revises_later_totals_and_leaves_earlier_months_and_other_locations_alone(spark, tmp_path):
     def refresh(*import_dates):
         return outbreak.vaccination_coverage_refresh(spark, f"{tmp_path}/in", f"{tmp_path}/out", import_dates)

@@ -76,5 +76,22 @@ def test_coverage_samples_each_panel_once_and_joins_once_under_skew(spark, awkwa
     assert list(filter(None, reads)) == [{"cases"}, {"vaccinations"}, {"cases", "vaccinations"}]
 
 
+def plan_that_ran(df):
+    df.collect()
+    return physical_plan(df).partition("== Initial Plan ==")[0]
+
+
+def test_coverage_view_shuffles_little_when_no_location_is_heavy(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert plan_that_ran(outbreak.vaccination_coverage_view(session, sample_dir)).count("- Exchange") <= 3
+
+
+def test_coverage_view_can_share_a_heavy_location_among_tasks(spark, awkward_dir, small_pieces):
+    plan = plan_that_ran(outbreak.vaccination_coverage_view(spark, awkward_dir))
+    assert re.search(r"windowspecdefinition\(location#\d+, day#", plan)
+    assert re.search(r"SortMergeJoin \[location#\d+, date#", plan)
+
+
 def test_cleaning_summary_fills_the_addresses_once(spark, sample_dir):
     assert physical_plan(register.property_cleaning_summary(spark, sample_dir)).count("Join") == 1
