@@ -92,12 +92,13 @@ def range_monitor_stream(
     devices = StoredTable(spark, f"{output_dir}/devices", by_id_block("device_id"))
 
     def store(batch: DataFrame, load: Load) -> None:
-        rows = _after_memory(range_readings(batch, "received_at"), devices)
+        readings = range_readings(batch, "received_at")
+        rows = _after_memory(readings, devices)
         logged = log.append(_label(OrderedGroups.of(rows, ["device_id"], _ARRIVAL)), load)
         run_together(
             spark,
             lambda: unusable.append(batch.where(~has_echo()), load),
-            lambda: outbox.append(proximity_messages(logged), load),
+            lambda: outbox.append(proximity_messages(readings), load),
             lambda: triggers.append(_camera_triggers(logged), load),
             lambda: devices.merge(logged, _remember, load),
         )

@@ -49,4 +49,9 @@ def once_each(store: Store, seen_dir: str) -> Store:
             store(distinct, load)
         seen.merge(placed.groupBy(_BLOCK_KEYS).agg(F.bitmap_construct_agg("_bit").alias("_seen")), _unite, load)
 
-    return store_new
+    def read_once(batch: DataFrame, load: Load) -> None:
+        # Every action on a micro-batch reads its files again, with all the columns of the stream.
+        with cached(batch) as kept:
+            store_new(kept, load)
+
+    return read_once

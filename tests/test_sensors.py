@@ -1,11 +1,12 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.plans import sensors
-from tallyhouse.plans.sensors import sql
+from tallyhouse.plans.sensors import monitor, sql
 from tallyhouse.plans.sensors.history import QUANTILES
 from tallyhouse.sources.stored import read_table
 from tests.support import deliver, each_job, run_sql, tuples
@@ -75,6 +76,14 @@ def test_monitor_flags_readings_and_fills_its_side_tables(spark, tmp_path):
         assert tuples(read_table(spark, f"{output_dir}/{table}"), "seq") == [(seq,) for seq in numbers]
 
 
+def test_monitor_warns_without_reading_its_log_back(spark, tmp_path):
+    rows = [distance(1, 10, 0), distance(2, None, 3), distance(4, 20, 9), distance(3, -5, 6, delay=5)]
+    with patch.object(monitor, "proximity_messages", wraps=monitor.proximity_messages) as messages:
+        sensors.range_monitor_stream(spark, deliver(tmp_path / "in", "sensor_readings", rows * 2), f"{tmp_path}/out")
+    assert not [name for name in messages.call_args.args[0].inputFiles() if "/out/log/" in name]
+    assert tuples(read_table(spark, f"{tmp_path}/out/outbox"), "seq") == [(1,), (3,)]
+
+
 def test_expiring_monitor_forgets_idle_devices_and_drops_stale_readings(spark, tmp_path):
     def arrive(*rows):
         data_dir = deliver(tmp_path / "in", "sensor_readings", rows)

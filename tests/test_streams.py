@@ -108,6 +108,37 @@ def test_only_unseen_readings_are_passed_on_and_their_record_stays_small(spark,
     assert read_table(spark, str(tmp_path)).count() == 7
 
 
+def test_a_batch_is_not_read_again_to_mark_it_as_seen(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def reading(seq):
+        reads.add(1)
+        return 1, seq % 40
+
+    rows = spark.createDataFrame(spark.sparkContext.range(50).map(reading), "device_id bigint, seq bigint")
+    store = once_each(lambda batch, load: batch.collect(), str(tmp_path))
+    store(rows.selectExpr("*", "timestamp_seconds(0) AS ts"), Load("feed"))
+    assert reads.value == 50
+    assert tuples(read_table(spark, str(tmp_path)).selectExpr("bitmap_count(_seen)")) == [(40,)]
+
+
+def test_copies_on_several_days_are_all_marked_and_null_keys_never_are(spark, tmp_path):
+    passed = []
+    store = once_each(lambda batch, load: passed.append(tuples(batch, "device_id", "seq")), str(tmp_path))
+
+    def arrive(*readings):
+        rows = spark.createDataFrame(list(readings), "device_id bigint, seq bigint, day int")
+        store(rows.selectExpr("*", "timestamp_seconds(day * 86400) AS ts"), Load("feed", len(passed)))
+        return passed[-1]
+
+    copies, keyless = [(1, 5, day) for day in (0, 1, 3)], [(None, 5, 0), (1, None, 0)]
+    assert arrive(*copies) == [(1, 5)]
+    assert arrive(*copies) == []
+    assert arrive() == []
+    assert arrive(*keyless * 2) == [(None, 5), (1, None)]
+    assert arrive(*keyless, (1, 5, 2)) == [(None, 5), (1, None), (1, 5)]
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_bytes(spark, awkward_dir, tmp_path):
     for _ in range(2):
         data_dir = deliver(tmp_path / "in", "sensor_readings", input_rows(awkward_dir, "sensor_readings"))
